@@ -6,17 +6,12 @@ import datetime as dt
 import decimal
 import math
 import os
-import sys
 from collections import Counter
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-from tributary.session import build_session  # noqa: E402
-from tributary.sources.tables import INPUT_TABLES, table_path  # noqa: E402
+from tributary.session import build_session
+from tributary.sources.tables import INPUT_TABLES, table_path
 
 
 def data_dir(scale: str) -> str:

@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import assert_same_rows
 from tributary import queries
 from tributary.functions import labels
-from tributary.operators import eligibility, hierarchy, totals, trailing
+from tributary.operators import contributors, eligibility, gifts, hierarchy, totals, trailing
 from tributary.plans import report
 
 CASES = [
@@ -36,3 +36,27 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, duck_sf001, name, sql):
     df = getattr(queries, name)(spark, sf001)
     assert_same_rows(df, duck_sf001, sql)
+
+MORE = [
+    ("distinct_contributors_by_root", contributors.DISTINCT_CONTRIBUTORS_BY_ROOT_SQL),
+    ("top_contributors_by_root", contributors.TOP_CONTRIBUTORS_BY_ROOT_SQL),
+    ("contributor_concentration_by_root", contributors.CONTRIBUTOR_CONCENTRATION_BY_ROOT_SQL),
+    ("multi_root_contributions", contributors.MULTI_ROOT_CONTRIBUTIONS_SQL),
+    ("payment_type_mix_by_root", contributors.PAYMENT_TYPE_MIX_BY_ROOT_SQL),
+    ("recurring_donors", contributors.RECURRING_DONORS_SQL),
+    ("lapsed_recurring_donors", contributors.LAPSED_RECURRING_DONORS_SQL),
+    ("contributor_cohort_retention", contributors.CONTRIBUTOR_COHORT_RETENTION_SQL),
+    ("contributor_profile", contributors.CONTRIBUTOR_PROFILE_SQL),
+    ("giving_streaks", contributors.GIVING_STREAKS_SQL),
+    ("near_duplicate_contributions", contributors.NEAR_DUPLICATE_CONTRIBUTIONS_SQL),
+    ("daily_valid_contributions", contributors.DAILY_VALID_CONTRIBUTIONS_SQL),
+    ("median_gift_by_bucket", gifts.MEDIAN_GIFT_BY_BUCKET_SQL),
+    ("amount_outliers_by_bucket", gifts.AMOUNT_OUTLIERS_BY_BUCKET_SQL),
+    ("code_totals", gifts.CODE_TOTALS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_analyses_match_reference_sql(spark, sf001, duck_sf001, name, sql):
+    df = getattr(queries, name)(spark, sf001)
+    assert_same_rows(df, duck_sf001, sql)

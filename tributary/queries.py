@@ -9,16 +9,17 @@ lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.functions.labels import unit_label as label_expr
 from tributary.functions.labels import unit_type_name as type_name_expr
 from tributary.operators import attribution, eligibility, hierarchy, totals, trailing
+from tributary.operators import contributors as _contributors
+from tributary.operators import gifts as _gifts
 from tributary.plans import report
 from tributary.rules import DEFAULT_RULES, ReportRules, with_dormant_merger, with_payment_type_filter
 from tributary.sources.tables import Tables, load_tables
 
-from pyspark.sql import functions as F
-
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     return load_tables(spark, folder)
@@ -167,3 +168,108 @@ def observation_gaps(spark: SparkSession, folder: str, rules: ReportRules = DEFA
 def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Use of each statistical flag and flag rows pointing at nothing."""
     return trailing.flag_summary(_tables(spark, folder))
+
+
+def distinct_contributors_by_root(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Distinct contributors and gifts of ordinary money per corrected root."""
+    return _contributors.distinct_contributors_by_root(_tables(spark, folder), rules)
+
+
+def approx_distinct_contributors_by_root(spark: SparkSession, folder: str,
+                                         rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Sketch-based distinct contributor estimate per corrected root."""
+    return _contributors.approx_distinct_contributors_by_root(_tables(spark, folder), rules)
+
+
+def contributor_concentration_by_root(spark: SparkSession, folder: str,
+                                      rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Share of each root's money given by its ten largest contributors."""
+    return _contributors.contributor_concentration_by_root(_tables(spark, folder), rules)
+
+
+def top_contributors_by_root(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """The five largest contributors of each corrected root."""
+    return _contributors.top_contributors_by_root(_tables(spark, folder), rules)
+
+
+def multi_root_contributions(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Contributions counted in full under several roots."""
+    return _contributors.multi_root_contributions(_tables(spark, folder), rules)
+
+
+def payment_type_mix_by_root(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Each corrected root's money by payment type."""
+    return _contributors.payment_type_mix_by_root(_tables(spark, folder), rules)
+
+
+def sample_audit_contributions(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                               k: int = 5, seed: int = 17) -> DataFrame:
+    """A seeded random sample of up to k contributions per corrected root."""
+    return _contributors.sample_audit_contributions(_tables(spark, folder), rules, k, seed)
+
+
+def recurring_donors(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Contributors giving through recurring sources in at least six months of the period."""
+    return _contributors.recurring_donors(_tables(spark, folder), rules)
+
+
+def lapsed_recurring_donors(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Recurring givers of late 2021 with no recurring gift in the third quarter of 2022."""
+    return _contributors.lapsed_recurring_donors(_tables(spark, folder), rules)
+
+
+def contributor_cohort_retention(spark: SparkSession, folder: str,
+                                 rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Contributors still giving, by first-gift month and months since."""
+    return _contributors.contributor_cohort_retention(_tables(spark, folder), rules)
+
+
+def contributor_profile(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Lifetime giving summary per contributor."""
+    return _contributors.contributor_profile(_tables(spark, folder), rules)
+
+
+def giving_streaks(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Longest run of consecutive gift months per contributor."""
+    return _contributors.giving_streaks(_tables(spark, folder), rules)
+
+
+def near_duplicate_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Different contribution ids with the same contributor, amount and received day."""
+    return _contributors.near_duplicate_contributions(_tables(spark, folder))
+
+
+def daily_valid_contributions(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Daily count and money of valid gifts in 2022."""
+    return _contributors.daily_valid_contributions(_tables(spark, folder), rules)
+
+
+def approx_heavy_contributors(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Contributors behind the largest shares of valid gift rows."""
+    return _contributors.approx_heavy_contributors(_tables(spark, folder), rules)
+
+
+def member_participation_rate(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Share of each active affiliate's members who gave in the period."""
+    return _contributors.member_participation_rate(_tables(spark, folder), rules)
+
+
+def median_gift_by_bucket(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Lower median gift per source bucket."""
+    return _gifts.median_gift_by_bucket(_tables(spark, folder), rules)
+
+
+def approx_gift_quantiles_by_bucket(spark: SparkSession, folder: str,
+                                    rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile gift per source bucket."""
+    return _gifts.approx_gift_quantiles_by_bucket(_tables(spark, folder), rules)
+
+
+def amount_outliers_by_bucket(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Gifts far from their bucket's median, in median absolute deviations."""
+    return _gifts.amount_outliers_by_bucket(_tables(spark, folder), rules)
+
+
+def code_totals(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Eligible money per source code, including unbucketed and transfer codes."""
+    return _gifts.code_totals(_tables(spark, folder), rules)
