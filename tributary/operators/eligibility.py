@@ -57,10 +57,12 @@ def valid_gifts(tables: Tables, rules: ReportRules, period: Period | None = None
 
 
 def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = None,
-                  carry: tuple[str, ...] = ()) -> DataFrame:
+                  carry: tuple[str, ...] = (), deduplicated: bool = False) -> DataFrame:
     """Eligible combinations with the credited party's name columns kept for later stages.
 
     ``carry`` names extra contributions columns to keep (e.g. ``created_at``).
+    ``deduplicated`` says the contributions input is already free of repeats,
+    as a stream de-duplicated under a watermark is.
     """
     period = period or rules.period
     contributions = (
@@ -68,9 +70,9 @@ def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = No
         .where(valid_contribution(F.col("amount"), rules, period))
         .select("contribution_id", "contributor_id", "amount", "received_at", "program_id",
                 "payment_type_id", *carry)
-        .repartition("contribution_id")
-        .distinct()
     )
+    if not deduplicated:
+        contributions = contributions.repartition("contribution_id").distinct()
     excluded = list(rules.suppressed_codes)
     codes = (
         tables["contribution_codes"]

@@ -8,15 +8,22 @@ lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.labels import unit_label as label_expr
 from tributary.functions.labels import unit_type_name as type_name_expr
 from tributary.operators import attribution, eligibility, hierarchy, totals, trailing
+from tributary.operators import audits as _audits
 from tributary.operators import contributors as _contributors
 from tributary.operators import gifts as _gifts
 from tributary.plans import report
+from tributary.plans import runs as _runs
+from tributary.plans import scenarios as _scenarios
+from tributary.session import scratch_folder
+from tributary.streaming import jobs as _streams
 from tributary.rules import DEFAULT_RULES, ReportRules, with_dormant_merger, with_payment_type_filter
 from tributary.sources.tables import Tables, load_tables
 
@@ -273,3 +280,129 @@ def amount_outliers_by_bucket(spark: SparkSession, folder: str, rules: ReportRul
 def code_totals(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Eligible money per source code, including unbucketed and transfer codes."""
     return _gifts.code_totals(_tables(spark, folder), rules)
+
+
+def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against stored column types of every input."""
+    return _audits.input_schema_check(_tables(spark, folder))
+
+
+def input_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rows and first-column key problems of every input."""
+    return _audits.input_key_audit(_tables(spark, folder))
+
+
+def orphan_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """References between inputs that are null or point at nothing."""
+    return _audits.orphan_reference_audit(_tables(spark, folder))
+
+
+def hierarchy_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose place in the hierarchy is missing, repeated, ambiguous or unknown."""
+    return _audits.hierarchy_integrity(_tables(spark, folder))
+
+
+def root_contact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Roots with several display contacts."""
+    return _audits.root_contact_conflicts(_tables(spark, folder))
+
+
+def contact_unit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts linked to several units."""
+    return _audits.contact_unit_conflicts(_tables(spark, folder))
+
+
+def org_name_matches(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Organisation names equal up to case, spacing and Unicode form: merge candidates."""
+    return _audits.org_name_matches(_tables(spark, folder), rules)
+
+
+def eligibility_reconciliation(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Money removed by each validity rule and repeated by the bridge joins."""
+    return _audits.eligibility_reconciliation(_tables(spark, folder), rules)
+
+
+def money_outside_report(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Ordinary eligible money by whether and why it misses the report."""
+    return _audits.money_outside_report(_tables(spark, folder), rules)
+
+
+def suppressed_money_by_code(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Valid period money carrying errors, loans, refunds or interest codes."""
+    return _audits.suppressed_money_by_code(_tables(spark, folder), rules)
+
+
+def canceled_money_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled contributions of 2022 per received month."""
+    return _audits.canceled_money_by_month(_tables(spark, folder))
+
+
+def transfer_override_audit(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Transfers per code and contributor, and which are re-credited."""
+    return _audits.transfer_override_audit(_tables(spark, folder), rules)
+
+
+def totals_reconciliation(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Per audit row, money outside every bucket and outside both programmes."""
+    return _audits.totals_reconciliation(_tables(spark, folder), rules)
+
+
+def monthly_root_totals(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Money per corrected root and received month."""
+    return _scenarios.monthly_root_totals(_tables(spark, folder), rules)
+
+
+def ytd_totals_by_month_end(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Year-to-date totals per corrected root at each month end."""
+    return _scenarios.ytd_totals_by_month_end(_tables(spark, folder), rules)
+
+
+def year_over_year_root_totals(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Period money per corrected root against the same span a year earlier."""
+    return _scenarios.year_over_year_root_totals(_tables(spark, folder), rules)
+
+
+def report_restatement_between_loads(spark: SparkSession, folder: str,
+                                     rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """How rows loaded after 2022-10-15 changed each root's total."""
+    return _scenarios.report_restatement_between_loads(_tables(spark, folder), rules)
+
+
+def year_end_forecast_by_root(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Full-year money forecast per active affiliate."""
+    return _scenarios.year_end_forecast_by_root(_tables(spark, folder), rules)
+
+
+def run_contribution_report(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                            output: str | None = None) -> DataFrame:
+    """Validate inputs, compute the report, keep it in ``output`` and return it sorted."""
+    output = output or scratch_folder(spark, "contribution-report")
+    return _runs.run_contribution_report(spark, folder, output, rules)
+
+
+def report_history_upsert(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                          history: str | None = None) -> DataFrame:
+    """Report runs for 2022-10-01, 2022-11-01 and 2022-10-01 again into one history."""
+    history = history or scratch_folder(spark, "report-history")
+    runs = [dt.date(2022, 10, 1), dt.date(2022, 11, 1), dt.date(2022, 10, 1)]
+    return _runs.report_history_upsert(spark, folder, history, rules, runs)
+
+
+def root_totals_stream(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                       work: str | None = None) -> DataFrame:
+    """Year-to-date totals per corrected root, maintained from a contributions stream."""
+    work = work or scratch_folder(spark, "root-totals-stream")
+    return _streams.root_totals_stream(spark, folder, f"{work}/output", f"{work}/checkpoint", rules)
+
+
+def late_arrival_monitor_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Contributions per arrival day and lateness band, from a contributions stream."""
+    work = work or scratch_folder(spark, "late-arrival-stream")
+    return _streams.late_arrival_monitor_stream(spark, folder, f"{work}/output", f"{work}/checkpoint")
+
+
+def trailing_size_stream(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                         work: str | None = None) -> DataFrame:
+    """Root sizes maintained from a stream of monthly observations."""
+    work = work or scratch_folder(spark, "trailing-size-stream")
+    return _streams.trailing_size_stream(spark, folder, f"{work}/output", f"{work}/checkpoint", rules)
