@@ -19,6 +19,8 @@ from tributary.operators import attribution, eligibility, hierarchy, totals, tra
 from tributary.operators import audits as _audits
 from tributary.operators import contributors as _contributors
 from tributary.operators import gifts as _gifts
+from tributary.operators import lapse as _lapse
+from tributary.operators import resolution as _resolution
 from tributary.plans import report
 from tributary.plans import runs as _runs
 from tributary.plans import scenarios as _scenarios
@@ -406,3 +408,13 @@ def trailing_size_stream(spark: SparkSession, folder: str, rules: ReportRules =
     """Root sizes maintained from a stream of monthly observations."""
     work = work or scratch_folder(spark, "trailing-size-stream")
     return _streams.trailing_size_stream(spark, folder, f"{work}/output", f"{work}/checkpoint", rules)
+
+
+def root_resolution_fixpoint(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Each unit's final root after following links and corrections to the end."""
+    return _resolution.root_resolution_fixpoint(_tables(spark, folder), rules)
+
+
+def lapse_risk_scores(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Lapse risk of each recurring contributor from a model trained on past lapses."""
+    return _lapse.lapse_risk_scores(_tables(spark, folder), rules)
