@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import assert_same_rows
 from tributary import queries
 from tributary.functions import labels
-from tributary.operators import contributors, eligibility, gifts, hierarchy, totals, trailing
+from tributary.operators import audits, contributors, eligibility, gifts, hierarchy, totals, trailing
 from tributary.plans import report
 
 CASES = [
@@ -60,3 +60,24 @@ MORE = [
 def test_analyses_match_reference_sql(spark, sf001, duck_sf001, name, sql):
     df = getattr(queries, name)(spark, sf001)
     assert_same_rows(df, duck_sf001, sql)
+
+
+AUDITS = [
+    ("input_key_audit", audits.INPUT_KEY_AUDIT_SQL),
+    ("orphan_reference_audit", audits.ORPHAN_REFERENCE_AUDIT_SQL),
+    ("hierarchy_integrity", audits.HIERARCHY_INTEGRITY_SQL),
+    ("root_contact_conflicts", audits.ROOT_CONTACT_CONFLICTS_SQL),
+    ("contact_unit_conflicts", audits.CONTACT_UNIT_CONFLICTS_SQL),
+    ("suppressed_money_by_code", audits.SUPPRESSED_MONEY_BY_CODE_SQL),
+    ("canceled_money_by_month", audits.CANCELED_MONEY_BY_MONTH_SQL),
+    ("transfer_override_audit", audits.TRANSFER_OVERRIDE_AUDIT_SQL),
+    ("totals_reconciliation", audits.TOTALS_RECONCILIATION_SQL),
+    ("eligibility_reconciliation", audits.ELIGIBILITY_RECONCILIATION_SQL),
+    ("money_outside_report", audits.MONEY_OUTSIDE_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", AUDITS, ids=[c[0] for c in AUDITS])
+def test_audits_match_reference_sql(spark, sf001, duck_sf001, name, sql):
+    df = getattr(queries, name)(spark, sf001)
+    assert_same_rows(df, duck_sf001, sql)

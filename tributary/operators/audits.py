@@ -257,3 +257,144 @@ def totals_reconciliation(tables: Tables, rules: ReportRules) -> DataFrame:
         (F.col("total_contrib_amt") - buckets).cast(MONEY).alias("unbucketed"),
         (F.col("total_contrib_amt") - (F.col("federal_contrib_amt") + F.col("nonfederal_contrib_amt")))
         .cast(MONEY).alias("program_gap"))
+
+
+# Reference SQL (DuckDB) for the default rules.
+_FIRST_COLUMNS = (
+    ("contributions", "contribution_id"), ("attributions", "contribution_id"),
+    ("contribution_codes", "contribution_id"), ("contacts", "contact_id"),
+    ("contact_units", "contact_id"), ("units", "unit_id"), ("unit_rollup", "unit_id"),
+    ("status_codes", "status_code"), ("root_contacts", "contact_id"), ("locals", "local_id"),
+    ("observations", "observation_id"), ("observation_flags", "observation_id"),
+)
+
+INPUT_KEY_AUDIT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, SUM(n) AS row_count, COUNT(*) AS distinct_rows,
+  SUM(n) - COUNT(*) AS repeated_rows, COALESCE(SUM(n) FILTER (WHERE {k} IS NULL), 0) AS null_keys,
+  COUNT(DISTINCT {k}) AS distinct_keys,
+  (SELECT COUNT(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) d WHERE {k} IS NOT NULL
+                         GROUP BY {k} HAVING COUNT(*) >= 2) c) AS keys_with_conflicts
+FROM (SELECT *, COUNT(*) AS n FROM {t} GROUP BY ALL) g""" for t, k in _FIRST_COLUMNS)
+
+ORPHAN_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}.{cc}->{p}.{pc}' AS reference, COUNT(*) AS child_rows,
+  COUNT(*) FILTER (WHERE x.{cc} IS NULL) AS null_rows,
+  COUNT(*) FILTER (WHERE x.{cc} IS NOT NULL
+                   AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})) AS orphan_rows
+FROM {c} x""" for c, cc, p, pc in REFERENCES)
+
+HIERARCHY_INTEGRITY_SQL = """
+WITH ids AS (SELECT unit_id FROM units UNION SELECT unit_id FROM unit_rollup),
+per AS (
+  SELECT i.unit_id, COUNT(r.unit_id) AS rollup_rows, COUNT(DISTINCT r.root_id) AS distinct_roots,
+    COUNT(DISTINCT CASE WHEN r.root_id IS NOT NULL AND r.root_id NOT IN (SELECT unit_id FROM units)
+                        THEN r.root_id END) AS unknown_roots,
+    i.unit_id IN (SELECT unit_id FROM units) AS in_units
+  FROM ids i LEFT JOIN unit_rollup r ON r.unit_id = i.unit_id
+  GROUP BY i.unit_id
+)
+SELECT unit_id, rollup_rows, distinct_roots, in_units, unknown_roots,
+  CASE WHEN rollup_rows = 0 THEN 'missing' WHEN distinct_roots > 1 THEN 'ambiguous'
+       WHEN rollup_rows > distinct_roots THEN 'repeated' WHEN NOT in_units THEN 'unknown_unit'
+       WHEN unknown_roots > 0 THEN 'unknown_root' END AS problem
+FROM per"""
+
+ROOT_CONTACT_CONFLICTS_SQL = """
+WITH rc AS (SELECT DISTINCT contact_id, state, official_name, root_id FROM root_contacts)
+SELECT root_id, COUNT(*) AS display_rows, COUNT(DISTINCT contact_id) AS contacts,
+  COUNT(DISTINCT state) AS states,
+  EXISTS (SELECT 1 FROM rc a JOIN rc b ON a.root_id = b.root_id AND a.contact_id = b.contact_id
+          AND a.official_name IS NOT DISTINCT FROM b.official_name
+          AND a.state IS DISTINCT FROM b.state WHERE a.root_id = rc.root_id) AS doubles
+FROM rc GROUP BY root_id HAVING COUNT(*) >= 2"""
+
+CONTACT_UNIT_CONFLICTS_SQL = """
+WITH cu AS (SELECT DISTINCT contact_id, unit_id FROM contact_units WHERE unit_id IS NOT NULL)
+SELECT cu.contact_id, COUNT(DISTINCT cu.unit_id) AS units, COUNT(DISTINCT r.root_id) AS roots
+FROM cu LEFT JOIN unit_rollup r ON r.unit_id = cu.unit_id
+GROUP BY cu.contact_id HAVING COUNT(DISTINCT cu.unit_id) >= 2"""
+
+SUPPRESSED_MONEY_BY_CODE_SQL = """
+WITH v AS (
+  SELECT DISTINCT contribution_id, amount FROM contributions
+  WHERE amount > 0 AND canceled_at IS NULL AND program_id IN (42, 43)
+    AND received_at >= TIMESTAMP '2022-01-01' AND received_at <= TIMESTAMP '2022-09-30'
+)
+SELECT k.code, COUNT(*) AS contributions, CAST(SUM(v.amount) AS DECIMAL(38,2)) AS amount
+FROM (SELECT DISTINCT contribution_id, code FROM contribution_codes
+      WHERE code IN (1004993, 1004994, 1004995, 1004996, 1005012)) k
+JOIN v ON v.contribution_id = k.contribution_id
+GROUP BY k.code"""
+
+CANCELED_MONEY_BY_MONTH_SQL = """
+WITH c AS (
+  SELECT DISTINCT contribution_id, amount, received_at, canceled_at FROM contributions
+  WHERE canceled_at IS NOT NULL AND year(received_at) = 2022
+),
+d AS (
+  SELECT month(received_at) AS m, amount,
+    CAST(FLOOR(epoch_us(canceled_at) / 86400000000.0 - epoch_us(received_at) / 86400000000.0) AS INT) AS days
+  FROM c
+),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY m ORDER BY days) AS pos,
+             COUNT(*) OVER (PARTITION BY m) AS n FROM d)
+SELECT CAST(m AS INT) AS received_month, COUNT(*) AS contributions,
+  CAST(SUM(amount) AS DECIMAL(38,2)) AS amount,
+  CAST(MIN(days) FILTER (WHERE pos >= CEIL(n / 2.0)) AS INT) AS median_days_to_cancel
+FROM r GROUP BY m"""
+
+
+def _chain_sql(select: str) -> str:
+    from tributary.operators.totals import AUDIT_CHAIN_SQL
+    return AUDIT_CHAIN_SQL + "\n" + select
+
+
+TRANSFER_OVERRIDE_AUDIT_SQL = _chain_sql("""
+SELECT code, contributor_id, COUNT(*) AS rows, COUNT(DISTINCT contribution_id) AS contributions,
+  CAST(SUM(amount) AS DECIMAL(38,2)) AS amount, contributor_id = 100000001 AS overridden
+FROM eligible WHERE code IN (1005001, 1005002) GROUP BY code, contributor_id""")
+
+TOTALS_RECONCILIATION_SQL = _chain_sql("""
+SELECT root_id, credited_id, credited_name, total_contrib_amt,
+  CAST(total_contrib_amt - (payroll_deduction + payroll_deduction_retirees + upay + upay_retirees
+    + efts + payroll_deduction_non_federal + ieb_payroll + affiliate_staff_payroll_deduction
+    + intl_payroll_deduction + wepay_recurring + wepay_recurring_retiree + direct_contribution
+    + direct_contribution_retirees + wepay_direct + wepay_direct_retirees + pass_the_hat
+    + late_backup + no_backup_retirees + no_backup + sales + fundraiser) AS DECIMAL(38,2)) AS unbucketed,
+  CAST(total_contrib_amt - (federal_contrib_amt + nonfederal_contrib_amt) AS DECIMAL(38,2)) AS program_gap
+FROM audit""")
+
+ELIGIBILITY_RECONCILIATION_SQL = _chain_sql("""
+, c AS (SELECT DISTINCT contribution_id, amount, received_at, canceled_at, program_id FROM contributions),
+e AS (SELECT contribution_id, SUM(amount) AS counted FROM eligible GROUP BY contribution_id)
+SELECT CASE WHEN received_at IS NULL OR received_at < TIMESTAMP '2022-01-01'
+                 OR received_at > TIMESTAMP '2022-09-30' THEN 'out_of_period'
+            WHEN amount IS NULL OR amount <= 0 THEN 'not_positive'
+            WHEN canceled_at IS NOT NULL THEN 'canceled'
+            WHEN program_id IS NULL OR program_id NOT IN (42, 43) THEN 'other_program'
+            WHEN e.counted IS NULL THEN 'no_eligible_row'
+            ELSE 'eligible' END AS reason,
+  COUNT(*) AS contributions, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount,
+  CAST(COALESCE(SUM(e.counted), 0) AS DECIMAL(38,2)) AS counted_amount
+FROM c LEFT JOIN e USING (contribution_id)
+GROUP BY 1""")
+
+
+def _money_outside_sql() -> str:
+    from tributary.operators.hierarchy import SPINE_CTE
+    from tributary.operators.totals import AUDIT_CHAIN_SQL, CORRECTED_ROOT_CASE
+    return AUDIT_CHAIN_SQL + "," + SPINE_CTE + """,
+paired AS (
+  SELECT x.*, """ + CORRECTED_ROOT_CASE + """ AS fixed_root
+  FROM (SELECT c.*, r.root_id, r.unit_id IS NOT NULL AS mapped
+        FROM credited c LEFT JOIN unit_rollup r ON r.unit_id = c.unit_id) x
+)
+SELECT CASE WHEN unit_id IS NULL THEN 'no_unit' WHEN NOT mapped THEN 'unmapped_unit'
+            WHEN fixed_root NOT IN (SELECT root_id FROM spine) OR fixed_root IS NULL THEN 'root_not_in_spine'
+            ELSE 'reported' END AS reason,
+  COUNT(*) AS rows, COUNT(DISTINCT contribution_id) AS contributions,
+  CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
+FROM paired GROUP BY 1"""
+
+
+MONEY_OUTSIDE_REPORT_SQL = _money_outside_sql()
