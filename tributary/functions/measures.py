@@ -32,49 +32,60 @@ def report_measures(rules: ReportRules) -> list[str]:
     return [*bucket_names(rules), *PROGRAM_COLUMNS]
 
 
-def zero_filled_sum(value: Column) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
+def _ints(values) -> str:
+    return ", ".join(str(int(v)) for v in values)
 
 
-def _common(rules: ReportRules, amount: Column, code: Column, program: Column) -> dict[str, Column]:
-    out = {b.name: F.when(code.isin(*b.codes), amount) for b in rules.buckets}
-    out["federal_contrib_amt"] = F.when(program == rules.federal_program, amount)
-    out["nonfederal_contrib_amt"] = F.when(program == rules.non_federal_program, amount)
+def _when(cond: str, value: str = "amount") -> str:
+    return f"CASE WHEN {cond} THEN {value} END"
+
+
+def _common(rules: ReportRules) -> dict[str, str]:
+    out = {b.name: _when(f"code IN ({_ints(b.codes)})") for b in rules.buckets}
+    out["federal_contrib_amt"] = _when(f"program_id = {int(rules.federal_program)}")
+    out["nonfederal_contrib_amt"] = _when(f"program_id = {int(rules.non_federal_program)}")
     return out
 
 
-def main_measure_values(rules: ReportRules) -> dict[str, Column]:
-    """Per-row values of the 27 measures for ordinary (non-transfer) rows."""
-    amount, code, program = F.col("amount"), F.col("code"), F.col("program_id")
-    out = _common(rules, amount, code, program)
+def main_measure_values(rules: ReportRules) -> dict[str, str]:
+    """Per-row values of the 27 measures for ordinary (non-transfer) rows, as SQL expressions."""
+    out = _common(rules)
     transfers = set(rules.transfer_codes)
     recurring = [c for c in rules.bucket_codes("recurring") if c not in transfers]
-    out["amt_recurring_or_online"] = F.when(code.isin(*recurring), amount)
-    out["amt_direct_contrib"] = F.when(code.isin(*rules.bucket_codes("direct")), amount)
-    out["amt_pass_the_hat"] = F.when(code.isin(*rules.bucket_codes("pass_the_hat")), amount)
-    out["total_contrib_amt"] = amount
+    out["amt_recurring_or_online"] = _when(f"code IN ({_ints(recurring)})")
+    out["amt_direct_contrib"] = _when(f"code IN ({_ints(rules.bucket_codes('direct'))})")
+    out["amt_pass_the_hat"] = _when(f"code IN ({_ints(rules.bucket_codes('pass_the_hat'))})")
+    out["total_contrib_amt"] = "amount"
     return out
 
 
-def transfer_measure_values(rules: ReportRules) -> dict[str, Column]:
+def transfer_measure_values(rules: ReportRules) -> dict[str, str]:
     """Per-row values for transfers: channels follow programme and payment type."""
-    amount, code, program = F.col("amount"), F.col("code"), F.col("program_id")
-    ptype = F.col("payment_type_id")
-    out = _common(rules, amount, code, program)
-    on_program = program == rules.transfer_program
-    out["amt_recurring_or_online"] = F.when(
-        on_program & ptype.isin(*rules.transfer_recurring_payment_types), amount)
-    out["amt_direct_contrib"] = F.when(
-        on_program & ptype.isin(*rules.transfer_direct_payment_types), amount)
-    out["amt_pass_the_hat"] = F.lit(None).cast("decimal(18,2)")
-    out["total_contrib_amt"] = amount
+    out = _common(rules)
+    on_program = f"program_id = {int(rules.transfer_program)}"
+    out["amt_recurring_or_online"] = _when(
+        f"{on_program} AND payment_type_id IN ({_ints(rules.transfer_recurring_payment_types)})")
+    out["amt_direct_contrib"] = _when(
+        f"{on_program} AND payment_type_id IN ({_ints(rules.transfer_direct_payment_types)})")
+    out["amt_pass_the_hat"] = "CAST(NULL AS DECIMAL(18,2))"
+    out["total_contrib_amt"] = "amount"
     return out
 
 
-def zero_filled_sums(values: dict[str, Column], names: list[str]) -> list[Column]:
-    return [zero_filled_sum(values[n]).alias(n) for n in names]
+def row_values(values: dict[str, str], names: list[str]) -> list[Column]:
+    """The per-row measure values as columns (for streaming rows before aggregation)."""
+    return [F.expr(f"CAST({values[n]} AS DECIMAL(18,2))").alias(n) for n in names]
+
+
+def zero_filled_sums(values: dict[str, str], names: list[str]) -> list[Column]:
+    """One zero-filled money sum per measure.
+
+    Each measure is one SQL expression, so a rule set of any size costs one
+    call per measure to build, and Catalyst folds the code lists into sets.
+    """
+    return [F.expr(f"CAST(COALESCE(SUM({values[n]}), 0) AS {MONEY})").alias(n) for n in names]
 
 
 def plain_sums(names: list[str]) -> list[Column]:
     """Sums of already-aggregated measures; NULL stays NULL when nothing joins."""
-    return [F.sum(n).cast(MONEY).alias(n) for n in names]
+    return [F.expr(f"CAST(SUM({n}) AS {MONEY})").alias(n) for n in names]

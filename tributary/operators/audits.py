@@ -198,7 +198,7 @@ def money_outside_report(tables: Tables, rules: ReportRules) -> DataFrame:
     spine = active_root_spine(tables, rules).select(F.col("root_id").alias("_root"),
                                                     F.lit(True).alias("_active"))
     paired = (credited.join(rollup, "unit_id", "left")
-              .withColumn("_root", corrected_root(F.col("root_id"), F.col("unit_id"), rules))
+              .withColumn("_root", corrected_root("root_id", "unit_id", rules))
               .join(spine, "_root", "left"))
     reason = (F.when(F.col("unit_id").isNull(), F.lit("no_unit"))
               .when(F.col("_mapped").isNull(), F.lit("unmapped_unit"))

@@ -27,15 +27,20 @@ def pinned_rollup(tables: Tables, rules: ReportRules) -> DataFrame:
                                          rules.pinned_units).alias("root_id"))
 
 
-def corrected_root(root: Column, unit: Column, rules: ReportRules) -> Column:
-    """Apply the ordered merger corrections; the first match wins, once."""
-    expr = None
+def corrected_root(root: str, unit: str, rules: ReportRules) -> Column:
+    """Apply the ordered merger corrections to columns ``root`` and ``unit``.
+
+    The first matching rule wins and its target is not corrected again.  The
+    rules become one ``CASE`` expression.
+    """
+    arms = []
     for rule in rules.root_rules:
         subject = root if rule.on == "root" else unit
-        cond = subject.isin(*rule.sources)
-        target = F.lit(rule.target).cast("bigint")
-        expr = F.when(cond, target) if expr is None else expr.when(cond, target)
-    return root if expr is None else expr.otherwise(root)
+        values = ", ".join(str(int(v)) for v in rule.sources)
+        arms.append(f"WHEN {subject} IN ({values}) THEN CAST({int(rule.target)} AS BIGINT)")
+    if not arms:
+        return F.col(root)
+    return F.expr(f"CASE {' '.join(arms)} ELSE {root} END")
 
 
 def with_roots(df: DataFrame, rollup: DataFrame, how: str = "left") -> DataFrame:

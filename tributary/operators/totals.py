@@ -92,7 +92,7 @@ def audit_rows(merged: DataFrame, rules: ReportRules, keys: tuple[str, ...] = ()
              + F.col("amt_direct_contrib") + F.col("amt_pass_the_hat"))).cast(MONEY)
     return (merged
             .select(*keys,
-                    corrected_root(F.col("root_id"), F.col("unit_id"), rules).alias("root_id"),
+                    corrected_root("root_id", "unit_id", rules).alias("root_id"),
                     "credited_id", "credited_name", *names, other.alias("amt_other"))
             .distinct())
 
@@ -155,7 +155,7 @@ class Pipeline:
         """
         return self._get("main_rows", lambda: with_roots(
             self.credited, self.tables["unit_rollup"], "inner").withColumn(
-                "root_id", corrected_root(F.col("root_id"), F.col("unit_id"), self.rules)))
+                "root_id", corrected_root("root_id", "unit_id", self.rules)))
 
 
 def main_bucket_totals(tables: Tables, rules: ReportRules) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.dates import DAY_MICROS, micros_between
 from tributary.functions.measures import (
-    MONEY, main_measure_values, measure_names, plain_sums, transfer_measure_values,
+    MONEY, main_measure_values, measure_names, plain_sums, row_values, transfer_measure_values,
 )
 from tributary.operators.attribution import credit_rows
 from tributary.operators.eligibility import eligible_rows
@@ -76,9 +76,8 @@ def branch_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules) -> D
     """
     names = measure_names(rules)
     main = with_roots(credit_rows(eligible, rules), rollup)
-    mv = main_measure_values(rules)
     main = main.select(F.lit("main").alias("branch"), F.lit(None).cast("bigint").alias("code"),
-                       *PARTY_KEYS, *[mv[n].alias(n) for n in names])
+                       *PARTY_KEYS, *row_values(main_measure_values(rules), names))
     t = eligible.where(F.col("code").isin(*rules.transfer_codes))
     credited_id = credited_name = None
     unit = F.col("unit_id")
@@ -90,12 +89,11 @@ def branch_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules) -> D
                          else credited_name.when(hit, F.lit(o.credited_name)))
         if o.unit_id is not None:
             unit = F.when(hit, F.lit(o.unit_id).cast("bigint")).otherwise(unit)
-    tv = transfer_measure_values(rules)
     transfers = t.select(F.lit("transfer").alias("branch"), "code",
                          credited_id.cast("bigint").alias("credited_id"),
                          credited_name.cast("string").alias("credited_name"),
                          unit.alias("unit_id"), F.lit(None).cast("bigint").alias("root_id"),
-                         *[tv[n].cast("decimal(18,2)").alias(n) for n in names])
+                         *row_values(transfer_measure_values(rules), names))
     return main.unionByName(transfers)
 
 
