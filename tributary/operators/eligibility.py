@@ -11,9 +11,10 @@ that partitioning, so the two bridge joins need no further exchange and the
 result needs no final ``distinct`` over all columns: once every input is free
 of exact repeats, the join of them is too.  The contact and unit lookups then
 re-key the rows on the credited contact and on the contributor.  A contributor
-can hold a large share of all rows (a remittance account), which adaptive
-execution's skew-join handling splits at runtime; aggregates downstream all
-combine map-side before they shuffle.
+can hold a large share of all rows (a remittance account): the lookups spread
+the rows of configured hot contacts over salt values (:mod:`.joins`), adaptive
+execution splits any other skewed partition at runtime, and every aggregate
+downstream combines map-side before it shuffles.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.dates import in_period
+from tributary.operators.joins import SALT, salt_dimension, salt_rows
 from tributary.rules import Period, ReportRules
 from tributary.sources.tables import Tables
 
@@ -88,32 +90,43 @@ def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = No
         .distinct()
     )
     contacts = tables["contacts"].select("contact_id", "contact_mode", "official_name")
-    attributed = contacts.select(
+    hot, buckets = rules.hot_contacts, rules.salt_buckets
+    attributed = salt_dimension(contacts.select(
         F.col("contact_id").alias("attributed_id"),
         F.col("contact_mode").alias("attributed_mode"),
         F.col("official_name").alias("attributed_name"),
-    )
-    contributor = contacts.select(
+    ), "attributed_id", hot, buckets)
+    contributor = salt_dimension(contacts.select(
         F.col("contact_id").alias("contributor_id"),
         F.col("contact_mode").alias("contributor_mode"),
         F.col("official_name").alias("contributor_name"),
-    )
-    units = (tables["contact_units"]
-             .select(F.col("contact_id").alias("attributed_id"), "unit_id")
-             .distinct())
+    ), "contributor_id", hot, buckets)
+    units = salt_dimension(tables["contact_units"]
+                           .select(F.col("contact_id").alias("attributed_id"), "unit_id")
+                           .distinct(), "attributed_id", hot, buckets)
     mode = rules.organisation_mode
+    spread = ("contribution_id", "code", "attributed_id")
 
-    rows = (
+    bridged = (
         contributions
         .join(codes, "contribution_id", "inner")
         .join(attributions, "contribution_id", "left")
         # suppression is tested after the join: a contribution whose credits are
         # all suppressed is dropped rather than falling back to the contributor
         .where(F.col("suppressed_at").isNull())
-        .join(attributed, "attributed_id", "left")
+    )
+    # both lookups on the credited contact share one (salted) partitioning
+    rows = (
+        salt_rows(bridged, "attributed_id", hot, buckets, spread)
+        .join(attributed, ["attributed_id", SALT], "left")
         .where((F.col("attributed_mode") == mode) | F.col("attributed_id").isNull())
-        .join(units, "attributed_id", "left")
-        .join(contributor, "contributor_id", "left")
+        .join(units, ["attributed_id", SALT], "left")
+        .drop(SALT)
+    )
+    rows = (
+        salt_rows(rows, "contributor_id", hot, buckets, spread + ("unit_id",))
+        .join(contributor, ["contributor_id", SALT], "left")
+        .drop(SALT)
         .where((F.col("attributed_mode") == mode)
                | (F.col("attributed_id").isNull() & (F.col("contributor_mode") == mode)))
     )

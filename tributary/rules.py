@@ -89,6 +89,9 @@ class ReportRules:
     drop_flags: tuple[int, ...]
     payment_types: tuple[int, ...] | None = None  # optional eligibility filter
     recurring_codes: tuple[int, ...] = field(default=())
+    # contacts known to carry a large share of rows, and how widely to spread them
+    hot_contacts: tuple[int, ...] = ()
+    salt_buckets: int = 64
 
     @property
     def programs(self) -> tuple[int, int]:
@@ -178,6 +181,8 @@ DEFAULT_RULES = ReportRules(
     trailing_months=(1, 13),
     keep_flags=(9,),
     drop_flags=(2, 3),
+    # the council remittance account gives a large share of all gifts
+    hot_contacts=(100000001,),
     # recurring and online codes: buckets 1-11 without the transfer codes
     recurring_codes=(
         1004914, 1004923, 1004924, 1004926, 1004992, 1004999, 1005003,
