@@ -81,3 +81,24 @@ AUDITS = [
 def test_audits_match_reference_sql(spark, sf001, duck_sf001, name, sql):
     df = getattr(queries, name)(spark, sf001)
     assert_same_rows(df, duck_sf001, sql)
+
+
+VARIANTS = [
+    ("audit_detail_dormant_mergers", totals.AUDIT_DETAIL_DORMANT_MERGERS_SQL),
+    ("report_payment_type_filter", report.REPORT_PAYMENT_TYPE_FILTER_SQL),
+    ("state_totals_rollup", report.STATE_TOTALS_ROLLUP_SQL),
+    ("silent_active_roots", report.SILENT_ACTIVE_ROOTS_SQL),
+    ("top_roots_by_total", report.TOP_ROOTS_BY_TOTAL_SQL),
+    ("root_money_per_member", report.ROOT_MONEY_PER_MEMBER_SQL),
+    ("member_participation_rate", report.MEMBER_PARTICIPATION_RATE_SQL),
+    ("root_bucket_long", report.ROOT_BUCKET_LONG_SQL),
+    ("root_size_series", trailing.ROOT_SIZE_SERIES_SQL),
+    ("size_change_by_root", trailing.SIZE_CHANGE_BY_ROOT_SQL),
+    ("rolling_local_size_series", trailing.ROLLING_LOCAL_SIZE_SERIES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", VARIANTS, ids=[c[0] for c in VARIANTS])
+def test_variants_match_reference_sql(spark, sf001, duck_sf001, name, sql):
+    df = getattr(queries, name)(spark, sf001)
+    assert_same_rows(df, duck_sf001, sql)

@@ -292,3 +292,8 @@ main_rows AS (
   FROM (SELECT c.*, r.root_id FROM credited c JOIN unit_rollup r ON r.unit_id = c.unit_id) x
 )"""
 MAIN_ROWS_CHAIN_SQL = AUDIT_CHAIN_SQL + "," + MAIN_ROWS_CTE
+
+AUDIT_DETAIL_DORMANT_MERGERS_SQL = AUDIT_DETAIL_SQL.replace(
+    "WHEN root_id IN (4593, 4601, 4603) THEN 15525",
+    "WHEN root_id IN (2355, 2356, 8612, 208, 2357) THEN 207\n         "
+    "WHEN root_id IN (4593, 4601, 4603) THEN 15525")

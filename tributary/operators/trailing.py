@@ -219,3 +219,51 @@ SELECT l.local_id, make_date(CAST(m.idx // 12 AS INT), CAST(m.idx % 12 + 1 AS IN
 FROM locals l, months m
 WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE o.local_id = l.local_id
                   AND o.obs_year * 12 + o.obs_month - 1 = m.idx)"""
+
+_KEPT_PAIRS_CTE = """
+kept AS (
+  SELECT o.local_id, o.quantity, o.obs_year * 12 + o.obs_month - 1 AS oi
+  FROM observations o LEFT JOIN observation_flags f ON f.observation_id = o.observation_id
+  WHERE f.flag_id = 9 OR (o.quantity IS NOT NULL AND o.quantity <> 0
+                          AND (f.flag_id IS NULL OR f.flag_id NOT IN (2, 3)))
+)"""
+
+
+def _sizes_at(months_sql: str) -> str:
+    """Root sizes for as-of month indexes ``ai`` listed by ``months_sql``."""
+    return "WITH as_of_months AS (" + months_sql + ")," + _KEPT_PAIRS_CTE + """,
+la AS (
+  SELECT a.ai, l.customer_ref, l.unit_id, l.local_name, r.root_id,
+    CAST(CEIL(AVG(CAST(k.quantity AS DOUBLE))) AS BIGINT) AS trailing_average
+  FROM as_of_months a JOIN kept k ON a.ai - k.oi BETWEEN 1 AND 13
+  LEFT JOIN locals l ON l.local_id = k.local_id
+  LEFT JOIN unit_rollup r ON r.unit_id = l.unit_id
+  GROUP BY a.ai, l.customer_ref, l.unit_id, l.local_name, r.root_id
+),
+sizes AS (
+  SELECT root_id, ai, CAST(COALESCE(SUM(trailing_average), 0) AS BIGINT) AS trailing_size
+  FROM la GROUP BY root_id, ai
+)"""
+
+
+ROOT_SIZE_SERIES_SQL = _sizes_at("SELECT UNNEST(range(2022 * 12, 2022 * 12 + 12)) AS ai") + """
+SELECT root_id, make_date(2022, CAST(ai % 12 + 1 AS INT), 1) AS as_of, trailing_size FROM sizes"""
+
+SIZE_CHANGE_BY_ROOT_SQL = _sizes_at(
+    "SELECT 2021 * 12 + 9 AS ai UNION ALL SELECT 2022 * 12 + 9") + """
+SELECT COALESCE(a.root_id, b.root_id) AS root_id, a.trailing_size AS size_2021,
+  b.trailing_size AS size_2022,
+  CAST(COALESCE(b.trailing_size, 0) - COALESCE(a.trailing_size, 0) AS BIGINT) AS change,
+  CASE WHEN a.trailing_size <> 0
+       THEN CAST(COALESCE(b.trailing_size, 0) - COALESCE(a.trailing_size, 0) AS DOUBLE) / a.trailing_size
+  END AS change_ratio
+FROM (SELECT * FROM sizes WHERE ai = 2021 * 12 + 9 AND root_id IS NOT NULL) a
+FULL JOIN (SELECT * FROM sizes WHERE ai = 2022 * 12 + 9 AND root_id IS NOT NULL) b
+  ON a.root_id = b.root_id"""
+
+ROLLING_LOCAL_SIZE_SERIES_SQL = ("WITH as_of_months AS (SELECT UNNEST(range(2021 * 12 + 7, 2023 * 12 + 7)) AS ai),"
+                                 + _KEPT_PAIRS_CTE + """
+SELECT k.local_id, make_date(CAST(a.ai // 12 AS INT), CAST(a.ai % 12 + 1 AS INT), 1) AS month_start,
+  CAST(CEIL(AVG(CAST(k.quantity AS DOUBLE))) AS BIGINT) AS trailing_average
+FROM as_of_months a JOIN kept k ON a.ai - k.oi BETWEEN 1 AND 13
+GROUP BY k.local_id, a.ai""")

@@ -32,7 +32,7 @@ from tributary.operators.hierarchy import with_roots
 from tributary.operators.totals import PARTY_KEYS, audit_rows, merged_totals
 from tributary.operators.trailing import LOCAL_KEYS, expand_to_as_of, keep_observation
 from tributary.functions.dates import month_index
-from tributary.rules import ReportRules
+from tributary.rules import DEFAULT_RULES, ReportRules
 from tributary.sinks.store import read_latest, write_version
 from tributary.sources.tables import SCHEMAS, Tables, load_tables, table_path
 
@@ -189,3 +189,23 @@ def trailing_size_stream(spark: SparkSession, input_folder: str, output: str, ch
 
     _run(groups, checkpoint, _versioned_writer(output, finish))
     return read_latest(spark, output, [])
+
+
+# Reference SQL (DuckDB): what the root-totals stream holds once every row has arrived.
+def _root_totals_sql() -> str:
+    from tributary.operators.totals import AUDIT_CHAIN_SQL
+    measures = [b.name for b in DEFAULT_RULES.buckets] + [
+        "federal_contrib_amt", "nonfederal_contrib_amt", "total_contrib_amt"]
+    sums = ", ".join(f"CAST(SUM({m}) AS DECIMAL(38,2)) AS {m}" for m in measures)
+    return AUDIT_CHAIN_SQL + f"\nSELECT root_id, {sums} FROM audit WHERE root_id IS NOT NULL GROUP BY root_id"
+
+
+ROOT_TOTALS_STREAM_SQL = _root_totals_sql()
+
+LATE_ARRIVAL_MONITOR_STREAM_SQL = """
+SELECT CAST(created_at AS DATE) AS created_date,
+  CASE WHEN epoch_us(created_at) - epoch_us(received_at) < 7 * 86400000000 THEN 'within_7_days'
+       WHEN epoch_us(created_at) - epoch_us(received_at) < 60 * 86400000000 THEN 'within_60_days'
+       ELSE 'later' END AS lag_band,
+  COUNT(DISTINCT contribution_id) AS n_contributions, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
+FROM (SELECT DISTINCT * FROM contributions) c GROUP BY 1, 2"""
