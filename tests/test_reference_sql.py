@@ -74,6 +74,8 @@ AUDITS = [
     ("totals_reconciliation", audits.TOTALS_RECONCILIATION_SQL),
     ("eligibility_reconciliation", audits.ELIGIBILITY_RECONCILIATION_SQL),
     ("money_outside_report", audits.MONEY_OUTSIDE_REPORT_SQL),
+    ("unmapped_unit_money", audits.UNMAPPED_UNIT_MONEY_SQL),
+    ("display_contact_gaps", audits.DISPLAY_CONTACT_GAPS_SQL),
 ]
 
 

@@ -398,3 +398,58 @@ FROM paired GROUP BY 1"""
 
 
 MONEY_OUTSIDE_REPORT_SQL = _money_outside_sql()
+
+
+def unmapped_unit_money(tables: Tables, rules: ReportRules) -> DataFrame:
+    """Ordinary eligible money per unit that has no roll-up row, largest first.
+
+    Such money reaches no root and so no report row; the list tells registry
+    maintainers which missing units matter most.
+    """
+    credited = Pipeline(tables, rules).credited.where(F.col("unit_id").isNotNull())
+    mapped = tables["unit_rollup"].select("unit_id").distinct()
+    return (credited.join(mapped, "unit_id", "left_anti")
+            .groupBy("unit_id")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.countDistinct("contribution_id").alias("contributions"),
+                 F.countDistinct("credited_id").alias("parties"),
+                 F.sum("amount").cast(MONEY).alias("amount")))
+
+
+def display_contact_gaps(tables: Tables, rules: ReportRules) -> DataFrame:
+    """Active affiliates with money but no display contact.
+
+    Their report rows fall back to the credited parties' names, one row per
+    party, so the affiliate appears split; adding a display contact fixes it.
+    """
+    spine = active_root_spine(tables, rules).select("root_id", "short_name", "state")
+    audit = Pipeline(tables, rules).audit.where(F.col("root_id").isNotNull())
+    contacts = tables["root_contacts"].select("root_id").distinct()
+    money = audit.groupBy("root_id").agg(
+        F.countDistinct("credited_name").alias("report_rows"),
+        F.sum("total_contrib_amt").cast(MONEY).alias("total"))
+    return (spine.join(money, "root_id", "inner")
+            .join(contacts, "root_id", "left_anti")
+            .select("root_id", "short_name", "state", "report_rows", "total"))
+
+
+UNMAPPED_UNIT_MONEY_SQL = _chain_sql("""
+SELECT unit_id, COUNT(*) AS rows, COUNT(DISTINCT contribution_id) AS contributions,
+  COUNT(DISTINCT credited_id) AS parties, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
+FROM credited
+WHERE unit_id IS NOT NULL AND unit_id NOT IN (SELECT unit_id FROM unit_rollup)
+GROUP BY unit_id""")
+
+
+def _display_gaps_sql() -> str:
+    from tributary.operators.hierarchy import SPINE_CTE
+    from tributary.operators.totals import AUDIT_CHAIN_SQL
+    return AUDIT_CHAIN_SQL + "," + SPINE_CTE + """
+SELECT s.root_id, s.short_name, s.state, COUNT(DISTINCT a.credited_name) AS report_rows,
+  CAST(SUM(a.total_contrib_amt) AS DECIMAL(38,2)) AS total
+FROM spine s JOIN audit a ON a.root_id = s.root_id
+WHERE s.root_id NOT IN (SELECT root_id FROM root_contacts)
+GROUP BY s.root_id, s.short_name, s.state"""
+
+
+DISPLAY_CONTACT_GAPS_SQL = _display_gaps_sql()

@@ -418,3 +418,13 @@ def root_resolution_fixpoint(spark: SparkSession, folder: str, rules: ReportRule
 def lapse_risk_scores(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Lapse risk of each recurring contributor from a model trained on past lapses."""
     return _lapse.lapse_risk_scores(_tables(spark, folder), rules)
+
+
+def unmapped_unit_money(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Money per unit missing from the roll-up, to prioritise registry fixes."""
+    return _audits.unmapped_unit_money(_tables(spark, folder), rules)
+
+
+def display_contact_gaps(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Active affiliates with money but no display contact."""
+    return _audits.display_contact_gaps(_tables(spark, folder), rules)
