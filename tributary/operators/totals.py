@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.measures import (
-    MONEY, main_measure_values, measure_names, plain_sums, transfer_measure_values,
+    MONEY, main_measure_values, measure_names, plain_sums, row_values, transfer_measure_values,
     zero_filled_sums,
 )
 from tributary.operators.attribution import CREDITED_CTE, credit_rows
@@ -38,14 +38,8 @@ def main_totals(credited: DataFrame, rollup: DataFrame, rules: ReportRules,
             .agg(*zero_filled_sums(values, names)))
 
 
-def transfer_totals_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules,
-                         keys: tuple[str, ...] = ()) -> DataFrame:
-    """Committee-to-committee transfers, re-credited by code and contributor.
-
-    Grouped by code, party and unit first; the code is then dropped without
-    merging rows, and each group is paired with the roots of its unit.
-    """
-    t = eligible.where(F.col("code").isin(*rules.transfer_codes))
+def _transfer_party(rules: ReportRules):
+    """Credited id, credited name and unit of a transfer row after the overrides."""
     credited_id = credited_name = None
     unit = F.col("unit_id")
     for o in rules.transfer_overrides:
@@ -56,12 +50,80 @@ def transfer_totals_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRu
                          else credited_name.when(hit, F.lit(o.credited_name)))
         if o.unit_id is not None:
             unit = F.when(hit, F.lit(o.unit_id).cast("bigint")).otherwise(unit)
-    t = t.select(
-        *keys, "code", "amount", "program_id", "payment_type_id",
-        (credited_id if credited_id is not None else F.lit(None).cast("bigint")).alias("credited_id"),
-        (credited_name if credited_name is not None else F.lit(None).cast("string")).alias("credited_name"),
-        unit.alias("unit_id"),
-    )
+    if credited_id is None:
+        credited_id, credited_name = F.lit(None), F.lit(None)
+    return credited_id.cast("bigint"), credited_name.cast("string"), unit
+
+
+def branch_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules,
+                keys: tuple[str, ...] = ()) -> DataFrame:
+    """Both money branches from one pass over the eligible rows.
+
+    A transfer row is re-credited by code and contributor and keeps its code,
+    to be rooted only after aggregation; an ordinary row is credited to its
+    attributed contact (else the contributor) and paired with the roots of its
+    unit.  Each row carries its branch's per-row measure values, so one
+    aggregation serves both branches and the eligible rows are read once.
+    """
+    names = measure_names(rules)
+    is_transfer = F.col("code").isin(*rules.transfer_codes)
+    t_id, t_name, t_unit = _transfer_party(rules)
+    main_vals, transfer_vals = main_measure_values(rules), transfer_measure_values(rules)
+    rows = eligible.select(
+        *keys,
+        F.when(is_transfer, F.lit("transfer")).otherwise(F.lit("main")).alias("branch"),
+        F.when(is_transfer, F.col("code")).alias("code"),
+        F.when(is_transfer, t_id).otherwise(F.coalesce("attributed_id", "contributor_id"))
+        .alias("credited_id"),
+        F.when(is_transfer, t_name)
+        .when(F.col("attributed_id").isNotNull(), F.col("attributed_name"))
+        .otherwise(F.col("contributor_name")).alias("credited_name"),
+        F.when(is_transfer, t_unit).otherwise(F.col("unit_id")).alias("unit_id"),
+        *[F.expr(f"CAST(CASE WHEN code IN ({', '.join(str(int(c)) for c in rules.transfer_codes)}) "
+                 f"THEN {transfer_vals[n]} ELSE {main_vals[n]} END AS DECIMAL(18,2))").alias(n)
+          for n in names])
+    roots = rollup.select(F.col("unit_id").alias("_unit"), "root_id",
+                          F.lit("main").alias("_branch"))
+    # only ordinary rows meet the roll-up here; transfers are rooted after aggregation
+    joined = rows.join(roots, (rows["unit_id"] == roots["_unit"]) & (rows["branch"] == roots["_branch"]),
+                       "left")
+    return joined.select(*keys, "branch", "code", *PARTY_KEYS, *names)
+
+
+def branch_totals(rows: DataFrame, rules: ReportRules, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum branch rows per branch, code, party, unit and root (one shuffle for both branches)."""
+    names = measure_names(rules)
+    return rows.groupBy(*keys, "branch", "code", *PARTY_KEYS).agg(
+        *[F.sum(n).alias(n) for n in names])
+
+
+def split_branches(groups: DataFrame, rollup: DataFrame, rules: ReportRules,
+                   keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Main totals per party, unit and root; transfer totals with the code dropped and rooted.
+
+    Sums are zero-filled.  Transfer groups that differ only in code stay
+    separate rows.
+    """
+    names = measure_names(rules)
+    filled = [F.coalesce(F.col(n), F.lit(0)).cast(MONEY).alias(n) for n in names]
+    main = groups.where(F.col("branch") == "main").select(*keys, *PARTY_KEYS, *filled)
+    transfers = with_roots(
+        groups.where(F.col("branch") == "transfer")
+        .select(*keys, "credited_id", "credited_name", "unit_id", *filled), rollup)
+    return main, transfers.select(*keys, *PARTY_KEYS, *names)
+
+
+def transfer_totals_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules,
+                         keys: tuple[str, ...] = ()) -> DataFrame:
+    """Committee-to-committee transfers, re-credited by code and contributor.
+
+    Grouped by code, party and unit first; the code is then dropped without
+    merging rows, and each group is paired with the roots of its unit.
+    """
+    credited_id, credited_name, unit = _transfer_party(rules)
+    t = eligible.where(F.col("code").isin(*rules.transfer_codes)).select(
+        *keys, "code", "amount", "program_id", "payment_type_id", credited_id.alias("credited_id"),
+        credited_name.alias("credited_name"), unit.alias("unit_id"))
     names = measure_names(rules)
     grouped = (t.groupBy(*keys, "code", "credited_id", "credited_name", "unit_id")
                .agg(*zero_filled_sums(transfer_measure_values(rules), names))
@@ -128,15 +190,21 @@ class Pipeline:
     def credited(self) -> DataFrame:
         return self._get("credited", lambda: credit_rows(self.eligible, self.rules))
 
+    def _branches(self) -> tuple[DataFrame, DataFrame]:
+        def build():
+            rollup = self.tables["unit_rollup"]
+            groups = branch_totals(branch_rows(self.eligible, rollup, self.rules, self.keys),
+                                   self.rules, self.keys)
+            return split_branches(groups, rollup, self.rules, self.keys)
+        return self._get("branches", build)
+
     @property
     def main(self) -> DataFrame:
-        return self._get("main", lambda: main_totals(
-            self.credited, self.tables["unit_rollup"], self.rules, self.keys))
+        return self._branches()[0]
 
     @property
     def transfers(self) -> DataFrame:
-        return self._get("transfers", lambda: transfer_totals_rows(
-            self.eligible, self.tables["unit_rollup"], self.rules, self.keys))
+        return self._branches()[1]
 
     @property
     def merged(self) -> DataFrame:

@@ -23,13 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.dates import DAY_MICROS, micros_between
-from tributary.functions.measures import (
-    MONEY, main_measure_values, measure_names, plain_sums, row_values, transfer_measure_values,
-)
-from tributary.operators.attribution import credit_rows
+from tributary.functions.measures import MONEY, plain_sums
 from tributary.operators.eligibility import eligible_rows
-from tributary.operators.hierarchy import with_roots
-from tributary.operators.totals import PARTY_KEYS, audit_rows, merged_totals
+from tributary.operators.totals import (
+    audit_rows, branch_rows, branch_totals, merged_totals, split_branches,
+)
 from tributary.operators.trailing import LOCAL_KEYS, expand_to_as_of, keep_observation
 from tributary.functions.dates import month_index
 from tributary.rules import DEFAULT_RULES, ReportRules
@@ -68,42 +66,9 @@ def _versioned_writer(output: str, finish):
 
 # -- year-to-date money per root --------------------------------------------
 
-def branch_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules) -> DataFrame:
-    """Both money branches as one row stream with per-row measure values.
-
-    Ordinary rows carry their roll-up roots; transfer rows carry their code and
-    are rooted after aggregation, as the batch computation does.
-    """
-    names = measure_names(rules)
-    main = with_roots(credit_rows(eligible, rules), rollup)
-    main = main.select(F.lit("main").alias("branch"), F.lit(None).cast("bigint").alias("code"),
-                       *PARTY_KEYS, *row_values(main_measure_values(rules), names))
-    t = eligible.where(F.col("code").isin(*rules.transfer_codes))
-    credited_id = credited_name = None
-    unit = F.col("unit_id")
-    for o in rules.transfer_overrides:
-        hit = (F.col("code") == o.code) & (F.col("contributor_id") == o.contributor_id)
-        credited_id = (F.when(hit, F.lit(o.credited_id).cast("bigint")) if credited_id is None
-                       else credited_id.when(hit, F.lit(o.credited_id).cast("bigint")))
-        credited_name = (F.when(hit, F.lit(o.credited_name)) if credited_name is None
-                         else credited_name.when(hit, F.lit(o.credited_name)))
-        if o.unit_id is not None:
-            unit = F.when(hit, F.lit(o.unit_id).cast("bigint")).otherwise(unit)
-    transfers = t.select(F.lit("transfer").alias("branch"), "code",
-                         credited_id.cast("bigint").alias("credited_id"),
-                         credited_name.cast("string").alias("credited_name"),
-                         unit.alias("unit_id"), F.lit(None).cast("bigint").alias("root_id"),
-                         *row_values(transfer_measure_values(rules), names))
-    return main.unionByName(transfers)
-
-
 def root_totals_from_branches(groups: DataFrame, rollup: DataFrame, rules: ReportRules) -> DataFrame:
     """Per-root report totals from branch-aggregated rows (one batch of the stream's state)."""
-    names = measure_names(rules)
-    filled = [F.coalesce(F.col(n), F.lit(0)).cast(MONEY).alias(n) for n in names]
-    main = groups.where(F.col("branch") == "main").select(*PARTY_KEYS, *filled)
-    transfers = with_roots(groups.where(F.col("branch") == "transfer")
-                           .select("credited_id", "credited_name", "unit_id", *filled), rollup)
+    main, transfers = split_branches(groups, rollup, rules)
     audit = audit_rows(merged_totals(main, transfers, rules), rules)
     keep = [b.name for b in rules.buckets] + ["federal_contrib_amt", "nonfederal_contrib_amt",
                                               "total_contrib_amt"]
@@ -126,10 +91,7 @@ def root_totals_stream(spark: SparkSession, input_folder: str, output: str, chec
               .dropDuplicates(["contribution_id", "received_event"])
               .drop("received_event"))
     eligible = eligible_rows(tables.replace(contributions=stream), rules, deduplicated=True)
-    rows = branch_rows(eligible, tables["unit_rollup"], rules)
-    names = measure_names(rules)
-    groups = (rows.groupBy("branch", "code", *PARTY_KEYS)
-              .agg(*[F.sum(n).alias(n) for n in names]))
+    groups = branch_totals(branch_rows(eligible, tables["unit_rollup"], rules), rules)
     rollup = tables["unit_rollup"]
     _run(groups, checkpoint, _versioned_writer(
         output, lambda batch: root_totals_from_branches(batch, rollup, rules)))
