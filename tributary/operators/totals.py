@@ -113,6 +113,41 @@ def split_branches(groups: DataFrame, rollup: DataFrame, rules: ReportRules,
     return main, transfers.select(*keys, *PARTY_KEYS, *names)
 
 
+def rooted_rows(groups: DataFrame, rollup: DataFrame, rules: ReportRules,
+                keys: tuple[str, ...] = ()) -> DataFrame:
+    """Both branches' rows as one DataFrame: main rows as grouped, transfer rows rooted.
+
+    Equivalent to the union of :func:`split_branches`'s two results, but built
+    without filtering ``groups`` twice: two filtered uses of one aggregate would
+    each recompute it, whereas this keeps a single consumer.  Only transfer
+    rows meet the roll-up here; a transfer row whose unit has no roll-up row
+    keeps a NULL root.
+    """
+    names = measure_names(rules)
+    filled = [F.coalesce(F.col(n), F.lit(0)).cast(MONEY).alias(n) for n in names]
+    roots = rollup.select(F.col("unit_id").alias("_unit"), F.col("root_id").alias("_root"),
+                          F.lit("transfer").alias("_branch"))
+    joined = groups.join(roots, (groups["unit_id"] == roots["_unit"])
+                         & (groups["branch"] == roots["_branch"]), "left")
+    root = F.when(F.col("branch") == "transfer", F.col("_root")).otherwise(F.col("root_id"))
+    return joined.select(*keys, "credited_id", "credited_name", "unit_id", root.alias("root_id"),
+                         *filled)
+
+
+def merge_rows(rows: DataFrame, rules: ReportRules, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Drop rows repeated in all columns, then regroup per party, unit and root."""
+    names = measure_names(rules)
+    # One exchange on the credited party serves this de-duplication, the
+    # regrouping and the audit level's de-duplication after root correction:
+    # each needs rows clustered by a superset of these columns.  The rows are
+    # already aggregated (one per party, unit and root), so no party is large.
+    return (rows.select(*keys, *PARTY_KEYS, *names)
+            .repartition(*keys, "credited_id", "credited_name")
+            .distinct()
+            .groupBy(*keys, *PARTY_KEYS)
+            .agg(*plain_sums(names)))
+
+
 def transfer_totals_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules,
                          keys: tuple[str, ...] = ()) -> DataFrame:
     """Committee-to-committee transfers, re-credited by code and contributor.
@@ -134,17 +169,8 @@ def transfer_totals_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRu
 def merged_totals(main: DataFrame, transfers: DataFrame, rules: ReportRules,
                   keys: tuple[str, ...] = ()) -> DataFrame:
     """Union of both branches without rows repeated in all columns, regrouped."""
-    names = measure_names(rules)
-    cols = [*keys, *PARTY_KEYS, *names]
-    # One exchange on the credited party serves the union's de-duplication, this
-    # regrouping and the audit level's de-duplication after root correction:
-    # each needs rows clustered by a superset of these columns.  The rows are
-    # already aggregated (one per party, unit and root), so no party is large.
-    return (main.select(*cols).unionByName(transfers.select(*cols))
-            .repartition(*keys, "credited_id", "credited_name")
-            .distinct()
-            .groupBy(*keys, *PARTY_KEYS)
-            .agg(*plain_sums(names)))
+    cols = [*keys, *PARTY_KEYS, *measure_names(rules)]
+    return merge_rows(main.select(*cols).unionByName(transfers.select(*cols)), rules, keys)
 
 
 def audit_rows(merged: DataFrame, rules: ReportRules, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -190,13 +216,16 @@ class Pipeline:
     def credited(self) -> DataFrame:
         return self._get("credited", lambda: credit_rows(self.eligible, self.rules))
 
+    @property
+    def groups(self) -> DataFrame:
+        """Both branches aggregated in one pass over the eligible rows."""
+        return self._get("groups", lambda: branch_totals(
+            branch_rows(self.eligible, self.tables["unit_rollup"], self.rules, self.keys),
+            self.rules, self.keys))
+
     def _branches(self) -> tuple[DataFrame, DataFrame]:
-        def build():
-            rollup = self.tables["unit_rollup"]
-            groups = branch_totals(branch_rows(self.eligible, rollup, self.rules, self.keys),
-                                   self.rules, self.keys)
-            return split_branches(groups, rollup, self.rules, self.keys)
-        return self._get("branches", build)
+        return self._get("branches", lambda: split_branches(
+            self.groups, self.tables["unit_rollup"], self.rules, self.keys))
 
     @property
     def main(self) -> DataFrame:
@@ -208,8 +237,9 @@ class Pipeline:
 
     @property
     def merged(self) -> DataFrame:
-        return self._get("merged", lambda: merged_totals(
-            self.main, self.transfers, self.rules, self.keys))
+        return self._get("merged", lambda: merge_rows(
+            rooted_rows(self.groups, self.tables["unit_rollup"], self.rules, self.keys),
+            self.rules, self.keys))
 
     @property
     def audit(self) -> DataFrame:

@@ -26,7 +26,7 @@ from tributary.functions.dates import DAY_MICROS, micros_between
 from tributary.functions.measures import MONEY, plain_sums
 from tributary.operators.eligibility import eligible_rows
 from tributary.operators.totals import (
-    audit_rows, branch_rows, branch_totals, merged_totals, split_branches,
+    audit_rows, branch_rows, branch_totals, merge_rows, rooted_rows,
 )
 from tributary.operators.trailing import LOCAL_KEYS, expand_to_as_of, keep_observation
 from tributary.functions.dates import month_index
@@ -68,8 +68,7 @@ def _versioned_writer(output: str, finish):
 
 def root_totals_from_branches(groups: DataFrame, rollup: DataFrame, rules: ReportRules) -> DataFrame:
     """Per-root report totals from branch-aggregated rows (one batch of the stream's state)."""
-    main, transfers = split_branches(groups, rollup, rules)
-    audit = audit_rows(merged_totals(main, transfers, rules), rules)
+    audit = audit_rows(merge_rows(rooted_rows(groups, rollup, rules), rules), rules)
     keep = [b.name for b in rules.buckets] + ["federal_contrib_amt", "nonfederal_contrib_amt",
                                               "total_contrib_amt"]
     return audit.where(F.col("root_id").isNotNull()).groupBy("root_id").agg(*plain_sums(keep))
