@@ -198,3 +198,11 @@ def test_schema_check_reports_every_declared_column(spark, sf001):
     assert rows and all(r["ok"] for r in rows)
     assert {(r["table_name"], r["column_name"]) for r in rows} >= {("contributions", "amount"),
                                                                     ("units", "status_code")}
+
+
+def test_keep_for_session_registers_a_view(spark, sf001):
+    from tributary.sinks.session_view import keep_for_session
+    report = queries.contribution_report(spark, sf001)
+    kept = keep_for_session(report, "kept_report")
+    assert spark.table("kept_report").count() == kept.count() == report.count()
+    kept.unpersist()

@@ -1,9 +1,10 @@
 """Conditional-sum measures: source buckets, programmes and channels.
 
-All measures of a grouping are computed in one ``agg`` (one shuffle), as
-zero-filled sums of ``CASE`` expressions.  Unlike ``pivot`` this allows a row
-to count in several measures (a programme total and a bucket) and needs no
-pass to discover pivot values.
+Each measure is a per-row SQL ``CASE`` expression built from the rule set;
+all measures of a grouping are summed in one ``agg`` (one shuffle).  Unlike
+``pivot`` this lets a row count in several measures (a programme total and a
+bucket) and needs no pass to discover pivot values.  One expression per
+measure also keeps plan building cheap however long the code lists are.
 """
 
 from __future__ import annotations
@@ -72,20 +73,6 @@ def transfer_measure_values(rules: ReportRules) -> dict[str, str]:
     return out
 
 
-def row_values(values: dict[str, str], names: list[str]) -> list[Column]:
-    """The per-row measure values as columns (for streaming rows before aggregation)."""
-    return [F.expr(f"CAST({values[n]} AS DECIMAL(18,2))").alias(n) for n in names]
-
-
-def zero_filled_sums(values: dict[str, str], names: list[str]) -> list[Column]:
-    """One zero-filled money sum per measure.
-
-    Each measure is one SQL expression, so a rule set of any size costs one
-    call per measure to build, and Catalyst folds the code lists into sets.
-    """
-    return [F.expr(f"CAST(COALESCE(SUM({values[n]}), 0) AS {MONEY})").alias(n) for n in names]
-
-
 def plain_sums(names: list[str]) -> list[Column]:
     """Sums of already-aggregated measures; NULL stays NULL when nothing joins."""
     return [F.expr(f"CAST(SUM({n}) AS {MONEY})").alias(n) for n in names]

@@ -6,8 +6,9 @@ computation; with a scenario key (a month, a cutoff, a load snapshot) one
 pass over the data yields the report's totals for every scenario at once,
 and rows of different scenarios never merge.
 
-The branches aggregate before the union, so every stage after eligibility
-works on already-aggregated rows (one per party, unit and root).
+Both branches come out of one aggregation over a single pass of the eligible
+rows (with map-side partial aggregation), so every later stage works on
+already-aggregated rows, one per party, unit and root.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.measures import (
-    MONEY, main_measure_values, measure_names, plain_sums, row_values, transfer_measure_values,
-    zero_filled_sums,
+    MONEY, main_measure_values, measure_names, plain_sums, transfer_measure_values,
 )
 from tributary.operators.attribution import CREDITED_CTE, credit_rows
 from tributary.operators.eligibility import ELIGIBLE_CTE, eligible_rows
@@ -28,16 +28,6 @@ from tributary.sources.tables import Tables
 PARTY_KEYS = ("credited_id", "credited_name", "unit_id", "root_id")
 
 
-def main_totals(credited: DataFrame, rollup: DataFrame, rules: ReportRules,
-                keys: tuple[str, ...] = ()) -> DataFrame:
-    """Ordinary money pivoted into 27 zero-filled measures per party, unit and root."""
-    names = measure_names(rules)
-    values = main_measure_values(rules)
-    return (with_roots(credited, rollup)
-            .groupBy(*keys, *PARTY_KEYS)
-            .agg(*zero_filled_sums(values, names)))
-
-
 def _transfer_party(rules: ReportRules):
     """Credited id, credited name and unit of a transfer row after the overrides."""
     credited_id = credited_name = None
@@ -148,31 +138,6 @@ def merge_rows(rows: DataFrame, rules: ReportRules, keys: tuple[str, ...] = ())
             .agg(*plain_sums(names)))
 
 
-def transfer_totals_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules,
-                         keys: tuple[str, ...] = ()) -> DataFrame:
-    """Committee-to-committee transfers, re-credited by code and contributor.
-
-    Grouped by code, party and unit first; the code is then dropped without
-    merging rows, and each group is paired with the roots of its unit.
-    """
-    credited_id, credited_name, unit = _transfer_party(rules)
-    t = eligible.where(F.col("code").isin(*rules.transfer_codes)).select(
-        *keys, "code", "amount", "program_id", "payment_type_id", credited_id.alias("credited_id"),
-        credited_name.alias("credited_name"), unit.alias("unit_id"))
-    names = measure_names(rules)
-    grouped = (t.groupBy(*keys, "code", "credited_id", "credited_name", "unit_id")
-               .agg(*zero_filled_sums(transfer_measure_values(rules), names))
-               .drop("code"))
-    return with_roots(grouped, rollup).select(*keys, *PARTY_KEYS, *names)
-
-
-def merged_totals(main: DataFrame, transfers: DataFrame, rules: ReportRules,
-                  keys: tuple[str, ...] = ()) -> DataFrame:
-    """Union of both branches without rows repeated in all columns, regrouped."""
-    cols = [*keys, *PARTY_KEYS, *measure_names(rules)]
-    return merge_rows(main.select(*cols).unionByName(transfers.select(*cols)), rules, keys)
-
-
 def audit_rows(merged: DataFrame, rules: ReportRules, keys: tuple[str, ...] = ()) -> DataFrame:
     """Correct roots, add the residual channel, drop the unit and collapse equal rows."""
     names = measure_names(rules)

@@ -32,7 +32,7 @@ from tributary.operators.trailing import LOCAL_KEYS, expand_to_as_of, keep_obser
 from tributary.functions.dates import month_index
 from tributary.rules import DEFAULT_RULES, ReportRules
 from tributary.sinks.store import read_latest, write_version
-from tributary.sources.tables import SCHEMAS, Tables, load_tables, table_path
+from tributary.sources.tables import SCHEMAS, load_tables, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
