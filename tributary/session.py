@@ -36,8 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none, as in local runs and tests, a fresh
-    folder is made and registered so later calls agree.
+    Only a local session (tests, a laptop) that names none gets a fresh folder
+    of its own, registered so later calls agree.  A cluster session without a
+    shared folder is refused rather than given a machine-local one.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="tributary-ckpt-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
