@@ -222,3 +222,39 @@ def test_trailing_average_weights_by_surviving_flags(spark):
     # kept: obs 2 twice (flags 5 and 6, non-zero), obs 3 (flag 9 keeps a zero); obs 1 dropped by flag 2
     assert row["trailing_average"] == 14  # ceil((20 + 20 + 0) / 3)
     assert root_trailing_size(t, DEFAULT_RULES).collect()[0]["trailing_size"] == 14
+
+
+def test_transfer_row_equal_to_a_main_row_counts_once(spark):
+    data = base()
+    data["contacts"] += [(100000002, 2, "Metro District Council Fund"), (100000001, 2, "Remittance")]
+    data["contact_units"].append((100000002, 10))
+    # main gift credited to the council fund, and a transfer re-credited to the same fund and unit
+    data["contributions"] = [(1, 900, D("100.00"), DAY, None, 42, 7, DAY),
+                             (2, 100000001, D("100.00"), DAY, None, 42, 7, DAY)]
+    data["attributions"] = [(1, 100000002, None), (2, 500, None)]
+    data["contribution_codes"] = [(1, PAYROLL), (2, 1005001)]
+    data["contact_units"] = [(100000002, 10), (500, 10)]
+    audit = Pipeline(build(spark, data), DEFAULT_RULES).audit.collect()
+    fund = [a for a in audit if a["credited_id"] == 100000002]
+    assert len(fund) == 1 and fund[0]["payroll_deduction"] == D("100.00")
+
+
+def test_invariants_on_sample_inputs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tributary.sources.tables import load_tables
+    tables = load_tables(spark, sf001)
+    audit = Pipeline(tables, DEFAULT_RULES).audit
+    buckets = [b.name for b in DEFAULT_RULES.buckets]
+    rows = audit.collect()
+    for r in rows:
+        # eligibility keeps programmes 42 and 43 only, so the two programme totals make the total
+        assert r["federal_contrib_amt"] + r["nonfederal_contrib_amt"] == r["total_contrib_amt"]
+        assert sum(r[b] for b in buckets) <= r["total_contrib_amt"] or r["total_contrib_amt"] < 0
+    # repeating bridge rows and reshuffling the inputs change nothing
+    doubled = tables.replace(
+        attributions=tables["attributions"].unionByName(tables["attributions"]).repartition(5),
+        contribution_codes=tables["contribution_codes"].unionByName(tables["contribution_codes"]),
+        contributions=tables["contributions"].repartition(3, F.rand(seed=1)))
+    again = Pipeline(doubled, DEFAULT_RULES).audit.collect()
+    assert sorted(map(str, again)) == sorted(map(str, rows))
