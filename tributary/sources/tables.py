@@ -105,14 +105,19 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def schema_rows(schemas: dict[str, T.StructType]) -> list[tuple[str, str, str | None, str | None, bool]]:
-    """(table, column, expected type, found type, ok) for declared and found columns."""
+    """(table, column, expected type, found type, ok) for declared and found columns.
+
+    Types are Spark's SQL names; a declared ``timestamp`` accepts a stored
+    ``timestamp`` or ``timestamp_ntz``.
+    """
     rows = []
     for table, schema in schemas.items():
         declared = {f.name: type_name(f.dataType) for f in SCHEMAS.get(table, T.StructType()).fields}
-        found = {f.name: type_name(f.dataType) for f in schema.fields}
+        found = {f.name: f.dataType for f in schema.fields}
         for col in list(declared) + [c for c in found if c not in declared]:
             exp, got = declared.get(col), found.get(col)
-            rows.append((table, col, exp, got, exp is not None and got is not None and exp == got))
+            ok = exp is not None and got is not None and exp == type_name(got)
+            rows.append((table, col, exp, None if got is None else got.simpleString(), ok))
     return rows
 
 
