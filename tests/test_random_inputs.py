@@ -1,0 +1,95 @@
+"""Random small inputs with nulls, repeats and odd keys: the money stages equal their SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import duckdb
+import pyarrow as pa
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from tests.conftest import assert_same_rows
+from tributary.operators import totals
+from tributary.operators.totals import Pipeline
+from tributary.plans.report import CONTRIBUTION_REPORT_SQL, contribution_report
+from tributary.rules import DEFAULT_RULES
+from tributary.sources.tables import SCHEMAS, Tables
+
+CODES = [1004914, 1004992, 1004925, 1004919, 1004921, 1004917, 1004993, 1005001, 1005002]
+CONTACTS = [500, 501, 502, 600, 100000001, 100000002, 999]
+UNITS = [10, 11, 12, 6863, 6857, 20, 21, 673]
+DAYS = [dt.datetime(2022, 3, 1), dt.datetime(2022, 9, 30), dt.datetime(2022, 9, 30, 8, 0),
+        dt.datetime(2021, 12, 31), None]
+
+
+def maybe(s):
+    return st.one_of(st.none(), s)
+
+
+contribution = st.tuples(
+    st.integers(1, 12), st.sampled_from(CONTACTS),
+    st.sampled_from([Decimal("100.00"), Decimal("7.25"), Decimal("0.00"), Decimal("-3.00")]),
+    st.sampled_from(DAYS[:4]), maybe(st.just(dt.datetime(2022, 4, 1))),
+    maybe(st.sampled_from([42, 43, 44])), maybe(st.sampled_from([1, 5, 7, 11])),
+    st.just(dt.datetime(2022, 10, 1)))
+
+
+@st.composite
+def inputs(draw):
+    contributions = draw(st.lists(contribution, max_size=14))
+    # rows sharing an id must be copies: keep the first row per id, repeat some
+    first = {}
+    for row in contributions:
+        first.setdefault(row[0], row)
+    rows = list(first.values())
+    rows += draw(st.lists(st.sampled_from(rows), max_size=3)) if rows else []
+    ids = list(first) or [1]
+    return {
+        "contributions": rows,
+        "attributions": draw(st.lists(st.tuples(
+            st.sampled_from(ids), maybe(st.sampled_from(CONTACTS)),
+            maybe(st.just(dt.datetime(2022, 5, 1)))), max_size=14)),
+        "contribution_codes": draw(st.lists(st.tuples(st.sampled_from(ids), st.sampled_from(CODES)),
+                                            max_size=16)),
+        "contacts": [(500, 2, "Org A"), (501, 2, "org a "), (502, None, "Org C"), (600, 1, "Person"),
+                     (100000001, 2, "Remittance"), (100000002, 2, "")],
+        "contact_units": draw(st.lists(st.tuples(st.sampled_from(CONTACTS), maybe(st.sampled_from(UNITS))),
+                                       max_size=8)),
+        "units": [(20, "C", "S1", "5", "", "Council", 17001), (21, "R", None, "", "3", "Retirees", 17002),
+                  (6863, "O", "S2", None, "1", "Pinned", 17007), (6857, "L", "S3", "", "9", None, 17001),
+                  (4575, "C", "S1", "1000", "", "Merged", 17010), (673, "L", "S1", "", "4", "Gone", 17001)],
+        "unit_rollup": draw(st.lists(st.tuples(st.sampled_from(UNITS), st.sampled_from([20, 21, 6857, 673])),
+                                     max_size=10)),
+        "status_codes": [(17001, "Chartered"), (17002, "Not Chartered"), (17007, "Admin")],
+        "root_contacts": [(700, "S1", "Display", 20), (700, "S9", "Display", 20), (701, None, None, 21)],
+        "locals": [], "observations": [], "observation_flags": [],
+    }
+
+
+def _duck(data):
+    con = duckdb.connect()
+    for name, rows in data.items():
+        schema = SCHEMAS[name]
+        cols = {f.name: [r[i] for r in rows] for i, f in enumerate(schema.fields)}
+        types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
+                 "decimal(18,2)": pa.decimal128(18, 2), "timestamp_ntz": pa.timestamp("us")}
+        table = pa.table({f.name: pa.array(cols[f.name], type=types[f.dataType.simpleString()])
+                          for f in schema.fields})
+        con.register(f"{name}_arrow", table)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_arrow")
+    return con
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(data=inputs())
+@pytest.mark.parametrize("stage", ["audit", "report"])
+def test_random_inputs_match_sql(spark, stage, data):
+    tables = Tables(spark, "", {n: spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in data.items()})
+    con = _duck(data)
+    if stage == "audit":
+        assert_same_rows(Pipeline(tables, DEFAULT_RULES).audit, con, totals.AUDIT_DETAIL_SQL)
+    else:
+        assert_same_rows(contribution_report(tables, DEFAULT_RULES), con, CONTRIBUTION_REPORT_SQL)
