@@ -25,3 +25,19 @@ def test_report_has_no_cartesian_product_or_python(spark, sf001):
     plan = _plan(queries.contribution_report(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_each_fact_input_is_read_and_shuffled_once_without_broadcasts(spark, sf001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    previous = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(queries.audit_detail(spark, sf001))
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    for table in ("contributions.parquet", "attributions.parquet", "contribution_codes.parquet"):
+        assert sum(table in line and "FileScan" in line for line in plan.splitlines()) == 1
+    assert plan.count("Exchange hashpartitioning(contribution_id") == 3
+    assert plan.count("SortMergeJoin [contribution_id") == 2
