@@ -230,10 +230,9 @@ def approx_heavy_contributors(tables: Tables, rules: ReportRules, min_share: flo
     # the shared folder keeps them from being computed twice
     counts = counts.checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return counts.limit(0).select("contributor_id", F.lit(0.0).alias("share_estimate"))
+    # with no valid gifts there are no rows, so the denominator is never used
     return (counts.where(F.col("n") >= F.lit(min_share * total))
-            .select("contributor_id", (F.col("n") / F.lit(float(total))).alias("share_estimate")))
+            .select("contributor_id", (F.col("n") / F.lit(float(max(total, 1)))).alias("share_estimate")))
 
 
 def member_participation_rate(tables: Tables, rules: ReportRules) -> DataFrame:
