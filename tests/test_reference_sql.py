@@ -8,7 +8,7 @@ from tests.conftest import assert_same_rows
 from tributary import queries
 from tributary.functions import labels
 from tributary.operators import audits, contributors, eligibility, gifts, hierarchy, totals, trailing
-from tributary.plans import report
+from tributary.plans import report, scenarios
 
 CASES = [
     ("eligible_contributions", eligibility.ELIGIBLE_CONTRIBUTIONS_SQL),
@@ -97,6 +97,8 @@ VARIANTS = [
     ("root_size_series", trailing.ROOT_SIZE_SERIES_SQL),
     ("size_change_by_root", trailing.SIZE_CHANGE_BY_ROOT_SQL),
     ("rolling_local_size_series", trailing.ROLLING_LOCAL_SIZE_SERIES_SQL),
+    ("year_over_year_root_totals", scenarios.YEAR_OVER_YEAR_ROOT_TOTALS_SQL),
+    ("report_restatement_between_loads", scenarios.REPORT_RESTATEMENT_BETWEEN_LOADS_SQL),
 ]
 
 

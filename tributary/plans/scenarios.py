@@ -133,3 +133,43 @@ def year_end_forecast_by_root(tables: Tables, rules: ReportRules) -> DataFrame:
         "root_id", "short_name", F.col("ytd").alias("ytd_amount"), "prev_ytd", "prev_full",
         ratio.alias("growth_ratio"),
         (F.coalesce(F.col("ytd"), F.lit(0)).cast("double") * ratio).alias("forecast_amount"))
+
+
+# Reference SQL (DuckDB): the audit chain run once per scenario under renamed
+# intermediate relations, then compared per root.
+def _renamed_chain(suffix: str, replacements: dict[str, str]) -> str:
+    import re
+
+    from tributary.operators.totals import AUDIT_CHAIN_SQL
+    sql = AUDIT_CHAIN_SQL[len("WITH "):]
+    for old, new in replacements.items():
+        sql = sql.replace(old, new)
+    for name in ("eligible", "credited", "main_totals", "transfer_rows", "transfer_groups",
+                 "transfer_totals", "merged", "audit"):
+        sql = re.sub(rf"\b{name}\b", f"{name}_{suffix}", sql)
+    return sql
+
+
+def _two_chains(a: dict[str, str], b: dict[str, str]) -> str:
+    return "WITH " + _renamed_chain("a", a) + ",\n" + _renamed_chain("b", b)
+
+
+YEAR_OVER_YEAR_ROOT_TOTALS_SQL = _two_chains(
+    {"TIMESTAMP '2022-01-01 00:00:00'": "TIMESTAMP '2021-01-01 00:00:00'",
+     "TIMESTAMP '2022-09-30 00:00:00'": "TIMESTAMP '2021-09-30 00:00:00'"}, {}) + """,
+ta AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_a WHERE root_id IS NOT NULL GROUP BY root_id),
+tb AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_b WHERE root_id IS NOT NULL GROUP BY root_id)
+SELECT COALESCE(ta.root_id, tb.root_id) AS root_id, CAST(ta.t AS DECIMAL(38,2)) AS total_2021,
+  CAST(tb.t AS DECIMAL(38,2)) AS total_2022,
+  CAST(COALESCE(tb.t, 0) - COALESCE(ta.t, 0) AS DECIMAL(38,2)) AS change
+FROM ta FULL JOIN tb ON ta.root_id = tb.root_id"""
+
+REPORT_RESTATEMENT_BETWEEN_LOADS_SQL = _two_chains(
+    {"FROM contributions c": "FROM (SELECT * FROM contributions WHERE created_at <= TIMESTAMP '2022-10-15 00:00:00') c"},
+    {}) + """,
+ta AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_a WHERE root_id IS NOT NULL GROUP BY root_id),
+tb AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_b WHERE root_id IS NOT NULL GROUP BY root_id)
+SELECT COALESCE(ta.root_id, tb.root_id) AS root_id, CAST(ta.t AS DECIMAL(38,2)) AS total_at_cutoff,
+  CAST(tb.t AS DECIMAL(38,2)) AS total_now,
+  CAST(COALESCE(tb.t, 0) - COALESCE(ta.t, 0) AS DECIMAL(38,2)) AS restated
+FROM ta FULL JOIN tb ON ta.root_id = tb.root_id"""
