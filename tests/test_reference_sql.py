@@ -99,6 +99,8 @@ VARIANTS = [
     ("rolling_local_size_series", trailing.ROLLING_LOCAL_SIZE_SERIES_SQL),
     ("year_over_year_root_totals", scenarios.YEAR_OVER_YEAR_ROOT_TOTALS_SQL),
     ("report_restatement_between_loads", scenarios.REPORT_RESTATEMENT_BETWEEN_LOADS_SQL),
+    ("monthly_root_totals", scenarios.MONTHLY_ROOT_TOTALS_SQL),
+    ("ytd_totals_by_month_end", scenarios.YTD_TOTALS_BY_MONTH_END_SQL),
 ]
 
 

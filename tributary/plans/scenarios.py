@@ -173,3 +173,30 @@ SELECT COALESCE(ta.root_id, tb.root_id) AS root_id, CAST(ta.t AS DECIMAL(38,2))
   CAST(tb.t AS DECIMAL(38,2)) AS total_now,
   CAST(COALESCE(tb.t, 0) - COALESCE(ta.t, 0) AS DECIMAL(38,2)) AS restated
 FROM ta FULL JOIN tb ON ta.root_id = tb.root_id"""
+
+
+def _per_period_sql(periods: list[tuple[str, str, str]], key: str, key_sql) -> str:
+    """One renamed chain per (suffix, start, end) period, summed per root and tagged with ``key``."""
+    chains = [_renamed_chain(sfx, {"TIMESTAMP '2022-01-01 00:00:00'": f"TIMESTAMP '{start}'",
+                                   "TIMESTAMP '2022-09-30 00:00:00'": f"TIMESTAMP '{end}'"})
+              for sfx, start, end in periods]
+    parts = [f"""SELECT root_id, {key_sql(sfx)} AS {key},
+  CAST(SUM(federal_contrib_amt) AS DECIMAL(38,2)) AS federal_contrib_amt,
+  CAST(SUM(nonfederal_contrib_amt) AS DECIMAL(38,2)) AS nonfederal_contrib_amt,
+  CAST(SUM(total_contrib_amt) AS DECIMAL(38,2)) AS total_contrib_amt
+FROM audit_{sfx} WHERE root_id IS NOT NULL GROUP BY root_id""" for sfx, _, _ in periods]
+    return "WITH " + ",\n".join(chains) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+def _month_ends() -> list[tuple[int, str]]:
+    return [(m, dt.date(2022, m, calendar.monthrange(2022, m)[1]).isoformat()) for m in range(1, 10)]
+
+
+MONTHLY_ROOT_TOTALS_SQL = _per_period_sql(
+    [(f"m{m}", f"2022-{m:02d}-01 00:00:00",
+      "2022-09-30 00:00:00" if m == 9 else f"{last} 23:59:59.999999") for m, last in _month_ends()],
+    "received_month", lambda sfx: f"CAST({sfx[1:]} AS INT)")
+
+YTD_TOTALS_BY_MONTH_END_SQL = _per_period_sql(
+    [(f"c{m}", "2022-01-01 00:00:00", f"{last} 00:00:00") for m, last in _month_ends()],
+    "cutoff_date", lambda sfx: f"DATE '{dict(_month_ends())[int(sfx[1:])]}'")
