@@ -76,6 +76,7 @@ AUDITS = [
     ("money_outside_report", audits.MONEY_OUTSIDE_REPORT_SQL),
     ("unmapped_unit_money", audits.UNMAPPED_UNIT_MONEY_SQL),
     ("display_contact_gaps", audits.DISPLAY_CONTACT_GAPS_SQL),
+    ("input_schema_check", audits.INPUT_SCHEMA_CHECK_SQL),
 ]
 
 

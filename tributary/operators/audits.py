@@ -453,3 +453,27 @@ GROUP BY s.root_id, s.short_name, s.state"""
 
 
 DISPLAY_CONTACT_GAPS_SQL = _display_gaps_sql()
+
+
+def _schema_check_sql() -> str:
+    from tributary.sources.tables import SCHEMAS, type_name
+    declared = ",\n    ".join(f"('{t}', '{f.name}', '{type_name(f.dataType)}')"
+                              for t, s in SCHEMAS.items() for f in s.fields)
+    tables = ", ".join(f"'{t}'" for t in SCHEMAS)
+    return f"""
+WITH declared(table_name, column_name, expected_type) AS (VALUES
+    {declared}),
+found AS (
+  SELECT table_name, column_name,
+    CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+         WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+         ELSE lower(data_type) END AS found_type
+  FROM information_schema.columns WHERE table_name IN ({tables})
+)
+SELECT COALESCE(d.table_name, f.table_name) AS table_name,
+  COALESCE(d.column_name, f.column_name) AS column_name, d.expected_type, f.found_type,
+  COALESCE(d.expected_type = replace(f.found_type, 'timestamp_ntz', 'timestamp'), FALSE) AS ok
+FROM declared d FULL JOIN found f ON d.table_name = f.table_name AND d.column_name = f.column_name"""
+
+
+INPUT_SCHEMA_CHECK_SQL = _schema_check_sql()
