@@ -102,6 +102,7 @@ VARIANTS = [
     ("report_restatement_between_loads", scenarios.REPORT_RESTATEMENT_BETWEEN_LOADS_SQL),
     ("monthly_root_totals", scenarios.MONTHLY_ROOT_TOTALS_SQL),
     ("ytd_totals_by_month_end", scenarios.YTD_TOTALS_BY_MONTH_END_SQL),
+    ("year_end_forecast_by_root", scenarios.YEAR_END_FORECAST_BY_ROOT_SQL),
 ]
 
 

@@ -200,3 +200,39 @@ MONTHLY_ROOT_TOTALS_SQL = _per_period_sql(
 YTD_TOTALS_BY_MONTH_END_SQL = _per_period_sql(
     [(f"c{m}", "2022-01-01 00:00:00", f"{last} 00:00:00") for m, last in _month_ends()],
     "cutoff_date", lambda sfx: f"DATE '{dict(_month_ends())[int(sfx[1:])]}'")
+
+
+def _forecast_sql() -> str:
+    from tributary.operators.hierarchy import SPINE_CTE
+    spans = [("ytd", "2022-01-01 00:00:00", "2022-09-30 00:00:00"),
+             ("pytd", "2021-01-01 00:00:00", "2021-09-30 00:00:00"),
+             ("pfull", "2021-01-01 00:00:00", "2021-12-31 23:59:59.999999")]
+    chains = [_renamed_chain(sfx, {"TIMESTAMP '2022-01-01 00:00:00'": f"TIMESTAMP '{a}'",
+                                   "TIMESTAMP '2022-09-30 00:00:00'": f"TIMESTAMP '{b}'"})
+              for sfx, a, b in spans]
+    sums = ",\n".join(
+        f"t_{sfx} AS (SELECT root_id, CAST(SUM(total_contrib_amt) AS DECIMAL(38,2)) AS t "
+        f"FROM audit_{sfx} WHERE root_id IS NOT NULL GROUP BY root_id)" for sfx, _, _ in spans)
+    return "WITH " + ",\n".join(chains) + "," + SPINE_CTE + ",\n" + sums + """,
+roots AS (SELECT root_id FROM t_ytd UNION SELECT root_id FROM t_pytd UNION SELECT root_id FROM t_pfull),
+wide AS (
+  SELECT r.root_id, y.t AS ytd, p.t AS prev_ytd, f.t AS prev_full
+  FROM roots r LEFT JOIN t_ytd y USING (root_id) LEFT JOIN t_pytd p USING (root_id)
+  LEFT JOIN t_pfull f USING (root_id)
+),
+overall AS (
+  SELECT CASE WHEN SUM(prev_ytd) <> 0 THEN CAST(SUM(prev_full) AS DOUBLE) / CAST(SUM(prev_ytd) AS DOUBLE)
+              ELSE 1.0 END AS ratio FROM wide
+),
+g AS (
+  SELECT s.root_id, s.short_name, w.ytd, w.prev_ytd, w.prev_full,
+    COALESCE(CASE WHEN w.prev_ytd > 0 THEN CAST(w.prev_full AS DOUBLE) / CAST(w.prev_ytd AS DOUBLE) END,
+             (SELECT ratio FROM overall)) AS growth_ratio
+  FROM spine s LEFT JOIN wide w ON w.root_id = s.root_id
+)
+SELECT root_id, short_name, ytd AS ytd_amount, prev_ytd, prev_full, growth_ratio,
+  CAST(COALESCE(ytd, 0) AS DOUBLE) * growth_ratio AS forecast_amount
+FROM g"""
+
+
+YEAR_END_FORECAST_BY_ROOT_SQL = _forecast_sql()
