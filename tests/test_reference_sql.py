@@ -7,7 +7,9 @@ import pytest
 from tests.conftest import assert_same_rows
 from tributary import queries
 from tributary.functions import labels
-from tributary.operators import audits, contributors, eligibility, gifts, hierarchy, totals, trailing
+from tributary.operators import (
+    audits, contributors, eligibility, gifts, hierarchy, resolution, totals, trailing,
+)
 from tributary.plans import report, scenarios
 
 CASES = [
@@ -77,6 +79,7 @@ AUDITS = [
     ("unmapped_unit_money", audits.UNMAPPED_UNIT_MONEY_SQL),
     ("display_contact_gaps", audits.DISPLAY_CONTACT_GAPS_SQL),
     ("input_schema_check", audits.INPUT_SCHEMA_CHECK_SQL),
+    ("root_resolution_fixpoint", resolution.ROOT_RESOLUTION_FIXPOINT_SQL),
 ]
 
 

@@ -67,3 +67,38 @@ def root_resolution_fixpoint(tables: Tables, rules: ReportRules, max_rounds: int
            .select(F.col("start").alias("unit_id"), F.lit(None).cast("bigint").alias("final_root_id"),
                    F.lit(None).cast("int").alias("hops")))
     return good.unionByName(bad)
+
+
+# Reference SQL (DuckDB) for the default rules: a recursive walk over simple
+# paths, which also records walks that return to their start (cycles).
+ROOT_RESOLUTION_FIXPOINT_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT unit_id AS src, root_id AS dst FROM unit_rollup WHERE unit_id <> root_id
+  UNION
+  SELECT CAST(src AS BIGINT), CAST(dst AS BIGINT) FROM (VALUES
+    (673, 4575), (4579, 4576), (6694, 6693), (15416, 675), (4602, 4596), (700, 6857), (4595, 4598),
+    (691, 6880), (4562, 15525), (9869, 4597), (674, 4568), (6847, 6863), (8942, 6842),
+    (4593, 15525), (4601, 15525), (4603, 15525)) r(src, dst)
+),
+units AS (SELECT DISTINCT unit_id FROM unit_rollup),
+starts AS (SELECT unit_id AS s FROM units UNION SELECT src FROM edges),
+walk(start, node, hops, path, closed) AS (
+  SELECT s, s, 0, [s], FALSE FROM starts
+  UNION ALL
+  SELECT w.start, e.dst, w.hops + 1, list_append(w.path, e.dst), e.dst = w.start
+  FROM walk w JOIN edges e ON e.src = w.node
+  WHERE NOT w.closed AND (e.dst = w.start OR NOT list_contains(w.path, e.dst))
+),
+on_cycle AS (SELECT DISTINCT start AS node FROM walk WHERE closed),
+looping AS (SELECT DISTINCT w.start FROM walk w JOIN on_cycle c ON c.node = w.node),
+terminal AS (
+  SELECT start, node, MIN(hops) AS hops FROM walk
+  WHERE NOT closed AND node NOT IN (SELECT src FROM edges)
+  GROUP BY start, node
+)
+SELECT t.start AS unit_id, t.node AS final_root_id, CAST(t.hops AS INT) AS hops
+FROM terminal t JOIN units u ON u.unit_id = t.start
+WHERE t.start NOT IN (SELECT start FROM looping)
+UNION ALL
+SELECT l.start, CAST(NULL AS BIGINT), CAST(NULL AS INT)
+FROM looping l JOIN units u ON u.unit_id = l.start"""
