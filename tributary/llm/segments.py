@@ -57,9 +57,13 @@ def row_chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[i
         first = last
 
 
-def find_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words before each row (one more at the end)."""
-    inside = ~_IS_SPACE[raw]
+def find_words(raw: np.ndarray, offsets: np.ndarray,
+               outside: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words before each row (one more at the end).
+
+    ``outside`` says for each of the 256 bytes whether it separates words.
+    """
+    inside = ~outside[raw]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()
