@@ -81,7 +81,7 @@ def _second(words: np.ndarray, width: int) -> np.ndarray:
 def _marked(documents: DataFrame) -> DataFrame:
     """id and mark tell rows apart when joining: rows equal in both hold the same text."""
     return documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-                                  "mark": F.xxhash64("text").bitwiseAND(2**31 - 1).cast("int")})
+                                  "mark": F.hash("text")})
 
 
 def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
