@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
 from tributary.llm.segments import find_words, hash_spans, hash_windows, mix, row_chunks, text_bytes
-from tributary.llm.tables import keep, read_table
+from tributary.llm.tables import boxed, keep, read_table, unboxed
 
 SHINGLE = 5
 PERCENT = 75          # shared shingles of all shingles from which documents are linked
@@ -228,13 +228,8 @@ def confirm(documents: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFr
             .where(100 * F.col("common") >= PERCENT * F.col("either")).select("a", "b"))
 
 
-def near_copy_groups(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept of every document.
-
-    Needs ``doc_id`` and ``text``.  Documents without words link with nothing.  Repeated
-    rows are copies of each other.  A null id counts as the largest, and such a document
-    is kept only if its group has no other.
-    """
+def grouped_rows(documents: DataFrame) -> DataFrame:
+    """id, mark, n_shingles and component, the smallest id of the group, of every document."""
     signed = keep(sign(documents), "signatures")
     owners = keep(signed.where("n_shingles > 0").groupBy("key").agg(
         F.min(F.struct("id", "mark")).alias("first"), F.any_value("least").alias("least")), "distinct-sets")
@@ -244,13 +239,30 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     grouped = owners.select("key", "first.id").join(roots.withColumnRenamed("node", "key"), "key")
     lowest = grouped.groupBy("root").agg(F.min("id").alias("component"))
     grouped = grouped.join(lowest, "root").select("key", "component")
-    alone = owners.select("key", F.col("first.id").alias("own")).join(grouped, "key", "left").select(
+    named = owners.select("key", F.col("first.id").alias("own")).join(grouped, "key", "left").select(
         "key", F.coalesce("component", "own").alias("component"))
-    named = signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).alias("key"))
-    component = F.coalesce("component", "id")
-    return named.join(alone, "key", "left").select(
+    rows = signed.select("id", "mark", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).alias("key"))
+    return rows.join(named, "key", "left").select("id", "mark", "n_shingles", F.coalesce("component", "id").alias("component"))
+
+
+def near_copy_groups(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept of every document.
+
+    Needs ``doc_id`` and ``text``.  Documents without words link with nothing.  Repeated
+    rows are copies of each other.  A null id counts as the largest, and such a document
+    is kept only if its group has no other.
+    """
+    return grouped_rows(documents).select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
-        F.nullif(component, F.lit(NO_ID)).alias("component_id"), (F.col("id") == component).alias("kept"))
+        F.nullif("component", F.lit(NO_ID)).alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def without_near_copies(documents: DataFrame) -> DataFrame:
+    """One document of each group of near copies, unchanged; of repeated rows one stays."""
+    kept = grouped_rows(documents).where("id = component").groupBy("id").agg(F.min("mark").alias("mark"))
+    rows = boxed(documents).withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "mark": F.hash("text")})
+    once = F.row_number().over(Window.partitionBy("id", "mark").orderBy("id"))
+    return unboxed(rows.join(kept, ["id", "mark"]).withColumn("copy", once).where("copy = 1"), documents.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

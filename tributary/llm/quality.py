@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.segments import find_words, hash_spans, hash_windows, mix, row_chunks, text_bytes
-from tributary.llm.tables import read_table
+from tributary.llm.tables import boxed, read_table, unboxed
 
 FEATURES = 1024
 TRAINING_TEXTS = 4_000  # bound on the texts the scorer is fitted on
@@ -239,6 +239,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose quality is 0.5 or more, unchanged."""
-    columns = [c for c in documents.columns if c != "quality"]
-    scored = score_quality(documents.select(*columns), fit_scorer(documents), columns)
-    return scored.where("quality >= 0.5").drop("quality")
+    rows = boxed(documents)
+    scored = score_quality(rows, fit_scorer(rows), ["text", "others"])
+    return unboxed(scored.where("quality >= 0.5"), documents.columns)

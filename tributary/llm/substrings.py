@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.segments import find_words, hash_spans, hash_windows, mix, row_chunks, text_bytes
-from tributary.llm.tables import keep, read_table
+from tributary.llm.tables import boxed, keep, read_table, unboxed
 
 WINDOW = 13
 BUCKET_RUNS = 10_000      # packed strings a bucket holds on average
@@ -246,6 +246,20 @@ def remove_repeats(documents: DataFrame, columns: list[str], width: int = WINDOW
     return joined.select(*dict.fromkeys([*columns, "text", "spans"])).mapInArrow(cut, schema)
 
 
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` without repeated passages, and with ``n_chars`` to match where there is such a column.
+
+    Texts that lose nothing stay as they are.  A text that only repeats others becomes empty.
+    """
+    cut = remove_repeats(boxed(documents), ["text", "others"])
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    new = {"text": text}
+    if "n_chars" in documents.columns:
+        own = cut["others"]["n_chars"]
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("kept_text")).otherwise(own).cast(documents.schema["n_chars"].dataType)
+    return unboxed(cut, documents.columns, **new)
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

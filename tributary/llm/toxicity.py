@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.segments import find_words, hash_spans, mix, row_chunks, text_bytes
-from tributary.llm.tables import read_table
+from tributary.llm.tables import boxed, read_table, unboxed
 
 LABELLED_TEXTS = 8_000  # bound on the labelled texts the model is fitted on
 MARKERS = 4_000         # bound on the features the model keeps
@@ -188,8 +188,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_severity(documents, model, ["doc_id"]).withColumn("toxic", F.col("severity") >= 0.5)
 
 
-def clean_documents(documents: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` with a severity under 0.5, by a model fitted on ``labelled`` texts."""
-    columns = [c for c in documents.columns if c != "severity"]
-    model = fit_severity(labelled_sample(labelled, labels))
-    return score_severity(documents.select(*columns), model, columns).where("severity < 0.5").drop("severity")
+def clean_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` with a severity under 0.5, unchanged; ``labels`` cover some of them."""
+    rows = boxed(documents)
+    model = fit_severity(labelled_sample(rows, labels))
+    return unboxed(score_severity(rows, model, ["text", "others"]).where("severity < 0.5"), documents.columns)
