@@ -105,7 +105,7 @@ def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
     counted = keep(counted, "minimiser-counts")
     total = counted.agg(F.sum("runs")).first()[0] or 0
     buckets = max(1, total // BUCKET_RUNS)
-    limit = max(BUCKET_RUNS // 2, 8 * total // cells)
+    limit = max(2 * BUCKET_RUNS, 8 * total // cells)
     common = np.zeros(cells, bool)
     common[[r.cell for r in counted.where(F.col("runs") > limit).select("cell").collect()]] = True  # under cells / 8
 
