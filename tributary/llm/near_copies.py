@@ -24,9 +24,9 @@ PERCENT = 75          # shared shingles of all shingles from which documents are
 VALUES = 64           # minwise values per document
 TREES = 6
 BRANCHES = 2          # children a document gets in each node, by two minwise values each
-SMALL = 64            # nodes up to this size are compared exhaustively
+SMALL = 24            # nodes up to this size are compared exhaustively
 DEPTH = 10            # large nodes left at this depth are compared exhaustively too
-MAYBE, ALIKE, SURE = 0.53, 0.86, 0.95  # estimates: worth confirming, leaves a large node, surely linked
+MAYBE, ALIKE, SURE = 0.53, 0.75, 0.86  # estimates: worth confirming, leaves a large node, surely linked
 NO_ID = 2**63 - 1
 
 _rng = np.random.default_rng(7)
@@ -163,10 +163,10 @@ def _pairs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         hit = near >= MAYBE
         found += zip((-near[hit]).tolist(), keys[at[hit]].tolist(), keys[at[hit] + step].tolist())
         step += 1
-    # pairs that surely are linked need not repeat what others of their kind connect
-    parent: dict[int, int] = {}
+    # two documents that others surely connect, in two ways that share no pair, need no pair of their own
+    forests: tuple[dict[int, int], ...] = ({}, {})
 
-    def top(x: int) -> int:
+    def top(parent: dict[int, int], x: int) -> int:
         while (up := parent.get(x, x)) != x:
             parent[x] = parent.get(up, up)
             x = up
@@ -174,11 +174,13 @@ def _pairs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
     pairs = []
     for near, a, b in sorted(found):
-        one, two = top(a), top(b)
-        if one != two:
-            pairs.append((min(a, b), max(a, b)))
-            if -near >= SURE:
-                parent[max(one, two)] = min(one, two)
+        for parent in forests:
+            one, two = top(parent, a), top(parent, b)
+            if one != two:
+                pairs.append((min(a, b), max(a, b)))
+                if -near >= SURE:
+                    parent[max(one, two)] = min(one, two)
+                break
     a, b = zip(*pairs) if pairs else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
