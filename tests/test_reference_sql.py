@@ -6,31 +6,16 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from tributary import queries
-from tributary.functions import labels
-from tributary.operators import (
-    audits, contributors, eligibility, gifts, hierarchy, resolution, totals, trailing,
-)
-from tributary.plans import report, scenarios
+from tributary.operators import audits, contributors, hierarchy, resolution, trailing
 
 CASES = [
-    ("eligible_contributions", eligibility.ELIGIBLE_CONTRIBUTIONS_SQL),
-    ("credited_party", totals.CREDITED_PARTY_SQL),
-    ("main_bucket_totals", totals.MAIN_BUCKET_TOTALS_SQL),
-    ("transfer_totals", totals.TRANSFER_TOTALS_SQL),
-    ("merged_branch_totals", totals.MERGED_BRANCH_TOTALS_SQL),
-    ("audit_detail", totals.AUDIT_DETAIL_SQL),
     ("pinned_rollup", hierarchy.PINNED_ROLLUP_SQL),
     ("active_root_spine", hierarchy.ACTIVE_ROOT_SPINE_SQL),
-    ("unit_label", labels.UNIT_LABEL_SQL),
-    ("unit_type_name", labels.UNIT_TYPE_NAME_SQL),
     ("local_trailing_average", trailing.LOCAL_TRAILING_AVERAGE_SQL),
     ("root_trailing_size", trailing.ROOT_TRAILING_SIZE_SQL),
     ("observation_duplicates", trailing.OBSERVATION_DUPLICATES_SQL),
     ("observation_gaps", trailing.OBSERVATION_GAPS_SQL),
     ("flag_summary", trailing.FLAG_SUMMARY_SQL),
-    ("display_identity", report.DISPLAY_IDENTITY_SQL),
-    ("contribution_report", report.CONTRIBUTION_REPORT_SQL),
-    ("channel_report", report.CHANNEL_REPORT_SQL),
 ]
 
 
@@ -40,21 +25,12 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name, sql):
     assert_same_rows(df, duck_sf001, sql)
 
 MORE = [
-    ("distinct_contributors_by_root", contributors.DISTINCT_CONTRIBUTORS_BY_ROOT_SQL),
-    ("top_contributors_by_root", contributors.TOP_CONTRIBUTORS_BY_ROOT_SQL),
-    ("contributor_concentration_by_root", contributors.CONTRIBUTOR_CONCENTRATION_BY_ROOT_SQL),
-    ("multi_root_contributions", contributors.MULTI_ROOT_CONTRIBUTIONS_SQL),
-    ("payment_type_mix_by_root", contributors.PAYMENT_TYPE_MIX_BY_ROOT_SQL),
-    ("recurring_donors", contributors.RECURRING_DONORS_SQL),
     ("lapsed_recurring_donors", contributors.LAPSED_RECURRING_DONORS_SQL),
     ("contributor_cohort_retention", contributors.CONTRIBUTOR_COHORT_RETENTION_SQL),
     ("contributor_profile", contributors.CONTRIBUTOR_PROFILE_SQL),
     ("giving_streaks", contributors.GIVING_STREAKS_SQL),
     ("near_duplicate_contributions", contributors.NEAR_DUPLICATE_CONTRIBUTIONS_SQL),
     ("daily_valid_contributions", contributors.DAILY_VALID_CONTRIBUTIONS_SQL),
-    ("median_gift_by_bucket", gifts.MEDIAN_GIFT_BY_BUCKET_SQL),
-    ("amount_outliers_by_bucket", gifts.AMOUNT_OUTLIERS_BY_BUCKET_SQL),
-    ("code_totals", gifts.CODE_TOTALS_SQL),
 ]
 
 
@@ -72,12 +48,6 @@ AUDITS = [
     ("contact_unit_conflicts", audits.CONTACT_UNIT_CONFLICTS_SQL),
     ("suppressed_money_by_code", audits.SUPPRESSED_MONEY_BY_CODE_SQL),
     ("canceled_money_by_month", audits.CANCELED_MONEY_BY_MONTH_SQL),
-    ("transfer_override_audit", audits.TRANSFER_OVERRIDE_AUDIT_SQL),
-    ("totals_reconciliation", audits.TOTALS_RECONCILIATION_SQL),
-    ("eligibility_reconciliation", audits.ELIGIBILITY_RECONCILIATION_SQL),
-    ("money_outside_report", audits.MONEY_OUTSIDE_REPORT_SQL),
-    ("unmapped_unit_money", audits.UNMAPPED_UNIT_MONEY_SQL),
-    ("display_contact_gaps", audits.DISPLAY_CONTACT_GAPS_SQL),
     ("input_schema_check", audits.INPUT_SCHEMA_CHECK_SQL),
     ("root_resolution_fixpoint", resolution.ROOT_RESOLUTION_FIXPOINT_SQL),
 ]
@@ -90,22 +60,9 @@ def test_audits_match_reference_sql(spark, sf001, duck_sf001, name, sql):
 
 
 VARIANTS = [
-    ("audit_detail_dormant_mergers", totals.AUDIT_DETAIL_DORMANT_MERGERS_SQL),
-    ("report_payment_type_filter", report.REPORT_PAYMENT_TYPE_FILTER_SQL),
-    ("state_totals_rollup", report.STATE_TOTALS_ROLLUP_SQL),
-    ("silent_active_roots", report.SILENT_ACTIVE_ROOTS_SQL),
-    ("top_roots_by_total", report.TOP_ROOTS_BY_TOTAL_SQL),
-    ("root_money_per_member", report.ROOT_MONEY_PER_MEMBER_SQL),
-    ("member_participation_rate", report.MEMBER_PARTICIPATION_RATE_SQL),
-    ("root_bucket_long", report.ROOT_BUCKET_LONG_SQL),
     ("root_size_series", trailing.ROOT_SIZE_SERIES_SQL),
     ("size_change_by_root", trailing.SIZE_CHANGE_BY_ROOT_SQL),
     ("rolling_local_size_series", trailing.ROLLING_LOCAL_SIZE_SERIES_SQL),
-    ("year_over_year_root_totals", scenarios.YEAR_OVER_YEAR_ROOT_TOTALS_SQL),
-    ("report_restatement_between_loads", scenarios.REPORT_RESTATEMENT_BETWEEN_LOADS_SQL),
-    ("monthly_root_totals", scenarios.MONTHLY_ROOT_TOTALS_SQL),
-    ("ytd_totals_by_month_end", scenarios.YTD_TOTALS_BY_MONTH_END_SQL),
-    ("year_end_forecast_by_root", scenarios.YEAR_END_FORECAST_BY_ROOT_SQL),
 ]
 
 

@@ -53,6 +53,8 @@ def _deliver(work: str, name: str, chunks, start: int, stop: int):
 @pytest.mark.parametrize("files_per_batch", [1, 2])
 def test_root_totals_stream_survives_restart(spark, sf001, files_per_batch):
     chunks = _arrivals(sf001, "contributions", "created_at", 4, repeat_last=True)
+    if files_per_batch == 2:
+        chunks.reverse()  # the latest rows first
     work = _stream_folder(sf001, "contributions", "created_at")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _deliver(work, "contributions", chunks, 0, 2)
@@ -64,7 +66,7 @@ def test_root_totals_stream_survives_restart(spark, sf001, files_per_batch):
 
 
 def test_late_arrival_stream_counts_each_contribution_once(spark, sf001, duck_sf001):
-    chunks = _arrivals(sf001, "contributions", "created_at", 3, repeat_last=True)
+    chunks = _arrivals(sf001, "contributions", "created_at", 3, repeat_last=True)[::-1]
     work = _stream_folder(sf001, "contributions", "created_at")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _deliver(work, "contributions", chunks, 0, 1)

@@ -28,14 +28,24 @@ def ts_month_index(ts: Column) -> Column:
     return month_index(F.year(ts), F.month(ts))
 
 
+def moment(t: dt.datetime) -> Column:
+    """A date and time without time zone, the same in every session."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_period(ts: Column, period: Period) -> Column:
     """Range predicate on the raw column, so Parquet row groups can be skipped."""
-    return (ts >= F.lit(period.start)) & (ts <= F.lit(period.end))
+    return (ts >= moment(period.start)) & (ts <= moment(period.end))
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Exact duration ``end - start`` in microseconds."""
-    return F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+DAY_MICROS = 86_400_000_000
 
 
-DAY_MICROS = 86_400_000_000
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (F.hour(ts) * 60 + F.minute(ts)).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in microseconds by the clock, without changes to summer time."""
+    return F.date_diff(end, start).cast("long") * DAY_MICROS + _micros_of_day(end) - _micros_of_day(start)

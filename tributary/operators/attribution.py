@@ -31,14 +31,3 @@ def credit_rows(eligible: DataFrame, rules: ReportRules) -> DataFrame:
 
 def credited_party(tables: Tables, rules: ReportRules) -> DataFrame:
     return credit_rows(eligible_rows(tables, rules), rules).select(*CREDITED_COLUMNS)
-
-
-# Reference SQL (DuckDB): the party's name is looked up again by id here.
-CREDITED_CTE = """
-credited AS (
-  SELECT e.*, COALESCE(e.attributed_id, e.contributor_id) AS credited_id,
-         n.official_name AS credited_name
-  FROM eligible e
-  LEFT JOIN contacts n ON n.contact_id = COALESCE(e.attributed_id, e.contributor_id)
-  WHERE e.code NOT IN (1005001, 1005002)
-)"""

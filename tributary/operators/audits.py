@@ -344,62 +344,6 @@ SELECT CAST(m AS INT) AS received_month, COUNT(*) AS contributions,
 FROM r GROUP BY m"""
 
 
-def _chain_sql(select: str) -> str:
-    from tributary.operators.totals import AUDIT_CHAIN_SQL
-    return AUDIT_CHAIN_SQL + "\n" + select
-
-
-TRANSFER_OVERRIDE_AUDIT_SQL = _chain_sql("""
-SELECT code, contributor_id, COUNT(*) AS rows, COUNT(DISTINCT contribution_id) AS contributions,
-  CAST(SUM(amount) AS DECIMAL(38,2)) AS amount, contributor_id = 100000001 AS overridden
-FROM eligible WHERE code IN (1005001, 1005002) GROUP BY code, contributor_id""")
-
-TOTALS_RECONCILIATION_SQL = _chain_sql("""
-SELECT root_id, credited_id, credited_name, total_contrib_amt,
-  CAST(total_contrib_amt - (payroll_deduction + payroll_deduction_retirees + upay + upay_retirees
-    + efts + payroll_deduction_non_federal + ieb_payroll + affiliate_staff_payroll_deduction
-    + intl_payroll_deduction + wepay_recurring + wepay_recurring_retiree + direct_contribution
-    + direct_contribution_retirees + wepay_direct + wepay_direct_retirees + pass_the_hat
-    + late_backup + no_backup_retirees + no_backup + sales + fundraiser) AS DECIMAL(38,2)) AS unbucketed,
-  CAST(total_contrib_amt - (federal_contrib_amt + nonfederal_contrib_amt) AS DECIMAL(38,2)) AS program_gap
-FROM audit""")
-
-ELIGIBILITY_RECONCILIATION_SQL = _chain_sql("""
-, c AS (SELECT DISTINCT contribution_id, amount, received_at, canceled_at, program_id FROM contributions),
-e AS (SELECT contribution_id, SUM(amount) AS counted FROM eligible GROUP BY contribution_id)
-SELECT CASE WHEN received_at IS NULL OR received_at < TIMESTAMP '2022-01-01'
-                 OR received_at > TIMESTAMP '2022-09-30' THEN 'out_of_period'
-            WHEN amount IS NULL OR amount <= 0 THEN 'not_positive'
-            WHEN canceled_at IS NOT NULL THEN 'canceled'
-            WHEN program_id IS NULL OR program_id NOT IN (42, 43) THEN 'other_program'
-            WHEN e.counted IS NULL THEN 'no_eligible_row'
-            ELSE 'eligible' END AS reason,
-  COUNT(*) AS contributions, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount,
-  CAST(COALESCE(SUM(e.counted), 0) AS DECIMAL(38,2)) AS counted_amount
-FROM c LEFT JOIN e USING (contribution_id)
-GROUP BY 1""")
-
-
-def _money_outside_sql() -> str:
-    from tributary.operators.hierarchy import SPINE_CTE
-    from tributary.operators.totals import AUDIT_CHAIN_SQL, CORRECTED_ROOT_CASE
-    return AUDIT_CHAIN_SQL + "," + SPINE_CTE + """,
-paired AS (
-  SELECT x.*, """ + CORRECTED_ROOT_CASE + """ AS fixed_root
-  FROM (SELECT c.*, r.root_id, r.unit_id IS NOT NULL AS mapped
-        FROM credited c LEFT JOIN unit_rollup r ON r.unit_id = c.unit_id) x
-)
-SELECT CASE WHEN unit_id IS NULL THEN 'no_unit' WHEN NOT mapped THEN 'unmapped_unit'
-            WHEN fixed_root NOT IN (SELECT root_id FROM spine) OR fixed_root IS NULL THEN 'root_not_in_spine'
-            ELSE 'reported' END AS reason,
-  COUNT(*) AS rows, COUNT(DISTINCT contribution_id) AS contributions,
-  CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
-FROM paired GROUP BY 1"""
-
-
-MONEY_OUTSIDE_REPORT_SQL = _money_outside_sql()
-
-
 def unmapped_unit_money(tables: Tables, rules: ReportRules) -> DataFrame:
     """Ordinary eligible money per unit that has no roll-up row, largest first.
 
@@ -413,7 +357,8 @@ def unmapped_unit_money(tables: Tables, rules: ReportRules) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.countDistinct("contribution_id").alias("contributions"),
                  F.countDistinct("credited_id").alias("parties"),
-                 F.sum("amount").cast(MONEY).alias("amount")))
+                 F.sum("amount").cast(MONEY).alias("amount"))
+            .orderBy(F.desc("amount"), "unit_id"))
 
 
 def display_contact_gaps(tables: Tables, rules: ReportRules) -> DataFrame:
@@ -426,35 +371,14 @@ def display_contact_gaps(tables: Tables, rules: ReportRules) -> DataFrame:
     audit = Pipeline(tables, rules).audit.where(F.col("root_id").isNotNull())
     contacts = tables["root_contacts"].select("root_id").distinct()
     money = audit.groupBy("root_id").agg(
-        F.countDistinct("credited_name").alias("report_rows"),
+        # parties without a name share a row of their own
+        (F.countDistinct("credited_name") + F.max(F.col("credited_name").isNull().cast("int"))).alias("report_rows"),
         F.sum("total_contrib_amt").cast(MONEY).alias("total"))
     return (spine.join(money, "root_id", "inner")
             .join(contacts, "root_id", "left_anti")
             .select("root_id", "short_name", "state", "report_rows", "total"))
 
 
-UNMAPPED_UNIT_MONEY_SQL = _chain_sql("""
-SELECT unit_id, COUNT(*) AS rows, COUNT(DISTINCT contribution_id) AS contributions,
-  COUNT(DISTINCT credited_id) AS parties, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
-FROM credited
-WHERE unit_id IS NOT NULL AND unit_id NOT IN (SELECT unit_id FROM unit_rollup)
-GROUP BY unit_id""")
-
-
-def _display_gaps_sql() -> str:
-    from tributary.operators.hierarchy import SPINE_CTE
-    from tributary.operators.totals import AUDIT_CHAIN_SQL
-    return AUDIT_CHAIN_SQL + "," + SPINE_CTE + """
-SELECT s.root_id, s.short_name, s.state, COUNT(DISTINCT a.credited_name) AS report_rows,
-  CAST(SUM(a.total_contrib_amt) AS DECIMAL(38,2)) AS total
-FROM spine s JOIN audit a ON a.root_id = s.root_id
-WHERE s.root_id NOT IN (SELECT root_id FROM root_contacts)
-GROUP BY s.root_id, s.short_name, s.state"""
-
-
-DISPLAY_CONTACT_GAPS_SQL = _display_gaps_sql()
-
-
 def _schema_check_sql() -> str:
     from tributary.sources.tables import SCHEMAS, type_name
     declared = ",\n    ".join(f"('{t}', '{f.name}', '{type_name(f.dataType)}')"

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.dates import month_start_of_index, ts_month_index
+from tributary.functions.dates import moment, month_start_of_index, ts_month_index
 from tributary.functions.measures import MONEY
 from tributary.operators.eligibility import valid_gifts
 from tributary.operators.totals import Pipeline
@@ -139,13 +139,15 @@ def lapsed_recurring_donors(tables: Tables, rules: ReportRules,
     ``late`` runs from 1 July up to 1 October 2022.
     """
     r = F.col("received_at")
-    g = _recurring_gifts(tables, rules).select("contributor_id", "received_at")
-    in_early = (r >= F.lit(early.start)) & (r < F.lit(early.end))
-    in_late = (r >= F.lit(late.start)) & (r < F.lit(late.end))
+    # a contributor with enough early gifts has one there, so older gifts change nothing
+    g = _recurring_gifts(tables, rules).where((r >= moment(early.start)) & (r < moment(late.end))).select(
+        "contributor_id", "received_at")
+    in_early = (r >= moment(early.start)) & (r < moment(early.end))
+    in_late = (r >= moment(late.start)) & (r < moment(late.end))
     return (g.groupBy("contributor_id")
             .agg(F.countDistinct(F.when(in_early, ts_month_index(r))).cast("int").alias("months_q4_2021"),
                  F.count(F.when(in_late, F.lit(1))).alias("late_gifts"),
-                 F.max(F.when(r < F.lit(late.end), r)).alias("last_received_at"))
+                 F.max(F.when(r < moment(late.end), r)).alias("last_received_at"))
             .where((F.col("months_q4_2021") >= min_months) & (F.col("late_gifts") == 0))
             .select("contributor_id", "months_q4_2021", "last_received_at"))
 
@@ -248,12 +250,6 @@ def member_participation_rate(tables: Tables, rules: ReportRules) -> DataFrame:
                     rate.alias("rate")))
 
 
-# Reference SQL (DuckDB) for the default rules.
-def _with_main_rows(select: str) -> str:
-    from tributary.operators.totals import MAIN_ROWS_CHAIN_SQL
-    return MAIN_ROWS_CHAIN_SQL + "\n" + select
-
-
 _VALID_GIFTS_CTE = """
 WITH valid AS (
   SELECT DISTINCT contribution_id, contributor_id, amount, received_at, program_id
@@ -264,47 +260,6 @@ WITH valid AS (
 _RECURRING = ("1004914, 1004923, 1004924, 1004926, 1004992, 1004999, 1005003, 1005004, 1005005, "
               "1005007, 1005009, 1005010, 1004998, 1004916")
 
-DISTINCT_CONTRIBUTORS_BY_ROOT_SQL = _with_main_rows("""
-SELECT root_id, COUNT(DISTINCT contributor_id) AS contributors, COUNT(DISTINCT contribution_id) AS gifts
-FROM main_rows GROUP BY root_id""")
-
-_AMOUNTS = """,
-amounts AS (
-  SELECT root_id, contributor_id, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
-  FROM (SELECT DISTINCT root_id, contributor_id, contribution_id, amount FROM main_rows) d
-  GROUP BY root_id, contributor_id
-),
-ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY root_id ORDER BY amount DESC, contributor_id) AS rank
-  FROM amounts
-)"""
-
-TOP_CONTRIBUTORS_BY_ROOT_SQL = _with_main_rows(_AMOUNTS + """
-SELECT root_id, CAST(rank AS INT) AS rank, contributor_id, amount FROM ranked WHERE rank <= 5""")
-
-CONTRIBUTOR_CONCENTRATION_BY_ROOT_SQL = _with_main_rows(_AMOUNTS + """
-SELECT root_id, COUNT(*) AS contributors,
-  CASE WHEN SUM(amount) <> 0
-       THEN CAST(SUM(CASE WHEN rank <= 10 THEN amount END) AS DOUBLE) / CAST(SUM(amount) AS DOUBLE) END
-       AS top10_share
-FROM ranked GROUP BY root_id""")
-
-MULTI_ROOT_CONTRIBUTIONS_SQL = _with_main_rows("""
-SELECT contribution_id, COUNT(DISTINCT root_id) AS roots, MAX(amount) AS amount,
-       CAST(SUM(amount) AS DECIMAL(38,2)) AS counted_amount
-FROM main_rows GROUP BY contribution_id HAVING COUNT(DISTINCT root_id) >= 2""")
-
-PAYMENT_TYPE_MIX_BY_ROOT_SQL = _with_main_rows("""
-SELECT root_id, payment_type_id, COUNT(*) AS gifts, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
-FROM (SELECT DISTINCT root_id, payment_type_id, contribution_id, amount FROM main_rows) d
-GROUP BY root_id, payment_type_id""")
-
-RECURRING_DONORS_SQL = _with_main_rows(f"""
-SELECT contributor_id, CAST(COUNT(DISTINCT date_trunc('month', received_at)) AS INT) AS months,
-       COUNT(*) AS gifts, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount
-FROM (SELECT DISTINCT contributor_id, contribution_id, amount, received_at FROM credited
-      WHERE code IN ({_RECURRING})) d
-GROUP BY contributor_id HAVING COUNT(DISTINCT date_trunc('month', received_at)) >= 6""")
 
 LAPSED_RECURRING_DONORS_SQL = _VALID_GIFTS_CTE + f""",
 rec AS (

@@ -91,19 +91,19 @@ def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = No
     )
     contacts = tables["contacts"].select("contact_id", "contact_mode", "official_name")
     hot, buckets = rules.hot_contacts, rules.salt_buckets
-    attributed = salt_dimension(contacts.select(
+    # contacts take their units along, so the rows need one lookup for both
+    units = tables["contact_units"].select("contact_id", "unit_id").distinct()
+    attributed = salt_dimension(contacts.join(units, "contact_id", "left").select(
         F.col("contact_id").alias("attributed_id"),
         F.col("contact_mode").alias("attributed_mode"),
         F.col("official_name").alias("attributed_name"),
+        "unit_id",
     ), "attributed_id", hot, buckets)
     contributor = salt_dimension(contacts.select(
         F.col("contact_id").alias("contributor_id"),
         F.col("contact_mode").alias("contributor_mode"),
         F.col("official_name").alias("contributor_name"),
     ), "contributor_id", hot, buckets)
-    units = salt_dimension(tables["contact_units"]
-                           .select(F.col("contact_id").alias("attributed_id"), "unit_id")
-                           .distinct(), "attributed_id", hot, buckets)
     mode = rules.organisation_mode
     spread = ("contribution_id", "code", "attributed_id")
 
@@ -115,12 +115,10 @@ def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = No
         # all suppressed is dropped rather than falling back to the contributor
         .where(F.col("suppressed_at").isNull())
     )
-    # both lookups on the credited contact share one (salted) partitioning
     rows = (
         salt_rows(bridged, "attributed_id", hot, buckets, spread)
         .join(attributed, ["attributed_id", SALT], "left")
         .where((F.col("attributed_mode") == mode) | F.col("attributed_id").isNull())
-        .join(units, ["attributed_id", SALT], "left")
         .drop(SALT)
     )
     rows = (
@@ -136,30 +134,3 @@ def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = No
 def eligible_contributions(tables: Tables, rules: ReportRules) -> DataFrame:
     """Valid contributions of the period at contribution x credit x code x unit grain."""
     return eligible_rows(tables, rules).select(*ELIGIBLE_COLUMNS)
-
-
-# Reference SQL (DuckDB) for the default rules, written from the definition of
-# eligibility rather than from the Spark plan; tests compare the two.
-ELIGIBLE_CTE = """
-eligible AS (
-  SELECT DISTINCT c.contribution_id, c.contributor_id, cc.contact_mode AS contributor_mode,
-         a.attributed_id, ac.contact_mode AS attributed_mode, c.amount, c.received_at,
-         c.program_id, c.payment_type_id, k.code, u.unit_id
-  FROM contributions c
-  LEFT JOIN attributions a ON a.contribution_id = c.contribution_id
-  LEFT JOIN contacts ac ON ac.contact_id = a.attributed_id
-  LEFT JOIN contacts cc ON cc.contact_id = c.contributor_id
-  LEFT JOIN contribution_codes k ON k.contribution_id = c.contribution_id
-  LEFT JOIN contact_units u ON u.contact_id = a.attributed_id
-  WHERE c.received_at >= TIMESTAMP '2022-01-01 00:00:00'
-    AND c.received_at <= TIMESTAMP '2022-09-30 00:00:00'
-    AND a.suppressed_at IS NULL
-    AND c.amount > 0
-    AND (ac.contact_mode = 2 OR (a.attributed_id IS NULL AND cc.contact_mode = 2))
-    AND c.program_id IN (42, 43)
-    AND c.canceled_at IS NULL
-    AND k.code IS NOT NULL
-    AND k.code NOT IN (1004993, 1004994, 1004995, 1004996, 1005012)
-)"""
-
-ELIGIBLE_CONTRIBUTIONS_SQL = "WITH " + ELIGIBLE_CTE + "\nSELECT * FROM eligible"

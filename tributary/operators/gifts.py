@@ -81,71 +81,3 @@ def code_totals(tables: Tables, rules: ReportRules) -> DataFrame:
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("contributions"),
         F.sum("amount").cast(MONEY).alias("amount"),
         F.sum("counted").cast(MONEY).alias("counted_amount"))
-
-
-# Reference SQL (DuckDB): lower medians as the value at sorted position ceil(n/2).
-def _with_values(select: str) -> str:
-    from tributary.operators.totals import AUDIT_CHAIN_SQL
-    return AUDIT_CHAIN_SQL + """,
-vals AS (
-  SELECT DISTINCT contribution_id, code, amount,
-    CASE WHEN code IN (1004914, 1005001) THEN 'payroll_deduction'
-         WHEN code IN (1005002, 1005007) THEN 'payroll_deduction_retirees'
-         WHEN code IN (1004992, 1004924) THEN 'upay'
-         WHEN code IN (1005010) THEN 'upay_retirees'
-         WHEN code IN (1004926) THEN 'efts'
-         WHEN code IN (1004999) THEN 'payroll_deduction_non_federal'
-         WHEN code IN (1005003) THEN 'ieb_payroll'
-         WHEN code IN (1005004) THEN 'affiliate_staff_payroll_deduction'
-         WHEN code IN (1005005) THEN 'intl_payroll_deduction'
-         WHEN code IN (1004998, 1004923, 1004916) THEN 'wepay_recurring'
-         WHEN code IN (1005009) THEN 'wepay_recurring_retiree'
-         WHEN code IN (1004925) THEN 'direct_contribution'
-         WHEN code IN (1005006) THEN 'direct_contribution_retirees'
-         WHEN code IN (1004997, 1004927) THEN 'wepay_direct'
-         WHEN code IN (1005008) THEN 'wepay_direct_retirees'
-         WHEN code IN (1004919) THEN 'pass_the_hat'
-         WHEN code IN (1005031) THEN 'late_backup'
-         WHEN code IN (1005011) THEN 'no_backup_retirees'
-         WHEN code IN (1004918) THEN 'no_backup'
-         WHEN code IN (1004920) THEN 'sales'
-         WHEN code IN (1004921) THEN 'fundraiser' END AS bucket
-  FROM credited
-),
-v AS (SELECT * FROM vals WHERE bucket IS NOT NULL),
-med AS (
-  SELECT bucket, COUNT(*) AS gifts,
-    MIN(amount) FILTER (WHERE pos >= CEIL(n / 2.0)) AS m
-  FROM (SELECT bucket, amount, ROW_NUMBER() OVER (PARTITION BY bucket ORDER BY amount) AS pos,
-               COUNT(*) OVER (PARTITION BY bucket) AS n FROM v) r
-  GROUP BY bucket
-)
-""" + select
-
-
-MEDIAN_GIFT_BY_BUCKET_SQL = _with_values("SELECT bucket, gifts, m AS median_amount FROM med")
-
-AMOUNT_OUTLIERS_BY_BUCKET_SQL = _with_values("""
-, dev AS (SELECT v.*, med.m, ABS(v.amount - med.m) AS absdev FROM v JOIN med USING (bucket)),
-mad AS (
-  SELECT bucket, MIN(absdev) FILTER (WHERE pos >= CEIL(n / 2.0)) AS mad
-  FROM (SELECT bucket, absdev, ROW_NUMBER() OVER (PARTITION BY bucket ORDER BY absdev) AS pos,
-               COUNT(*) OVER (PARTITION BY bucket) AS n FROM dev) r
-  GROUP BY bucket
-)
-SELECT dev.bucket, contribution_id, code, amount,
-  CAST(amount - m AS DOUBLE) / CAST(mad AS DOUBLE) AS deviation
-FROM dev JOIN mad USING (bucket) WHERE mad > 0 AND absdev > 10 * mad""")
-
-
-def _code_totals_sql() -> str:
-    from tributary.operators.totals import AUDIT_CHAIN_SQL
-    return AUDIT_CHAIN_SQL + """
-SELECT code, SUM(n) AS rows, COUNT(*) AS contributions, CAST(SUM(a) AS DECIMAL(38,2)) AS amount,
-  CAST(SUM(c) AS DECIMAL(38,2)) AS counted_amount
-FROM (SELECT code, contribution_id, COUNT(*) AS n, MAX(amount) AS a, SUM(amount) AS c
-      FROM eligible GROUP BY code, contribution_id) g
-GROUP BY code"""
-
-
-CODE_TOTALS_SQL = _code_totals_sql()

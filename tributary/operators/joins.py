@@ -23,11 +23,12 @@ SALT = "_salt"
 
 def salt_rows(fact: DataFrame, key: str, hot: tuple[int, ...], buckets: int,
               spread_by: tuple[str, ...]) -> DataFrame:
-    """Add the salt column: a row hash of ``spread_by`` for hot keys, 0 otherwise."""
-    if not hot:
-        return fact.withColumn(SALT, F.lit(0))
+    """Add the salt column: a row hash of ``spread_by`` for hot and null keys, 0 otherwise.
+
+    Null keys match nothing, so they need no copies on the other side.
+    """
     spread = F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int")
-    return fact.withColumn(SALT, F.when(F.col(key).isin(*hot), spread).otherwise(F.lit(0)))
+    return fact.withColumn(SALT, F.when(F.col(key).isNull() | F.col(key).isin(*hot), spread).otherwise(F.lit(0)))
 
 
 def salt_dimension(dim: DataFrame, key: str, hot: tuple[int, ...], buckets: int) -> DataFrame:

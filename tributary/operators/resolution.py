@@ -6,11 +6,10 @@ are followed to the end: from each unit it walks every edge (roll-up rows
 with a different root, and each root correction read as an edge) until an id
 without outgoing edges is reached.
 
-The walk is a breadth-first search over all starting units at once: each
-round is one join of the frontier with the edge list, pairs already reached
-are removed with an anti join, and the frontier is checkpointed to the shared
-checkpoint folder so the lineage stays one round long.  The number of rounds
-is the longest shortest path, which a flat hierarchy keeps small.
+Units from which a cycle can be reached are what is left after removing, again
+and again, every edge into an id without edges of its own.  For the others the walk
+runs backwards from the ends, so it keeps only pairs of the result.  Each round's rows
+are checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -32,40 +31,36 @@ def hierarchy_edges(tables: Tables, rules: ReportRules) -> DataFrame:
     return rollup.unionByName(corrections).distinct()
 
 
-def root_resolution_fixpoint(tables: Tables, rules: ReportRules, max_rounds: int = 10_000) -> DataFrame:
+def _reaching_cycles(edges: DataFrame) -> DataFrame:
+    """``node`` for every id from which some path never ends."""
+    left, before = edges, None
+    while (size := left.count()) != before:
+        before = size
+        alive = left.select(F.col("src").alias("dst")).distinct()
+        left = left.join(alive, "dst", "left_semi").select("src", "dst").checkpoint()
+    return left.select(F.col("src").alias("node")).distinct()
+
+
+def root_resolution_fixpoint(tables: Tables, rules: ReportRules) -> DataFrame:
     """(unit, final root, fewest hops) per reachable end; NULLs for units that reach a cycle."""
     checkpoint_root(tables.spark)
     edges = hierarchy_edges(tables, rules).checkpoint()
-    units = tables["unit_rollup"].select("unit_id").distinct()
-    # cycles are found by walking from every node with an outgoing edge too
-    starts = units.select(F.col("unit_id").alias("start")).unionByName(
-        edges.select(F.col("src").alias("start"))).distinct()
-    frontier = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops")).checkpoint()
+    units = tables["unit_rollup"].select("unit_id").where("unit_id is not null").distinct()
+    looping = _reaching_cycles(edges).checkpoint()
+    inner = edges.join(looping.withColumnRenamed("node", "src"), "src", "left_anti").select("src", "dst")
+    nodes = units.select(F.col("unit_id").alias("node")).union(edges.select("dst")).distinct()
+    ends = nodes.join(edges.select(F.col("src").alias("node")), "node", "left_anti")
+    frontier = ends.select("node", F.col("node").alias("end"), F.lit(0).alias("hops")).checkpoint()
     reached = frontier
-    returns = None
-    for _ in range(max_rounds):
-        step = (frontier.join(edges, frontier["node"] == edges["src"])
-                .select("start", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")))
-        back = step.where(F.col("node") == F.col("start")).select("start").distinct()
-        returns = back if returns is None else returns.unionByName(back)
-        fresh = (step.join(reached, ["start", "node"], "left_anti")
-                 .groupBy("start", "node").agg(F.min("hops").alias("hops"))
-                 .checkpoint())
-        if fresh.isEmpty():
-            break
-        reached = reached.unionByName(fresh).checkpoint()
-        frontier = fresh
-    on_cycle = returns.distinct().select(F.col("start").alias("node"))
-    looping = reached.join(on_cycle, "node", "left_semi").select("start").distinct()
-    terminal = reached.join(edges.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
-    unit_starts = units.select(F.col("unit_id").alias("start"))
-    good = (terminal.join(unit_starts, "start", "left_semi")
-            .join(looping, "start", "left_anti")
-            .select(F.col("start").alias("unit_id"), F.col("node").alias("final_root_id"),
-                    F.col("hops").cast("int").alias("hops")))
-    bad = (looping.join(unit_starts, "start", "left_semi")
-           .select(F.col("start").alias("unit_id"), F.lit(None).cast("bigint").alias("final_root_id"),
-                   F.lit(None).cast("int").alias("hops")))
+    while not frontier.isEmpty():
+        step = inner.join(frontier.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "end", (F.col("hops") + 1).alias("hops")).distinct()
+        frontier = step.join(reached, ["node", "end"], "left_anti").checkpoint()
+        reached = reached.unionByName(frontier).checkpoint()
+    good = reached.join(units.withColumnRenamed("unit_id", "node"), "node", "left_semi").select(
+        F.col("node").alias("unit_id"), F.col("end").alias("final_root_id"), "hops")
+    bad = units.join(looping.withColumnRenamed("node", "unit_id"), "unit_id", "left_semi").select(
+        "unit_id", F.lit(None).cast("bigint").alias("final_root_id"), F.lit(None).cast("int").alias("hops"))
     return good.unionByName(bad)
 
 

@@ -53,16 +53,3 @@ def report_history_upsert(spark: SparkSession, input_folder: str, history_folder
     history = read_latest(spark, history_folder, ["as_of"])
     return history.select("as_of", *REPORT_KEYS, *[c for c in history.columns
                                                    if c not in REPORT_KEYS and c != "as_of"])
-
-
-def _history_sql() -> str:
-    from tributary.plans.report import CONTRIBUTION_REPORT_SQL
-    body = CONTRIBUTION_REPORT_SQL.replace(
-        "\nORDER BY s.state NULLS LAST, label NULLS LAST, type_name NULLS LAST", "")
-    october = body.replace("(2022 * 12 + 11)", "(2022 * 12 + 10)")
-    return (f"SELECT DATE '2022-10-01' AS as_of, * FROM ({october}) october\nUNION ALL\n"
-            f"SELECT DATE '2022-11-01' AS as_of, * FROM ({body}) november")
-
-
-# Reference SQL (DuckDB): the history after runs for 2022-10-01, 2022-11-01 and 2022-10-01 again.
-REPORT_HISTORY_UPSERT_SQL = _history_sql()

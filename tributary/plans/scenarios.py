@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.dates import in_period, moment
 from tributary.functions.measures import MONEY
 from tributary.operators.hierarchy import active_root_spine
 from tributary.operators.totals import Pipeline
@@ -69,7 +70,7 @@ def _yearly(tables: Tables, rules: ReportRules, periods: dict[str, Period]) -> P
 
     def tag(df: DataFrame) -> DataFrame:
         r = F.col("received_at")
-        names = F.array(*[F.when((r >= F.lit(p.start)) & (r <= F.lit(p.end)), F.lit(name))
+        names = F.array(*[F.when(in_period(r, p), F.lit(name))
                           for name, p in periods.items()])
         return df.withColumn("scenario", F.explode(F.filter(names, lambda x: x.isNotNull())))
 
@@ -94,7 +95,7 @@ def report_restatement_between_loads(tables: Tables, rules: ReportRules,
                                      load_cutoff: dt.datetime = dt.datetime(2022, 10, 15)) -> DataFrame:
     """How rows loaded after ``load_cutoff`` changed each root's period total."""
     def tag(df: DataFrame) -> DataFrame:
-        snaps = F.array(F.lit("now"), F.when(F.col("created_at") <= F.lit(load_cutoff), F.lit("then")))
+        snaps = F.array(F.lit("now"), F.when(F.col("created_at") <= moment(load_cutoff), F.lit("then")))
         return df.withColumn("snapshot", F.explode(F.filter(snaps, lambda x: x.isNotNull())))
 
     p = Pipeline(tables, rules, keys=("snapshot",), scenarios=tag, carry=("created_at",))
@@ -133,106 +134,3 @@ def year_end_forecast_by_root(tables: Tables, rules: ReportRules) -> DataFrame:
         "root_id", "short_name", F.col("ytd").alias("ytd_amount"), "prev_ytd", "prev_full",
         ratio.alias("growth_ratio"),
         (F.coalesce(F.col("ytd"), F.lit(0)).cast("double") * ratio).alias("forecast_amount"))
-
-
-# Reference SQL (DuckDB): the audit chain run once per scenario under renamed
-# intermediate relations, then compared per root.
-def _renamed_chain(suffix: str, replacements: dict[str, str]) -> str:
-    import re
-
-    from tributary.operators.totals import AUDIT_CHAIN_SQL
-    sql = AUDIT_CHAIN_SQL[len("WITH "):]
-    for old, new in replacements.items():
-        sql = sql.replace(old, new)
-    for name in ("eligible", "credited", "main_totals", "transfer_rows", "transfer_groups",
-                 "transfer_totals", "merged", "audit"):
-        sql = re.sub(rf"\b{name}\b", f"{name}_{suffix}", sql)
-    return sql
-
-
-def _two_chains(a: dict[str, str], b: dict[str, str]) -> str:
-    return "WITH " + _renamed_chain("a", a) + ",\n" + _renamed_chain("b", b)
-
-
-YEAR_OVER_YEAR_ROOT_TOTALS_SQL = _two_chains(
-    {"TIMESTAMP '2022-01-01 00:00:00'": "TIMESTAMP '2021-01-01 00:00:00'",
-     "TIMESTAMP '2022-09-30 00:00:00'": "TIMESTAMP '2021-09-30 00:00:00'"}, {}) + """,
-ta AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_a WHERE root_id IS NOT NULL GROUP BY root_id),
-tb AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_b WHERE root_id IS NOT NULL GROUP BY root_id)
-SELECT COALESCE(ta.root_id, tb.root_id) AS root_id, CAST(ta.t AS DECIMAL(38,2)) AS total_2021,
-  CAST(tb.t AS DECIMAL(38,2)) AS total_2022,
-  CAST(COALESCE(tb.t, 0) - COALESCE(ta.t, 0) AS DECIMAL(38,2)) AS change
-FROM ta FULL JOIN tb ON ta.root_id = tb.root_id"""
-
-REPORT_RESTATEMENT_BETWEEN_LOADS_SQL = _two_chains(
-    {"FROM contributions c": "FROM (SELECT * FROM contributions WHERE created_at <= TIMESTAMP '2022-10-15 00:00:00') c"},
-    {}) + """,
-ta AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_a WHERE root_id IS NOT NULL GROUP BY root_id),
-tb AS (SELECT root_id, SUM(total_contrib_amt) AS t FROM audit_b WHERE root_id IS NOT NULL GROUP BY root_id)
-SELECT COALESCE(ta.root_id, tb.root_id) AS root_id, CAST(ta.t AS DECIMAL(38,2)) AS total_at_cutoff,
-  CAST(tb.t AS DECIMAL(38,2)) AS total_now,
-  CAST(COALESCE(tb.t, 0) - COALESCE(ta.t, 0) AS DECIMAL(38,2)) AS restated
-FROM ta FULL JOIN tb ON ta.root_id = tb.root_id"""
-
-
-def _per_period_sql(periods: list[tuple[str, str, str]], key: str, key_sql) -> str:
-    """One renamed chain per (suffix, start, end) period, summed per root and tagged with ``key``."""
-    chains = [_renamed_chain(sfx, {"TIMESTAMP '2022-01-01 00:00:00'": f"TIMESTAMP '{start}'",
-                                   "TIMESTAMP '2022-09-30 00:00:00'": f"TIMESTAMP '{end}'"})
-              for sfx, start, end in periods]
-    parts = [f"""SELECT root_id, {key_sql(sfx)} AS {key},
-  CAST(SUM(federal_contrib_amt) AS DECIMAL(38,2)) AS federal_contrib_amt,
-  CAST(SUM(nonfederal_contrib_amt) AS DECIMAL(38,2)) AS nonfederal_contrib_amt,
-  CAST(SUM(total_contrib_amt) AS DECIMAL(38,2)) AS total_contrib_amt
-FROM audit_{sfx} WHERE root_id IS NOT NULL GROUP BY root_id""" for sfx, _, _ in periods]
-    return "WITH " + ",\n".join(chains) + "\n" + "\nUNION ALL\n".join(parts)
-
-
-def _month_ends() -> list[tuple[int, str]]:
-    return [(m, dt.date(2022, m, calendar.monthrange(2022, m)[1]).isoformat()) for m in range(1, 10)]
-
-
-MONTHLY_ROOT_TOTALS_SQL = _per_period_sql(
-    [(f"m{m}", f"2022-{m:02d}-01 00:00:00",
-      "2022-09-30 00:00:00" if m == 9 else f"{last} 23:59:59.999999") for m, last in _month_ends()],
-    "received_month", lambda sfx: f"CAST({sfx[1:]} AS INT)")
-
-YTD_TOTALS_BY_MONTH_END_SQL = _per_period_sql(
-    [(f"c{m}", "2022-01-01 00:00:00", f"{last} 00:00:00") for m, last in _month_ends()],
-    "cutoff_date", lambda sfx: f"DATE '{dict(_month_ends())[int(sfx[1:])]}'")
-
-
-def _forecast_sql() -> str:
-    from tributary.operators.hierarchy import SPINE_CTE
-    spans = [("ytd", "2022-01-01 00:00:00", "2022-09-30 00:00:00"),
-             ("pytd", "2021-01-01 00:00:00", "2021-09-30 00:00:00"),
-             ("pfull", "2021-01-01 00:00:00", "2021-12-31 23:59:59.999999")]
-    chains = [_renamed_chain(sfx, {"TIMESTAMP '2022-01-01 00:00:00'": f"TIMESTAMP '{a}'",
-                                   "TIMESTAMP '2022-09-30 00:00:00'": f"TIMESTAMP '{b}'"})
-              for sfx, a, b in spans]
-    sums = ",\n".join(
-        f"t_{sfx} AS (SELECT root_id, CAST(SUM(total_contrib_amt) AS DECIMAL(38,2)) AS t "
-        f"FROM audit_{sfx} WHERE root_id IS NOT NULL GROUP BY root_id)" for sfx, _, _ in spans)
-    return "WITH " + ",\n".join(chains) + "," + SPINE_CTE + ",\n" + sums + """,
-roots AS (SELECT root_id FROM t_ytd UNION SELECT root_id FROM t_pytd UNION SELECT root_id FROM t_pfull),
-wide AS (
-  SELECT r.root_id, y.t AS ytd, p.t AS prev_ytd, f.t AS prev_full
-  FROM roots r LEFT JOIN t_ytd y USING (root_id) LEFT JOIN t_pytd p USING (root_id)
-  LEFT JOIN t_pfull f USING (root_id)
-),
-overall AS (
-  SELECT CASE WHEN SUM(prev_ytd) <> 0 THEN CAST(SUM(prev_full) AS DOUBLE) / CAST(SUM(prev_ytd) AS DOUBLE)
-              ELSE 1.0 END AS ratio FROM wide
-),
-g AS (
-  SELECT s.root_id, s.short_name, w.ytd, w.prev_ytd, w.prev_full,
-    COALESCE(CASE WHEN w.prev_ytd > 0 THEN CAST(w.prev_full AS DOUBLE) / CAST(w.prev_ytd AS DOUBLE) END,
-             (SELECT ratio FROM overall)) AS growth_ratio
-  FROM spine s LEFT JOIN wide w ON w.root_id = s.root_id
-)
-SELECT root_id, short_name, ytd AS ytd_amount, prev_ytd, prev_full, growth_ratio,
-  CAST(COALESCE(ytd, 0) AS DOUBLE) * growth_ratio AS forecast_amount
-FROM g"""
-
-
-YEAR_END_FORECAST_BY_ROOT_SQL = _forecast_sql()

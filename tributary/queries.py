@@ -115,13 +115,13 @@ def contribution_report(spark: SparkSession, folder: str, rules: ReportRules = D
 
 def channel_report(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The report with channel columns instead of source buckets."""
-    return report.channel_report(_tables(spark, folder), rules)
+    return report.channel_report(_tables(spark, folder).check(), rules)
 
 
 def report_payment_type_filter(spark: SparkSession, folder: str,
                                rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The report with eligibility restricted to payment types 1, 11 and 17."""
-    return report.contribution_report(_tables(spark, folder), with_payment_type_filter(rules))
+    return report.contribution_report(_tables(spark, folder).check(), with_payment_type_filter(rules))
 
 
 def state_totals_rollup(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -146,7 +146,7 @@ def root_money_per_member(spark: SparkSession, folder: str, rules: ReportRules =
 
 def root_bucket_long(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The report's totals in long form, one row per report row and measure."""
-    return report.root_bucket_long(_tables(spark, folder), rules)
+    return report.root_bucket_long(_tables(spark, folder).check(), rules)
 
 
 def rolling_local_size_series(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

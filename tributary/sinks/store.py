@@ -1,12 +1,11 @@
 """Versioned Parquet outputs: reruns replace earlier results without deleting files.
 
 Each write goes to a fresh ``run_id=...`` folder below its partition (for
-example ``as_of=2022-11-01``).  Spark's commit protocol only publishes a
-run's files when its job commits, so an interrupted run leaves nothing
-readable.  Readers keep, per partition, only the newest run that holds rows;
-a rerun therefore *replaces* the earlier rows of its partition and never
-duplicates them, while other partitions are untouched.  Old run folders can be
-expired by the storage retention policy; this code never deletes.
+example ``as_of=2022-11-01``).  Spark marks a finished write with a ``_SUCCESS``
+file.  Readers take, per partition, the newest run that has one and read no other,
+so an interrupted run is ignored and a rerun replaces earlier rows, also when it
+has none itself.  Old run folders can be expired by the storage retention policy;
+this code never deletes.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
@@ -28,17 +26,21 @@ def partition_path(folder: str, partition: dict[str, str]) -> str:
     return os.path.join(folder, *parts)
 
 
-def write_version(df: DataFrame, folder: str, partition: dict[str, str],
-                  run_id: str | None = None) -> str:
+def write_version(df: DataFrame, folder: str, partition: dict[str, str]) -> str:
     """Write ``df`` as a new run of one partition; returns the run folder."""
-    path = os.path.join(partition_path(folder, partition), f"run_id={run_id or new_run_id()}")
+    path = os.path.join(partition_path(folder, partition), f"run_id={new_run_id()}")
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_latest(spark: SparkSession, folder: str, partition_cols: list[str]) -> DataFrame:
-    """All partitions of ``folder``, each at its newest run."""
-    df = spark.read.option("basePath", folder).parquet(folder)
-    # one row per partition: small, and it keeps each partition's rows where they are
-    newest = df.groupBy(*partition_cols).agg(F.max("run_id").alias("run_id"))
-    return df.join(newest, [*partition_cols, "run_id"], "left_semi").drop("run_id")
+    """All partitions of ``folder``, each at its newest finished run."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(
+        os.path.join(folder, *["*"] * len(partition_cols), "run_id=*", "_SUCCESS"))
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    newest: dict[str, str] = {}
+    for run in sorted(str(found.getPath().getParent()) for found in files.globStatus(pattern)):
+        newest[os.path.dirname(run)] = run
+    if not newest:
+        raise FileNotFoundError(f"no finished run in {folder}")
+    return spark.read.option("basePath", folder).parquet(*newest.values()).drop("run_id")

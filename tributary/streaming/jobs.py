@@ -17,26 +17,25 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.dates import DAY_MICROS, micros_between
 from tributary.functions.measures import MONEY, plain_sums
-from tributary.operators.eligibility import eligible_rows
+from tributary.operators.eligibility import eligible_rows, valid_contribution
 from tributary.operators.totals import (
     audit_rows, branch_rows, branch_totals, merge_rows, rooted_rows,
 )
 from tributary.operators.trailing import LOCAL_KEYS, expand_to_as_of, keep_observation
 from tributary.functions.dates import month_index
-from tributary.rules import DEFAULT_RULES, ReportRules
+from tributary.rules import ReportRules
 from tributary.sinks.store import read_latest, write_version
 from tributary.sources.tables import SCHEMAS, load_tables, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Files of one input in arrival (name) order, ``files_per_batch`` per micro-batch.
+    """Files of one input in the order they were modified, ``files_per_batch`` per micro-batch.
 
     A table kept as a single file is addressed by a glob that matches just
     that file, since a file stream watches a directory or a pattern.
@@ -60,7 +59,7 @@ def _run(df: DataFrame, checkpoint: str, on_batch, mode: str = "complete") -> No
 
 def _versioned_writer(output: str, finish):
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        write_version(finish(batch), output, {}, run_id=f"b{epoch:012d}{uuid.uuid4().hex[:8]}")
+        write_version(finish(batch), output, {})
     return on_batch
 
 
@@ -79,14 +78,15 @@ def root_totals_stream(spark: SparkSession, input_folder: str, output: str, chec
     """Keep year-to-date totals per corrected root current as contributions arrive.
 
     Exact repeats of a contribution row are dropped by a streaming
-    de-duplication under a 500-day watermark on the received date, so a row
-    arriving up to 500 days after it was received still counts.
+    de-duplication.  Its watermark sees only valid gifts of the period, so it never
+    passes the period's start, and order or delay of arrival changes nothing.
     """
     tables = load_tables(spark, input_folder)
     # watermarks need a time-zone-aware event time; the cast keeps the instant
     stream = (read_stream(spark, input_folder, "contributions", files_per_batch)
+              .where(valid_contribution(F.col("amount"), rules, rules.period))
               .withColumn("received_event", F.col("received_at").cast("timestamp"))
-              .withWatermark("received_event", "500 days")
+              .withWatermark("received_event", f"{(rules.period.end - rules.period.start).days + 2} days")
               .dropDuplicates(["contribution_id", "received_event"])
               .drop("received_event"))
     eligible = eligible_rows(tables.replace(contributions=stream), rules, deduplicated=True)
@@ -108,11 +108,12 @@ def lag_band(received: "F.Column", created: "F.Column") -> "F.Column":
 
 def late_arrival_monitor_stream(spark: SparkSession, input_folder: str, output: str,
                                 checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Contributions and money per arrival day and lateness band, kept current."""
+    """Contributions and money per arrival day and lateness band, kept current.
+
+    Repeats may arrive at any time, so the ids seen are kept without a watermark.
+    """
     stream = (read_stream(spark, input_folder, "contributions", files_per_batch)
-              .withColumn("created_event", F.col("created_at").cast("timestamp"))
-              .withWatermark("created_event", "7 days")
-              .dropDuplicates(["contribution_id", "created_event"]))
+              .dropDuplicates(["contribution_id", "created_at"]))
     groups = (stream.groupBy(F.to_date("created_at").alias("created_date"),
                              lag_band(F.col("received_at"), F.col("created_at")).alias("lag_band"))
               .agg(F.count(F.lit(1)).alias("n_contributions"),
@@ -152,17 +153,6 @@ def trailing_size_stream(spark: SparkSession, input_folder: str, output: str, ch
     return read_latest(spark, output, [])
 
 
-# Reference SQL (DuckDB): what the root-totals stream holds once every row has arrived.
-def _root_totals_sql() -> str:
-    from tributary.operators.totals import AUDIT_CHAIN_SQL
-    measures = [b.name for b in DEFAULT_RULES.buckets] + [
-        "federal_contrib_amt", "nonfederal_contrib_amt", "total_contrib_amt"]
-    sums = ", ".join(f"CAST(SUM({m}) AS DECIMAL(38,2)) AS {m}" for m in measures)
-    return AUDIT_CHAIN_SQL + f"\nSELECT root_id, {sums} FROM audit WHERE root_id IS NOT NULL GROUP BY root_id"
-
-
-ROOT_TOTALS_STREAM_SQL = _root_totals_sql()
-
 LATE_ARRIVAL_MONITOR_STREAM_SQL = """
 SELECT CAST(created_at AS DATE) AS created_date,
   CASE WHEN epoch_us(created_at) - epoch_us(received_at) < 7 * 86400000000 THEN 'within_7_days'
