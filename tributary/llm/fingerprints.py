@@ -84,12 +84,12 @@ def with_next(rows: DataFrame, key: str, columns: list[str], blocks: int = BLOCK
     """
     ranked = rows.withColumn("_at", F.coalesce(F.col(key).cast("double"), F.lit(-float(2**63))))
     cuts = ranked.approxQuantile("_at", [i / blocks for i in range(1, blocks)], 0.25 / blocks)
+    if not cuts:
+        return rows.withColumns({f"next_{c}": F.col(c) for c in columns})
     deal = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="_at", outputCol="_block")
     dealt = deal.transform(ranked)
     heads = sorted(((r._block, r.top) for r in dealt.groupBy("_block").agg(F.max("_at").alias("top")).collect()),
                    reverse=True)  # at most ``blocks`` rows
-    if not heads:
-        return rows.withColumns({f"next_{c}": F.col(c) for c in columns})
     follows = [(top, heads[i - 1][0]) for i, (_, top) in enumerate(heads)]
     links = F.broadcast(rows.sparkSession.createDataFrame(follows, "_at double, _to double"))
     copies = (dealt.join(links, "_at").withColumn("_block", F.col("_to")).drop("_to")

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tributary.llm.segments import hash_spans, row_chunks, text_bytes
 from tributary.llm.tables import read_table

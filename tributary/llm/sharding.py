@@ -28,8 +28,9 @@ def ring_plan(counts: np.ndarray, shards: int, virtual_nodes: int) -> pd.DataFra
     """
     total, cells = int(counts.sum()), len(counts)
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    places = mix(np.arange(shards * virtual_nodes, dtype=np.uint64) + np.uint64(1)) % np.uint64(cells)
-    ring = sorted((int(p), i % shards) for i, p in enumerate(places))
+    nodes = np.arange(shards, dtype=np.uint64)[:, None] << np.uint64(32) | np.arange(virtual_nodes, dtype=np.uint64)
+    places = mix(nodes + np.uint64(1)) % np.uint64(cells)  # a shard's places do not depend on the others
+    ring = sorted((int(p), shard) for shard, own in enumerate(places) for p in own)
     taken, filled, lines = [0] * cells, [0] * shards, []
 
     def take(cell: int, shard: int) -> None:
