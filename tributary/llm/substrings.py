@@ -3,8 +3,10 @@
 A passage is found by its windows of 13 words.  Neighbouring windows mostly share their
 minimiser, here the longest of their words, so they travel together: one packed string
 to the bucket of that word, where sorting brings equal windows next to each other.  The
-windows of very common minimisers, such as those of a notice on a third of all pages,
-are counted one by one instead, so that no bucket grows with them.
+windows of very common minimisers travel one by one instead, each to the bucket of its
+own hash.  Of a window that recurs in the text gathered by a task only the smallest id
+leaves, since the others are known to repeat it, so a notice on a third of all pages does
+not fill a bucket.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ SHIPPED_BYTES = 16_000_000  # text gathered before its packed strings leave for
 NO_ID = 2**63 - 1         # stands for a null id, which counts as the largest
 
 _HEADER = np.dtype([("id", "<i8"), ("mark", "<i4"), ("start", "<i4"), ("size", "<i4")])
+_SPANS = pa.schema({"id": pa.int64(), "mark": pa.int32(), "start": pa.int32(), "count": pa.int32()})
 
 
 def minimisers(words: np.ndarray, lengths: np.ndarray, width: int = WINDOW) -> np.ndarray:
@@ -41,8 +45,8 @@ def minimisers(words: np.ndarray, lengths: np.ndarray, width: int = WINDOW) -> n
 def runs(raw: np.ndarray, offsets: np.ndarray, width: int):
     """The longest runs of windows with one minimiser in each text.
 
-    Returns minimiser, row, first word in the row, number of windows, first and last byte
-    of each run, and the window hashes with each run's place among them.
+    Returns minimiser, row, first word in the row, number of windows and first word in all
+    of each run, then hash, first and last byte of each word.
     """
     starts, ends, before = find_words(raw, offsets)
     count = len(starts) - width + 1
@@ -57,7 +61,7 @@ def runs(raw: np.ndarray, offsets: np.ndarray, width: int):
     last = whole.copy()
     last[:-1] &= ~whole[1:] | first[1:]
     a, b = np.flatnonzero(first), np.flatnonzero(last)
-    return mix(least[a]), rows[a], a - before[rows[a]], b - a + 1, starts[a], ends[b + width - 1], words, a
+    return mix(least[a]), rows[a], a - before[rows[a]], b - a + 1, a, words, starts, ends
 
 
 def repeats(ids: np.ndarray, hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
@@ -120,31 +124,35 @@ def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
                 found = runs(part, bounds - bounds[0], width)
                 if not found:
                     continue
-                least, rows, start, count, a, b, words, place = found
-                hot = common[(least % np.uint64(cells)).astype(np.int64)]
-                if hot.any():
-                    n = count[hot]
-                    step = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-                    at = np.repeat(place[hot], n) + step
-                    yield _rows(window=hash_windows(words, width)[at].view(np.int64), check=_second(words, width)[at].view(np.int64),
-                                id=ids[first + np.repeat(rows[hot], n)], mark=marks[first + np.repeat(rows[hot], n)],
-                                start=np.repeat(start[hot], n) + step)
-                cold = ~hot
-                header = np.zeros(int(cold.sum()), _HEADER)
-                header["id"], header["mark"] = ids[first + rows[cold]], marks[first + rows[cold]]
-                header["start"], header["size"] = start[cold], (b - a)[cold]
-                waiting.append((((least[cold] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), header, part, a[cold]))
+                least, rows, start, count, place, words, starts, ends = found
+                alone = common[(least % np.uint64(cells)).astype(np.int64)]
+                if alone.any():  # runs of common minimisers become runs of one window
+                    parts = np.where(alone, count, 1)
+                    run = np.repeat(np.arange(len(parts)), parts)
+                    step = np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts)
+                    alone, rows, start, place = alone[run], rows[run], start[run] + step, place[run] + step
+                    count = np.where(alone, 1, count[run])
+                    least = np.where(alone, hash_windows(words, width)[place], least[run])
+                header = np.zeros(len(rows), _HEADER)
+                header["id"], header["mark"], header["start"] = ids[first + rows], marks[first + rows], start
+                header["size"] = ends[place + count + width - 2] - starts[place]
+                check = _second(words, width)[place[alone]] if alone.any() else np.empty(0, np.uint64)
+                waiting.append((least, header, part, starts[place], alone, check))
                 size += len(part)
                 if size > SHIPPED_BYTES:
-                    yield from _packed(waiting)
+                    yield from _packed(waiting, buckets)
                     waiting, size = [], 0
-        yield from _packed(waiting)
+        yield from _packed(waiting, buckets)
 
-    shipped = texts.mapInArrow(
-        ship, "bucket long, packed binary, window long, check long, id long, mark int, start int")
+    shipped = texts.mapInArrow(ship, "bucket long, packed binary, id long, mark int, start int, count int")
 
     def sort_bucket(table: pa.Table) -> pa.Table:
-        headers, texts = zip(*(_unpack(p) for p in table["packed"].to_pylist()))
+        known = table.filter(pc.is_null(table["packed"]))
+        known = pa.Table.from_arrays([known[c] for c in _SPANS.names], schema=_SPANS)
+        packed = table["packed"].drop_null().to_pylist()
+        if not packed:
+            return known
+        headers, texts = zip(*map(_unpack, packed))
         header = np.concatenate(headers)
         raw = np.frombuffer(b"".join(texts), np.uint8)
         starts, ends, before = find_words(raw, np.concatenate([[0], np.cumsum(header["size"], dtype=np.int64)]))
@@ -153,41 +161,45 @@ def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
         at = np.flatnonzero(rows[:len(rows) - width + 1] == rows[width - 1:])
         again = repeats(header["id"][rows[at]], hash_windows(words, width)[at], _second(words, width)[at])
         at = at[again]
-        joined = np.zeros(len(at), bool)
-        joined[1:] = (at[1:] == at[:-1] + 1) & (rows[at[1:]] == rows[at[:-1]])
-        first = np.flatnonzero(~joined)
-        own = header[rows[at[first]]]
-        return pa.table({"id": own["id"], "mark": own["mark"],
-                         "start": (own["start"] + at[first] - before[rows[at[first]]]).astype(np.int32),
-                         "count": np.diff(np.append(first, len(at))).astype(np.int32)})
-
-    spans = "id long, mark int, start int, count int"
-    rare = shipped.where("bucket is not null").select("bucket", "packed").groupBy("bucket").applyInArrow(sort_bucket, spans)
-    if not common.any():
-        return rare
-    single = shipped.where("bucket is null").select("window", "check", "id", "mark", "start")
-    least = single.groupBy("window", "check").agg(F.min("id").alias("least"))
-    often = single.join(least, ["window", "check"]).where("id > least").select("id", "mark", "start", F.lit(1).alias("count"))
-    return rare.union(often)
-
-
-def _rows(**columns) -> pa.RecordBatch:
-    kinds = {"bucket": pa.int64(), "packed": pa.binary(), "window": pa.int64(), "check": pa.int64(), "id": pa.int64(),
-             "mark": pa.int32(), "start": pa.int32()}
-    size = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays([pa.array(columns[c], k) if c in columns else pa.nulls(size, k)
-                                       for c, k in kinds.items()], list(kinds))
-
-
-def _packed(waiting: list):
-    """One compressed row for each bucket that the waiting runs go to."""
+        own = header[rows[at]]
+        return pa.concat_tables([known, pa.Table.from_batches([_spans(own, own["start"] + at - before[rows[at]])])])
+
+    return shipped.groupBy("bucket").applyInArrow(sort_bucket, "id long, mark int, start int, count int")
+
+
+def _spans(windows: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """Windows, given by headers and first words, with successive ones of a text as one row."""
+    opens = np.ones(len(start), bool)
+    opens[1:] = (windows[["id", "mark"]][1:] != windows[["id", "mark"]][:-1]) | (start[1:] != start[:-1] + 1)
+    first = np.flatnonzero(opens)
+    columns = windows["id"][first], windows["mark"][first], start[first], np.diff(np.append(first, len(start)))
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, _SPANS.types)], schema=_SPANS)
+
+
+def _rows(bucket, packed=None, spans: pa.RecordBatch | None = None) -> pa.RecordBatch:
+    """Rows for the buckets: packed strings, or spans already known to repeat."""
+    size = len(bucket)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket, pa.int64()), pa.nulls(size, pa.binary()) if packed is None else pa.array(packed, pa.binary()),
+         *(spans.columns if spans else [pa.nulls(size, k) for k in _SPANS.types])], ["bucket", "packed", *_SPANS.names])
+
+
+def _packed(waiting: list, buckets: int):
+    """One compressed row for each bucket that the waiting runs go to, and what repeats among single windows."""
     if not waiting:
         return
-    bucket = np.concatenate([w[0] for w in waiting])
+    least = np.concatenate([w[0] for w in waiting])
+    bucket = ((least >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
     header = np.concatenate([w[1] for w in waiting])
     raw = np.concatenate([w[2] for w in waiting])
     base = np.cumsum([0, *(len(w[2]) for w in waiting)])[:-1]
     a = np.concatenate([w[3] + s for w, s in zip(waiting, base)])
+    alone = np.flatnonzero(np.concatenate([w[4] for w in waiting]))
+    if len(alone):
+        again = alone[repeats(header["id"][alone], least[alone], np.concatenate([w[5] for w in waiting]))]
+        spans = _spans(header[again], header["start"][again])
+        yield _rows(mix(spans["id"].to_numpy().view(np.uint64)) % np.uint64(buckets), spans=spans)
+        bucket, header, a = (np.delete(x, again) for x in (bucket, header, a))
     order = np.argsort(bucket, kind="stable")
     bucket, header, a = bucket[order], header[order], a[order]
     opens = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else []
@@ -198,10 +210,10 @@ def _packed(waiting: list):
         names.append(int(bucket[first]))
         packed.append(np.int64(len(body)).tobytes() + pa.compress(body, codec="zstd", asbytes=True))
         if len(packed) == 500:
-            yield _rows(bucket=names, packed=packed)
+            yield _rows(names, packed)
             names, packed = [], []
     if packed:
-        yield _rows(bucket=names, packed=packed)
+        yield _rows(names, packed)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
