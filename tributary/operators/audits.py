@@ -83,12 +83,17 @@ def orphan_reference_audit(tables: Tables) -> DataFrame:
     parts = []
     for child, ccol, parent, pcol in REFERENCES:
         keys = tables[parent].select(F.col(pcol).alias("_k"), F.lit(True).alias("_found")).distinct()
-        j = tables[child].select(F.col(ccol).alias("_k")).join(keys, "_k", "left")
-        parts.append(j.agg(
+        # one row per value first, so a null or frequent value is one row of the join
+        values = tables[child].groupBy(F.col(ccol).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
+
+        def rows(condition):
+            return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+        parts.append(values.join(keys, "_k", "left").agg(
             F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("reference"),
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count(F.when(F.col("_k").isNull(), F.lit(1))).alias("null_rows"),
-            F.count(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.lit(1))).alias("orphan_rows")))
+            rows(F.lit(True)).alias("child_rows"),
+            rows(F.col("_k").isNull()).alias("null_rows"),
+            rows(F.col("_k").isNotNull() & F.col("_found").isNull()).alias("orphan_rows")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -160,13 +160,17 @@ def _gift_months(tables: Tables, rules: ReportRules) -> DataFrame:
 
 
 def contributor_cohort_retention(tables: Tables, rules: ReportRules) -> DataFrame:
-    months = _gift_months(tables, rules)
-    first = months.groupBy("contributor_id").agg(F.min("month").alias("cohort"))
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (months.join(first, "contributor_id")
+    """Contributors active each month after their first gift, per month of that gift.
+
+    Gifts without a contributor count as one more member of the cohort, but never as active.
+    """
+    first = F.min("month").over(Window.partitionBy("contributor_id"))
+    active = (_gift_months(tables, rules).withColumn("cohort", first)
               .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
-              .agg(F.count(F.lit(1)).alias("active_contributors")))
-    return (active.join(sizes, "cohort")
+              .agg(F.count("contributor_id").alias("active_contributors"), F.count(F.lit(1)).alias("members")))
+    # all members of a cohort are there in its first month
+    size = F.max(F.when(F.col("months_since") == 0, F.col("members"))).over(Window.partitionBy("cohort"))
+    return (active.withColumn("cohort_size", size).where(F.col("active_contributors") > 0)
             .select(month_start_of_index(F.col("cohort")).alias("cohort_month"),
                     F.col("months_since").cast("int").alias("months_since"),
                     "active_contributors", "cohort_size"))

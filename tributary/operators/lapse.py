@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tributary.functions.dates import month_index_of, ts_month_index
 from tributary.operators.eligibility import valid_gifts
 from tributary.rules import ReportRules
+from tributary.session import checkpoint_root
 from tributary.sources.tables import Tables
 
 FEATURES = ("months_3", "months_6", "months_12", "gifts_12", "amount_12", "months_since_last",
@@ -81,7 +82,8 @@ def lapse_risk_scores(tables: Tables, rules: ReportRules,
                       score_cutoff: dt.date | None = None) -> DataFrame:
     """Risk of lapsing per currently recurring contributor, from a model of past lapses."""
     score_cutoff = score_cutoff or (rules.period.end + dt.timedelta(days=1)).date().replace(day=1)
-    months = recurring_gift_months(tables, rules)
+    checkpoint_root(tables.spark)
+    months = recurring_gift_months(tables, rules).checkpoint()  # read for scaling, fitting and scoring
     model = lapse_model(snapshot(months, train_cutoff))
     current = snapshot(months, score_cutoff).drop("lapsed")
     scored = model.transform(current)

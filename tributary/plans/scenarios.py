@@ -24,6 +24,7 @@ from tributary.operators.hierarchy import active_root_spine
 from tributary.operators.totals import Pipeline
 from tributary.plans.report import root_totals
 from tributary.rules import Period, ReportRules
+from tributary.session import checkpoint_root
 from tributary.sources.tables import Tables
 
 PROGRAM_TOTALS = ("federal_contrib_amt", "nonfederal_contrib_amt", "total_contrib_amt")
@@ -124,7 +125,9 @@ def year_end_forecast_by_root(tables: Tables, rules: ReportRules) -> DataFrame:
     wide = totals.groupBy("root_id").agg(*[
         F.sum(F.when(F.col("scenario") == s, F.col("total_contrib_amt"))).cast(MONEY).alias(s)
         for s in ("ytd", "prev_ytd", "prev_full")])
-    # all affiliates together: one scalar, read once from the aggregated rows
+    # kept in the shared folder, as both the overall ratio and the result need the totals
+    checkpoint_root(tables.spark)
+    wide = wide.checkpoint()
     prev = wide.agg(F.sum("prev_ytd").alias("a"), F.sum("prev_full").alias("b")).first()
     overall = float(prev["b"]) / float(prev["a"]) if prev["a"] else 1.0
     spine = active_root_spine(tables, rules).select("root_id", "short_name")
