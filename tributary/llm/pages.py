@@ -21,6 +21,7 @@ from tributary.llm.segments import hash_spans, text_bytes
 from tributary.llm.tables import read_table
 
 FEW_PAGES = 20            # a host of so many pages counts as much as all hosts together
+SPREAD = 64               # parts that the pages of every host are dealt to
 LEAST, LEAST_IN_ARTICLE = 0.6, 0.1  # importance from which a node's text is kept
 
 _MARKUP = re.compile(
@@ -169,7 +170,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
                                          if low.get(s, 1) >= (LEAST_IN_ARTICLE if inside else LEAST)))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    found = packed.join(weak, "host", "left").select("page_id", "url", "packed", "weak")
+    # a host may hold a third of all pages; its few weak styles go to each part of them
+    packed = packed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)))
+    weak = weak.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    found = packed.join(weak, ["host", "part"], "left").select("page_id", "url", "packed", "weak")
     return found.mapInArrow(prune, f"page_id {kind}, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 
 
