@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from tributary.functions.dates import DAY_MICROS, in_period, micros_between
 from tributary.functions.measures import MONEY, bucket_names
 from tributary.operators.eligibility import valid_contribution
-from tributary.operators.gifts import lower_median
 from tributary.operators.hierarchy import active_root_spine, corrected_root
 from tributary.operators.totals import Pipeline
 from tributary.rules import Period, ReportRules
@@ -160,9 +159,11 @@ def normalized_name(names: pd.Series) -> pd.Series:
 
 def org_name_matches(tables: Tables, rules: ReportRules) -> DataFrame:
     """Organisation contacts whose names differ only in case, spacing or Unicode form."""
+    # marked so that the filter on its result stays above it; pushed below, it would run the function again
+    normalize = normalized_name.asNondeterministic()
     orgs = (tables["contacts"]
             .where((F.col("contact_mode") == rules.organisation_mode) & F.col("official_name").isNotNull())
-            .select("contact_id", "official_name", normalized_name("official_name").alias("normalized_name"))
+            .select("contact_id", "official_name", normalize("official_name").alias("normalized_name"))
             .where(F.col("normalized_name") != ""))
     return (orgs.groupBy("normalized_name")
             .agg(F.countDistinct("contact_id").alias("contacts"),
@@ -235,10 +236,12 @@ def canceled_money_by_month(tables: Tables, year: int = 2022) -> DataFrame:
          .select("contribution_id", "amount", "received_at", "canceled_at").distinct()
          .withColumn("days", F.floor(micros_between(F.col("received_at"), F.col("canceled_at"))
                                      / F.lit(DAY_MICROS)).cast("int")))
+    # exact, and small in memory: days take few different values
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)")
     return (c.groupBy(F.month("received_at").alias("received_month"))
             .agg(F.count(F.lit(1)).alias("contributions"),
                  F.sum("amount").cast(MONEY).alias("amount"),
-                 lower_median("days").cast("int").alias("median_days_to_cancel")))
+                 median.cast("int").alias("median_days_to_cancel")))
 
 
 def transfer_override_audit(tables: Tables, rules: ReportRules) -> DataFrame:

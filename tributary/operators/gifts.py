@@ -5,16 +5,16 @@ credited rows, so a gift credited to two parties counts once per code.  The
 bucket of a code comes from the rule set as a ``CASE`` expression, so no
 lookup table is joined.
 
-Exact lower medians use Spark's ``percentile_disc``, which keeps one count
-per distinct amount for each bucket and merges those maps map-side; the
-memory it needs is bounded by the number of distinct amounts, not rows.
+Exact lower medians come from a running count over each bucket's distinct
+amounts in order.  Gifts are counted per amount before they move, and the
+sorted amounts spill to disk, so a bucket never has to fit in a task's memory.
 The approximate variant uses ``percentile_approx`` sketches with a rank
 error of ``1/accuracy``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.measures import MONEY
@@ -31,9 +31,13 @@ def bucket_of(code: Column, rules: ReportRules) -> Column:
     return expr
 
 
-def lower_median(col: str) -> Column:
-    """The smallest value with at least half of the values at or below it."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
+def bucket_medians(values: DataFrame, col: str) -> DataFrame:
+    """Per bucket its ``gifts`` and ``median``, the smallest value with at least half of all at or below it."""
+    bucket = Window.partitionBy("bucket")
+    placed = values.groupBy("bucket", col).agg(F.count(F.lit(1)).alias("n")).select(
+        "bucket", col, F.sum("n").over(bucket.orderBy(col)).alias("upto"), F.sum("n").over(bucket).alias("gifts"))
+    return (placed.where(2 * F.col("upto") >= F.col("gifts"))
+            .groupBy("bucket").agg(F.max("gifts").alias("gifts"), F.min(col).alias("median")))
 
 
 def gift_values(tables: Tables, rules: ReportRules, pipeline: Pipeline | None = None) -> DataFrame:
@@ -44,9 +48,8 @@ def gift_values(tables: Tables, rules: ReportRules, pipeline: Pipeline | None =
 
 
 def median_gift_by_bucket(tables: Tables, rules: ReportRules) -> DataFrame:
-    return (gift_values(tables, rules).groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("gifts"),
-                 lower_median("amount").cast("decimal(18,2)").alias("median_amount")))
+    return bucket_medians(gift_values(tables, rules), "amount").select(
+        "bucket", "gifts", F.col("median").cast("decimal(18,2)").alias("median_amount"))
 
 
 def approx_gift_quantiles_by_bucket(tables: Tables, rules: ReportRules, accuracy: int = 10000) -> DataFrame:
@@ -61,9 +64,9 @@ def approx_gift_quantiles_by_bucket(tables: Tables, rules: ReportRules, accuracy
 def amount_outliers_by_bucket(tables: Tables, rules: ReportRules, factor: int = 10) -> DataFrame:
     """Gifts further than ``factor`` median absolute deviations from their bucket's median."""
     values = gift_values(tables, rules)
-    med = values.groupBy("bucket").agg(lower_median("amount").cast("decimal(18,2)").alias("m"))
+    med = bucket_medians(values, "amount").select("bucket", F.col("median").cast("decimal(18,2)").alias("m"))
     dev = values.join(med, "bucket").withColumn("absdev", F.abs(F.col("amount") - F.col("m")))
-    mad = dev.groupBy("bucket").agg(lower_median("absdev").cast("decimal(19,2)").alias("mad"))
+    mad = bucket_medians(dev, "absdev").select("bucket", F.col("median").cast("decimal(19,2)").alias("mad"))
     return (dev.join(mad, "bucket")
             .where((F.col("mad") > 0) & (F.col("absdev") > F.lit(factor) * F.col("mad")))
             .select("bucket", "contribution_id", "code", "amount",

@@ -23,6 +23,7 @@ from tributary.operators.attribution import credit_rows
 from tributary.operators.eligibility import eligible_rows
 from tributary.operators.hierarchy import corrected_root, with_roots
 from tributary.rules import ReportRules
+from tributary.session import checkpoint_root
 from tributary.sources.tables import Tables
 
 PARTY_KEYS = ("credited_id", "credited_name", "unit_id", "root_id")
@@ -154,13 +155,16 @@ class Pipeline:
     """The money stages of the report over one set of inputs.
 
     Stages are built lazily and once, so queries that share a stage share its
-    plan; Spark reuses identical exchanges within one job.
+    plan; Spark reuses identical exchanges within one job.  ``scenarios`` tags the
+    eligible rows with ``keys``; ``spread`` repeats their groups for the further
+    scenarios that they count in.
     """
 
     def __init__(self, tables: Tables, rules: ReportRules, keys: tuple[str, ...] = (),
-                 scenarios=None, period=None, carry: tuple[str, ...] = ()):
+                 scenarios=None, period=None, carry: tuple[str, ...] = (), spread=None):
         self.tables, self.rules, self.keys = tables, rules, tuple(keys)
         self._scenarios = scenarios
+        self._spread = spread
         self._period = period
         self._carry = carry
         self._cache: dict[str, DataFrame] = {}
@@ -184,9 +188,11 @@ class Pipeline:
     @property
     def groups(self) -> DataFrame:
         """Both branches aggregated in one pass over the eligible rows."""
-        return self._get("groups", lambda: branch_totals(
-            branch_rows(self.eligible, self.tables["unit_rollup"], self.rules, self.keys),
-            self.rules, self.keys))
+        def build():
+            rows = branch_rows(self.eligible, self.tables["unit_rollup"], self.rules, self.keys)
+            groups = branch_totals(rows, self.rules, self.keys)
+            return branch_totals(self._spread(groups), self.rules, self.keys) if self._spread else groups
+        return self._get("groups", build)
 
     def _branches(self) -> tuple[DataFrame, DataFrame]:
         return self._get("branches", lambda: split_branches(
@@ -210,6 +216,12 @@ class Pipeline:
     def audit(self) -> DataFrame:
         return self._get("audit", lambda: audit_rows(self.merged, self.rules, self.keys))
 
+    def keep_audit(self) -> Pipeline:
+        """Compute the audit level now and keep it in the shared folder, for several reports on it."""
+        checkpoint_root(self.tables.spark)
+        self._cache["audit"] = self.audit.checkpoint()
+        return self
+
     def main_rows(self) -> DataFrame:
         """Credited rows paired with each roll-up row, under their corrected root.
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.totals import Pipeline
 from tributary.plans.report import REPORT_KEYS, contribution_report, sort_report
 from tributary.rules import ReportRules
 from tributary.sinks.store import read_latest, write_version
@@ -43,12 +44,14 @@ def report_history_upsert(spark: SparkSession, input_folder: str, history_folder
 
     The history is divided by as-of date; each run writes a new version of its
     partition, so rerunning a date replaces that date's rows and a restart
-    after an interrupted run leaves no duplicates.  Returns the history as it
+    after an interrupted run leaves no duplicates.  The money is the same on every
+    date and computed once; only sizes follow the date.  Returns the history as it
     reads afterwards.
     """
     tables = load_tables(spark, input_folder).check()
+    money = Pipeline(tables, rules).keep_audit()
     for d in runs:
-        report = contribution_report(tables, rules.with_as_of(d))
+        report = contribution_report(tables, rules.with_as_of(d), money)
         write_version(report, history_folder, {"as_of": d.isoformat()})
     history = read_latest(spark, history_folder, ["as_of"])
     return history.select("as_of", *REPORT_KEYS, *[c for c in history.columns

@@ -4,10 +4,9 @@ Each job tags eligible rows with a scenario key (a received month, a
 month-end cutoff, a year, a load snapshot) and runs the money stages with that
 key added to every grouping and de-duplication.  One scan and one set of
 bridge joins then serve all scenarios, instead of one full pipeline per
-scenario; rows of different scenarios never merge.  Where a row belongs to
-several scenarios (cumulative cutoffs, snapshots) it is expanded after
-eligibility, so the expansion is bounded by the number of scenarios and
-touches only rows that passed every filter.
+scenario; rows of different scenarios never merge.  A row that belongs to
+two or three scenarios (years, snapshots) is repeated after eligibility, when
+every filter has passed; for cumulative cutoffs only sums are repeated.
 """
 
 from __future__ import annotations
@@ -51,16 +50,19 @@ def ytd_totals_by_month_end(tables: Tables, rules: ReportRules) -> DataFrame:
     """Year-to-date totals per corrected root at each month end of the period.
 
     A cutoff keeps rows received up to midnight at the start of the month's
-    last day, as the report's own cutoff does.
+    last day, as the report's own cutoff does.  Rows are summed under the first
+    cutoff that keeps them; only these sums are then repeated for the later ones.
     """
-    cutoffs = month_end_cutoffs(rules.period)
+    cutoffs = F.array(*[F.lit(d) for d in month_end_cutoffs(rules.period)])
 
-    def tag(df: DataFrame) -> DataFrame:
-        arr = F.array(*[F.lit(d) for d in cutoffs])
-        return (df.withColumn("cutoff_date", F.explode(F.filter(
-            arr, lambda d: F.col("received_at") <= F.to_timestamp_ntz(d.cast("string"))))))
+    def first_cutoff(rows: DataFrame) -> DataFrame:
+        keeping = F.filter(cutoffs, lambda d: F.col("received_at") <= F.to_timestamp_ntz(d.cast("string")))
+        return rows.withColumn("cutoff_date", F.get(keeping, F.lit(0))).where("cutoff_date is not null")
+
+    def later_cutoffs(groups: DataFrame) -> DataFrame:
+        return groups.withColumn("cutoff_date", F.explode(F.filter(cutoffs, lambda d: d >= F.col("cutoff_date"))))
 
-    p = Pipeline(tables, rules, keys=("cutoff_date",), scenarios=tag)
+    p = Pipeline(tables, rules, keys=("cutoff_date",), scenarios=first_cutoff, spread=later_cutoffs)
     return root_totals(p.audit, PROGRAM_TOTALS, keys=("cutoff_date",)).select(
         "root_id", "cutoff_date", *PROGRAM_TOTALS)
 
