@@ -13,6 +13,7 @@ from decimal import Decimal
 import pytest
 
 from tributary.operators.eligibility import eligible_contributions
+from tributary.operators.gifts import amount_outliers_by_bucket, median_gift_by_bucket
 from tributary.operators.totals import Pipeline
 from tributary.operators.trailing import local_trailing_average, root_trailing_size
 from tributary.plans.report import contribution_report
@@ -224,6 +225,19 @@ def test_trailing_average_weights_by_surviving_flags(spark):
     assert root_trailing_size(t, DEFAULT_RULES).collect()[0]["trailing_size"] == 14
 
 
+def test_lower_medians_and_outliers(spark):
+    data = base()
+    amounts = ["1.00", "2.00", "2.00", "3.00", "4.00", "90.00"]
+    data["contributions"] = [(i, 900, D(a), DAY, None, 42, 1, DAY) for i, a in enumerate(amounts)]
+    data["attributions"] = [(i, 500, None) for i in range(6)]
+    data["contribution_codes"] = [(i, PAYROLL) for i in range(6)]
+    t = build(spark, data)
+    assert [tuple(r) for r in median_gift_by_bucket(t, DEFAULT_RULES).collect()] == [("payroll_deduction", 6, D("2.00"))]
+    # distances from 2.00 are 1, 0, 0, 1, 2 and 88, whose lower median is 1
+    [far] = amount_outliers_by_bucket(t, DEFAULT_RULES).collect()
+    assert (far["contribution_id"], far["deviation"]) == (5, 88.0)
+
+
 def test_transfer_row_equal_to_a_main_row_counts_once(spark):
     data = base()
     data["contacts"] += [(100000002, 2, "Metro District Council Fund"), (100000001, 2, "Remittance")]

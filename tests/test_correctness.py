@@ -85,5 +85,6 @@ def test_report_is_sorted_with_nulls_last(spark):
     data["units"] = [(20, "C", "S2", "5", "", "Twenty", 17001), (21, "L", "S1", "", "77", "Quiet", 17001),
                      (22, "C", None, "1", "", "No State", 17001), (23, "C", "S1", "9", "", "Nine", 17001)]
     data["unit_rollup"] = [(i, i) for i in (20, 21, 22, 23)] + [(10, 20)]
-    rows = sort_report(contribution_report(build(spark, data), DEFAULT_RULES)).collect()
-    assert [(r.state, r.label) for r in rows] == [("S1", "C9"), ("S1", "L77"), ("S2", "C5"), (None, "C1")]
+    report = contribution_report(build(spark, data), DEFAULT_RULES)
+    for rows in (report.collect(), sort_report(report.repartition(3)).collect()):
+        assert [(r.state, r.label) for r in rows] == [("S1", "C9"), ("S1", "L77"), ("S2", "C5"), (None, "C1")]

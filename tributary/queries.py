@@ -93,14 +93,19 @@ def unit_type_name(spark: SparkSession, folder: str) -> DataFrame:
     return u.select("unit_id", type_name_expr(F.col("unit_type"), F.col("subchapter")).alias("type_name"))
 
 
-def local_trailing_average(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Rounded-up 13-month average membership per local reference, unit, name and root."""
-    return trailing.local_trailing_average(_tables(spark, folder), rules)
+def local_trailing_average(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                           as_of: dt.date | None = None) -> DataFrame:
+    """Rounded-up 13-month average membership per local reference, unit, name and root.
 
+    The months before ``as_of`` count; without it, those before the rules' own date.
+    """
+    return trailing.local_trailing_average(_tables(spark, folder), rules.with_as_of(as_of or rules.as_of))
 
-def root_trailing_size(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Size of each top-level affiliate: the sum of its locals' trailing averages."""
-    return trailing.root_trailing_size(_tables(spark, folder), rules)
+
+def root_trailing_size(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                       as_of: dt.date | None = None) -> DataFrame:
+    """Size of each top-level affiliate on ``as_of``: the sum of its locals' trailing averages."""
+    return trailing.root_trailing_size(_tables(spark, folder), rules.with_as_of(as_of or rules.as_of))
 
 
 def display_identity(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
