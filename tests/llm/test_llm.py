@@ -84,6 +84,19 @@ def test_near_copies_equal_brute_force(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_near_copies_beside_a_large_group(spark):
+    """Documents alike only one member of a large group belong to it."""
+    rng = random.Random(8)
+    base = words(rng, 104).split()
+    tails = [words(rng, 14).split() for _ in range(600)]
+    texts = [base + t for t in tails] + [base[26:] + t for t in tails[:40]]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    alike = [[j for j in range(640) if j != i and len(sets[i] & sets[j]) >= 0.75 * len(sets[i] | sets[j])] for i in range(600, 640)]
+    assert alike == [[i] for i in range(40)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_copies.near_copy_groups(rows).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (5, 5)], "a long, b long")
     found = {r.node: r.root for r in connected_components(edges).collect()}

@@ -2,14 +2,19 @@
 
 A document is the set of its distinct five-word shingles.  Independent trees branch the
 documents by selected minwise shingles, so similar ones stay together with a known
-chance.  Small nodes are compared exhaustively.  In a large node all are compared with
-one of them, those alike leave, and the rest branch on.  Likeness is first estimated from
-minwise values; links are confirmed on the full sets.  Equal sets are one from the start,
-and only components are returned, so a group of copies never becomes all its pairs.
+chance.  Likeness is first estimated from minwise values; links are confirmed on the full
+sets.  This is done twice.  The first pass finds the bulk of each group: in a large node
+all are compared with one of them, those alike leave, and the rest branch on.  The second
+looks for links between the confirmed groups, and there nobody leaves: a node is done with
+when it holds one group only, or when few are outside its largest group and were compared
+with all.  Equal sets are one from the start, and only components are returned, so a group
+of copies never becomes all its pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +30,9 @@ VALUES = 64           # minwise values per document
 TREES = 6
 BRANCHES = 2          # children a document gets in each node, by two minwise values each
 SMALL = 24            # nodes up to this size are compared exhaustively
+PART = 1024           # members of a node's largest group that are compared in one place
 DEPTH = 10            # large nodes left at this depth are compared exhaustively too
-MAYBE, ALIKE, SURE = 0.53, 0.75, 0.86  # estimates: worth confirming, leaves a large node, surely linked
+MAYBE, ALIKE, SURE = 0.53, 0.75, 0.86  # estimates: worth confirming, leaves a large node at first, surely linked
 NO_ID = 2**63 - 1
 
 _rng = np.random.default_rng(7)
@@ -137,8 +143,8 @@ def _branch(batches):
                                           pa.nulls(len(children), pa.int64())], ["node", "key", "other"])
 
 
-def _compare(batches):
-    """Candidate pairs within each node; rows come sorted by node."""
+def _compare(batches, pairs):
+    """``pairs`` of the rows of whole nodes; rows come sorted by node."""
     waiting = []
     for batch in batches:
         nodes = batch["node"].to_numpy()
@@ -146,23 +152,26 @@ def _compare(batches):
         if nodes[0] != nodes[-1]:
             cut = int(np.searchsorted(nodes, nodes[-1]))
             waiting[-1] = batch.slice(0, cut)
-            yield _pairs(waiting)
+            yield pairs(pa.Table.from_batches(waiting).combine_chunks())
             waiting = [batch.slice(cut)]
     if waiting:
-        yield _pairs(waiting)
+        yield pairs(pa.Table.from_batches(waiting).combine_chunks())
 
 
-def _pairs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(batches).combine_chunks()
-    nodes, keys = table["node"].to_numpy(), table["key"].to_numpy()
-    least = _signatures(table["least"])
-    found, step = [], 1
-    at = np.arange(len(nodes) - 1)
+def _maybe_alike(table: pa.Table, at: np.ndarray):
+    """(estimate, row, later row) of the rows ``at`` with all that follow in their node, where worth confirming."""
+    nodes, least, step = table["node"].to_numpy(), _signatures(table["least"]), 1
     while len(at := at[at + step < len(nodes)]) and len(at := at[nodes[at] == nodes[at + step]]):
         near = np.concatenate([(least[part] == least[part + step]).mean(1) for part in np.array_split(at, len(at) // 20_000 + 1)])
         hit = near >= MAYBE
-        found += zip((-near[hit]).tolist(), keys[at[hit]].tolist(), keys[at[hit] + step].tolist())
+        yield near[hit], at[hit], at[hit] + step
         step += 1
+
+
+def _pairs(table: pa.Table) -> pa.RecordBatch:
+    keys, found = table["key"].to_numpy(), []
+    for near, one, two in _maybe_alike(table, np.arange(len(table))):
+        found += zip((-near).tolist(), keys[one].tolist(), keys[two].tolist())
     # two documents that others surely connect, in two ways that share no pair, need no pair of their own
     forests: tuple[dict[int, int], ...] = ({}, {})
 
@@ -185,8 +194,20 @@ def _pairs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _pairs_between(table: pa.Table) -> pa.RecordBatch:
+    """All pairs of different groups; within a node, rows outside its largest group come first."""
+    keys, groups = table["key"].to_numpy(), table["group"].to_numpy()
+    outside = np.flatnonzero(~table["inside"].to_numpy())
+    found = [np.empty((2, 0), np.int64)]
+    for _, one, two in _maybe_alike(table, outside):
+        apart = groups[one] != groups[two]
+        found.append(np.sort([keys[one[apart]], keys[two[apart]]], axis=0))
+    a, b = np.concatenate(found, axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys that are probably alike; ``signed`` has one row per key."""
+    """Pairs (a, b) of keys that are probably alike and connect most of each group; ``signed`` has one row per key."""
     rows = signed.mapInArrow(_roots, "node long, key long")
     found = []
     for depth in range(DEPTH + 1):
@@ -194,7 +215,7 @@ def candidates(signed: DataFrame) -> DataFrame:
         rows = keep(rows.join(size.where("size > 1"), "node"), "tree-nodes")
         large = (F.col("size") > SMALL) & F.lit(depth < DEPTH)
         small = rows.where(~large).select("node", "key").join(signed, "key").repartition("node").sortWithinPartitions("node")
-        found.append(small.select("node", "key", "least").mapInArrow(_compare, "a long, b long"))
+        found.append(small.select("node", "key", "least").mapInArrow(lambda b: _compare(b, _pairs), "a long, b long"))
         rest = rows.where(large)
         if rest.isEmpty():
             break
@@ -211,6 +232,40 @@ def candidates(signed: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def candidates_between(signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys that are probably alike and lie in different groups; ``signed`` has the group of each key."""
+    signed = signed.select("key", "group", "least")
+    rows = signed.mapInArrow(_roots, "node long, key long").join(signed.select("key", "group"), "key")
+    found = []
+    for depth in range(DEPTH + 1):
+        held = rows.groupBy("node", "group").agg(F.count("*").alias("held"))
+        size = held.groupBy("node").agg(F.sum("held").alias("size"), F.max(F.struct("held", "group")).alias("main"))
+        size = size.where("size > main.held").select(
+            "node", F.col("main.group").alias("main"), F.ceil(F.col("main.held") / PART).alias("parts"),
+            ((F.col("size") - F.col("main.held") > SMALL) & F.lit(depth < DEPTH)).alias("large"))
+        rows = keep(rows.join(size, "node"), "group-nodes")
+        inside = F.col("group") == F.col("main")
+        part = F.when(inside, F.array(F.pmod(F.xxhash64("key"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        small = (rows.where("not large").select("node", "key", inside.alias("inside"), F.explode(part).alias("part"))
+                 .select(F.xxhash64("node", "part").alias("node"), "key", "inside").join(signed, "key"))
+        found.append(small.repartition("node").sortWithinPartitions("node", "inside").select("node", "key", "group", "inside", "least")
+                     .mapInArrow(lambda b: _compare(b, _pairs_between), "a long, b long"))
+        rest = rows.where("large")
+        if rest.isEmpty():
+            break
+        rows = rest.select("node", "key").join(signed, "key").select("node", "key", "group", "least").mapInArrow(
+            _grow, "node long, key long, group long").distinct()
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _grow(batches):
+    """The child nodes of all rows."""
+    for batch in batches:
+        children = _children(batch["node"].to_numpy().view(np.uint64), _signatures(batch["least"]))
+        yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), *(
+            pa.array(np.tile(batch[c].to_numpy(), BRANCHES)) for c in ("key", "group"))], ["node", "key", "group"])
+
+
 def confirm(documents: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets overlap enough; ``owners`` names a document (id, mark) of each key."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(owners, "key")
@@ -236,8 +291,12 @@ def grouped_rows(documents: DataFrame) -> DataFrame:
     owners = keep(signed.where("n_shingles > 0").groupBy("key").agg(
         F.min(F.struct("id", "mark")).alias("first"), F.any_value("least").alias("least")), "distinct-sets")
     pairs = keep(candidates(owners.select("key", "least")), "candidate-pairs")
-    links = confirm(documents, owners.select("key", "first.id", "first.mark"), pairs)
-    roots = connected_components(links)
+    named = owners.select("key", "first.id", "first.mark")
+    links = keep(confirm(documents, named, pairs), "confirmed-links")
+    roots = connected_components(links).withColumnRenamed("node", "key")
+    known = keep(owners.join(roots, "key", "left").select("key", F.coalesce("root", "key").alias("group"), "least"), "known-groups")
+    more = keep(candidates_between(known).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
+    roots = connected_components(links.union(confirm(documents, named, more)))
     grouped = owners.select("key", "first.id").join(roots.withColumnRenamed("node", "key"), "key")
     lowest = grouped.groupBy("root").agg(F.min("id").alias("component"))
     grouped = grouped.join(lowest, "root").select("key", "component")
