@@ -97,6 +97,15 @@ def test_near_copies_beside_a_large_group(spark):
     assert {r.component_id for r in near_copies.near_copy_groups(rows).collect()} == {0}
 
 
+def test_different_texts_with_null_or_equal_ids_stay(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 30) for _ in range(12)]
+    rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)] + [(None, texts[0]), (9, texts[1]), (7, texts[7])]
+    found = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in found) == sorted(texts)
+    assert {r.text: r.doc_id for r in found}[texts[1]] == 9
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (5, 5)], "a long, b long")
     found = {r.node: r.root for r in connected_components(edges).collect()}

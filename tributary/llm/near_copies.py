@@ -100,12 +100,12 @@ def sign(documents: DataFrame) -> DataFrame:
                      pa.array(size, pa.int64()), pa.array(key.view(np.int64)), _fixed(least)],
                     ["id", "mark", "n_shingles", "key", "least"])
 
-    return _marked(documents).mapInArrow(compute, "id long, mark int, n_shingles long, key long, least binary")
+    return _marked(documents).mapInArrow(compute, "id long, mark long, n_shingles long, key long, least binary")
 
 
 def _marked(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-                            F.hash("text").alias("mark"), "text")
+                            F.xxhash64("text").alias("mark"), "text")
 
 
 def _children(nodes: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -285,8 +285,8 @@ def confirm(documents: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFr
             .where(100 * F.col("common") >= PERCENT * F.col("either")).select("a", "b"))
 
 
-def grouped_rows(documents: DataFrame) -> DataFrame:
-    """id, mark, n_shingles and component, the smallest id of the group, of every document."""
+def find_groups(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed documents, the first (id, mark) of each distinct set, and the root of each set that is linked."""
     signed = keep(sign(documents), "signatures")
     owners = keep(signed.where("n_shingles > 0").groupBy("key").agg(
         F.min(F.struct("id", "mark")).alias("first"), F.any_value("least").alias("least")), "distinct-sets")
@@ -296,14 +296,20 @@ def grouped_rows(documents: DataFrame) -> DataFrame:
     roots = connected_components(links).withColumnRenamed("node", "key")
     known = keep(owners.join(roots, "key", "left").select("key", F.coalesce("root", "key").alias("group"), "least"), "known-groups")
     more = keep(candidates_between(known).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-    roots = connected_components(links.union(confirm(documents, named, more)))
-    grouped = owners.select("key", "first.id").join(roots.withColumnRenamed("node", "key"), "key")
+    roots = connected_components(links.union(confirm(documents, named, more))).withColumnRenamed("node", "key")
+    return signed, owners, roots
+
+
+def grouped_rows(documents: DataFrame) -> DataFrame:
+    """id, n_shingles and component, the smallest id of the group, of every document."""
+    signed, owners, roots = find_groups(documents)
+    grouped = owners.select("key", "first.id").join(roots, "key")
     lowest = grouped.groupBy("root").agg(F.min("id").alias("component"))
     grouped = grouped.join(lowest, "root").select("key", "component")
     named = owners.select("key", F.col("first.id").alias("own")).join(grouped, "key", "left").select(
         "key", F.coalesce("component", "own").alias("component"))
-    rows = signed.select("id", "mark", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).alias("key"))
-    return rows.join(named, "key", "left").select("id", "mark", "n_shingles", F.coalesce("component", "id").alias("component"))
+    rows = signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).alias("key"))
+    return rows.join(named, "key", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -319,9 +325,14 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, unchanged; of repeated rows one stays."""
-    kept = grouped_rows(documents).where("id = component").groupBy("id").agg(F.min("mark").alias("mark"))
-    rows = boxed(documents).withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "mark": F.hash("text")})
+    """One document of each group of near copies, unchanged; of rows with equal id and text one stays.
+
+    Different texts are told apart also where their ids are null or equal.
+    """
+    signed, owners, roots = find_groups(documents)
+    first = owners.join(roots, "key", "left").groupBy(F.coalesce("root", "key")).agg(F.min("first").alias("first"))
+    kept = first.select("first.id", "first.mark").union(signed.where("n_shingles = 0").select("id", "mark").distinct())
+    rows = boxed(documents).withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "mark": F.xxhash64("text")})
     once = F.row_number().over(Window.partitionBy("id", "mark").orderBy("id"))
     return unboxed(rows.join(kept, ["id", "mark"]).withColumn("copy", once).where("copy = 1"), documents.columns)
 
