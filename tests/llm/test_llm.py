@@ -150,6 +150,15 @@ def test_pages(spark):
     assert found == {i: f"A <b> {i}\n\nOne two {i}\n\nThree" for i in range(5)} | {5: "", 6: "", 7: ""}
 
 
+def test_copied_pages_keep_their_text(spark):
+    """An article under many addresses of its host is no menu, with and without an article element."""
+    page = "<{0}><h1>Title {1}</h1><p>Only paragraph {1}</p></{0}>"
+    rows = [(i, f"http://{tag}/{i}", page.format(tag, max(i - 190, 0))) for tag in ("article", "section") for i in range(200)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 400
+    assert all(r.text == "Title {0}\n\nOnly paragraph {0}".format(max(r.page_id - 190, 0)) for r in found)
+
+
 def test_pieces_equal_the_library(documents):
     import sentencepiece
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -3,7 +3,8 @@
 The pages of one host share a style tree: elements with the same path of tags and classes
 are one node.  A node whose texts recur on many of the host's pages carries little
 information (its entropy over pages is high), so it is a menu, notice or advert, and its
-branch is left out of every page.  Hosts with few pages lean on the tree of all hosts.
+branch is left out of every page.  Copies of a page under several addresses count as one page, or
+their article would look like a menu.  Hosts with few pages lean on the tree of all hosts.
 Elements whose tag or class says what they are, such as ``nav`` or ``class="ad"``, always go.
 """
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.segments import hash_spans, text_bytes
+from tributary.llm.segments import hash_spans, mix, text_bytes
 from tributary.llm.tables import read_table
 
 FEW_PAGES = 20            # a host of so many pages counts as much as all hosts together
@@ -114,11 +115,17 @@ def style_importance(pages: DataFrame) -> DataFrame:
         for some, rows, styles, blocks in _parsed(batches):
             texts = _hashes([t for _, t in blocks])
             table = np.unique(np.stack([rows, styles, texts], axis=1), axis=0) if len(rows) else np.empty((0, 3), np.int64)
-            yield pa.RecordBatch.from_arrays([some["host"].take(pa.array(table[:, 0])), pa.array(table[:, 1]), pa.array(table[:, 2])],
-                                             ["host", "style", "text"])
-
-    seen = (pages.select("host", "html").mapInArrow(features, "host string, style long, text long")
-            .groupBy("host", "style", "text").agg(F.count("*").alias("pages")))
+            held, first = np.unique(table[:, 0], return_index=True)
+            pairs = mix(mix(table[:, 1].view(np.uint64)) + table[:, 2].view(np.uint64))
+            content = mix(np.add.reduceat(pairs, first)) if len(held) else pairs
+            blocks = pa.StructArray.from_arrays([pa.array(table[:, 1]), pa.array(table[:, 2])], ["style", "text"])
+            yield pa.RecordBatch.from_arrays(
+                [some["host"].take(pa.array(held)), pa.array(content.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array([*first, len(table)], pa.int32()), blocks)], ["host", "content", "blocks"])
+
+    once = (pages.select("host", "html").mapInArrow(features, "host string, content long, blocks array<struct<style:long,text:long>>")
+            .groupBy("host", "content").agg(F.any_value("blocks").alias("blocks")))
+    seen = once.select("host", F.inline("blocks")).groupBy("host", "style", "text").agg(F.count("*").alias("pages"))
 
     def importance(counted: DataFrame, *by: str) -> DataFrame:
         # entropy of a text found on k of n pages is log k / log n; averaged over all its finds
