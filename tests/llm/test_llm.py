@@ -142,6 +142,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i].component_id == min([i, *np.flatnonzero(link[i])]) for i in range(305) if i < 300)
 
 
+def test_rare_pairs_of_near_vectors(spark):
+    """Lone pairs among many vectors, too few for a sample to hold them."""
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((12_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = x[100:200] - (x[100:200] * x[:100]).sum(1)[:, None] * x[:100]
+    x[100:200] = 0.931 * x[:100] + (1 - 0.931 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = embeddings.near_vector_groups(rows).where("n_links > 0").collect()
+    assert len(found) >= 2 * 99 and all(r.component_id == r.vec_id % 100 for r in found)
+
+
 def test_pages(spark):
     body = ("<nav><a href=/>Home</a></nav><div class='cookie-notice'>We use &amp; like</div><article><h1>A &lt;b&gt; {0}</h1>"
             "<p><b>One<br> two&nbsp;{0}<p>Three</p><div id=comments><p>First!</p></div></article><script>'</p>'</script><footer>f</footer>")

@@ -1,15 +1,19 @@
 """Groups of near-equal embeddings, found by refining a neighbour graph (NN-descent).
 
-Every vector starts with neighbours from random cells of its label.  Each round then
+Every vector starts with neighbours from random cells of its label, so many that any two
+vectors at the threshold share one with the chance ``RECALL``, however rare links are.
+All vectors of a cell are compared, and groups linked there stay together.  Each round then
 compares the neighbours of a vector with each other, since neighbours of neighbours are
 likely to be close, and keeps everyone's nearest.  A vector whose whole list lies above
 the threshold is saturated: its list is enlarged to its entire component, in blocks, so
 links are counted in full.  A sample compared with all vectors audits the recall; below
-the target, lists grow and the search goes on.
+the target, lists grow, new cells are dealt and the search goes on.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +25,7 @@ from tributary.llm.tables import keep, read_table
 
 THRESHOLD = 0.93
 NEIGHBOURS = 8
-CELLS = 6          # random cells each vector starts from
+CELL = 512         # vectors of a cell, or of a part of a crowded one
 BLOCK = 128        # vectors compared exhaustively at once
 AUDITED = 256      # vectors of the recall audit
 RECALL = 0.99
@@ -57,8 +61,23 @@ def _blocks(table: pa.Table, most: int | None):
         yield table.slice(first, most).combine_chunks()
 
 
-def _nearest_in(batches, group: str, most: int | None, count: int):
-    """(a, b, near): each row's ``count`` nearest others in its group."""
+def _linked(link: np.ndarray) -> np.ndarray:
+    """The smallest row of the component of each row."""
+    link = link | np.eye(len(link), dtype=bool)
+    root = np.arange(len(link))
+    while True:
+        least = np.where(link, root, len(link)).min(1)
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
+
+
+def _nearest_in(batches, group: str, most: int | None, count: int, threshold: float = 2):
+    """(a, b, near): each row's ``count`` nearest others in its group.
+
+    Rows that links of ``threshold`` connect within the group also get an edge to one of them, with NaN for near.
+    """
     found, size = [], 0
     for table in _groups(batches, group, most):
         if len(table) < 2:
@@ -70,6 +89,10 @@ def _nearest_in(batches, group: str, most: int | None, count: int):
         take = min(count, len(keys) - 1)
         best = np.argpartition(-near, take - 1, axis=1)[:, :take]
         found.append((np.repeat(keys, take), keys[best].ravel(), np.take_along_axis(near, best, 1).ravel()))
+        if near.max() >= threshold:
+            root = _linked(near >= threshold)
+            hung = np.flatnonzero(root != np.arange(len(root)))
+            found.append((keys[hung], keys[root[hung]], np.full(len(hung), np.nan)))
         size += len(keys) * take
         if size > 50_000:
             yield _edges(found)
@@ -100,9 +123,13 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
         .select("key", "space", F.transform("one.vector", lambda x: x / F.col("one.norm")).alias("unit"), "copies", "first"))
 
 
-def first_neighbours(units: DataFrame, count: int) -> DataFrame:
+def first_neighbours(units: DataFrame, count: int, threshold: float, turn: int) -> DataFrame:
+    """Edges within random cells, other ones in each turn."""
     largest = units.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    bits = int(np.clip(np.ceil(np.log2(largest / BLOCK * 2)), 0, 40))
+    bits = int(np.clip(np.ceil(np.log2(largest / CELL * 2)), 0, 40))
+    # a random plane parts two vectors with the chance angle / pi
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    cells = int(np.ceil(np.log(1 - RECALL) / np.log1p(-together))) if bits and together < 1 else 1
 
     def deal(batches):
         for batch in batches:
@@ -112,7 +139,7 @@ def first_neighbours(units: DataFrame, count: int) -> DataFrame:
                 rows = pa.array(np.flatnonzero(sizes == size))
                 part = batch.take(rows)
                 x = _vectors(part["unit"])
-                for cell in range(CELLS):
+                for cell in range(turn * cells, (turn + 1) * cells):
                     planes = np.random.default_rng([cell, int(size)]).standard_normal((int(size), bits))
                     code = (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.uint64)) if bits else np.zeros(len(x), np.uint64)
                     place = mix(spaces[rows].view(np.uint64) + mix(code.astype(np.uint64) + np.uint64(cell << 41)))
@@ -122,11 +149,13 @@ def first_neighbours(units: DataFrame, count: int) -> DataFrame:
                         ["cell", "order", "key", "unit"])
 
     dealt = units.select("space", "key", "unit").mapInArrow(deal, "cell long, order long, key long, unit array<double>")
-    # a crowded cell is cut into blocks, by another order in each of the cells a vector has
-    spread = dealt.withColumn("cell", F.xxhash64("cell", F.pmod("order", F.greatest(F.lit(1), F.ceil(
-        F.count("*").over(Window.partitionBy("cell")) / BLOCK)))))
+    # a crowded cell is cut into parts, and each two parts meet
+    parts = F.ceil(F.count("*").over(Window.partitionBy("cell")) / CELL)
+    spread = (dealt.withColumn("parts", parts).withColumn("own", F.pmod("order", "parts"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .withColumn("cell", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))))
     return (spread.repartition("cell").sortWithinPartitions("cell").select("cell", "key", "unit")
-            .mapInArrow(lambda b: _nearest_in(b, "cell", 2 * BLOCK, count), EDGES))
+            .mapInArrow(lambda b: _nearest_in(b, "cell", None, count, threshold), EDGES))
 
 
 def _best(edges: DataFrame, count: int) -> DataFrame:
@@ -202,15 +231,18 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> Data
     named = vectors.select("vec_id", "label", "embedding")
     units = keep(distinct_vectors(named), "vectors")
     count = NEIGHBOURS
-    graph = keep(_best(first_neighbours(units, count), count), "neighbours")
-    while True:
-        graph = refine(units, graph, count)
-        roots = keep(connected_components(graph.where(F.col("near") >= threshold).select("a", "b"))
+    graph = joined = None
+    for turn in itertools.count():
+        met = keep(first_neighbours(units, count, threshold, turn), "cell-neighbours")
+        near, tied = met.where(~F.isnan("near")), met.where(F.isnan("near")).select("a", "b")
+        graph, joined = (graph.union(near), joined.union(tied)) if turn else (near, tied)
+        graph = refine(units, keep(_best(graph, count), "neighbours"), count)
+        roots = keep(connected_components(graph.where(F.col("near") >= threshold).select("a", "b").union(joined))
                      .withColumnRenamed("node", "key"), "vector-groups")
         missed, links = missed_links(units, roots, threshold)
-        if missed <= (1 - RECALL) * links or count > BLOCK:
+        if missed <= (1 - RECALL) * links:
             break
-        count *= 2
+        count = min(2 * count, BLOCK)
     linked = count_links(units.select("key", "unit", "copies"), roots, threshold)
     lowest = units.join(roots, "key").groupBy("root").agg(F.min("first").alias("component"))
     found = units.select("key", "copies", "first").join(roots.join(lowest, "root"), "key", "left").join(linked, "key", "left")
