@@ -43,6 +43,15 @@ def corrected_root(root: str, unit: str, rules: ReportRules) -> Column:
     return F.expr(f"CASE {' '.join(arms)} ELSE {root} END")
 
 
+def fired_correction(root: str, unit: str, rules: ReportRules) -> Column:
+    """The id that the first matching merger correction is listed under; NULL where none matches."""
+    fired = F.lit(None).cast("bigint")
+    for rule in reversed(rules.root_rules):
+        subject = F.col(root if rule.on == "root" else unit)
+        fired = F.when(subject.isin(*rule.sources), subject).otherwise(fired)
+    return fired
+
+
 def with_roots(df: DataFrame, rollup: DataFrame, how: str = "left") -> DataFrame:
     """Pair rows with every roll-up row of their unit; a repeated roll-up row repeats money.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tributary.functions.measures import (
     MONEY, main_measure_values, measure_names, plain_sums, transfer_measure_values,
 )
-from tributary.operators.attribution import credit_rows
+from tributary.operators.attribution import credit_rows, credited_rows
 from tributary.operators.eligibility import eligible_rows
 from tributary.operators.hierarchy import corrected_root, with_roots
 from tributary.rules import ReportRules
@@ -29,23 +29,6 @@ from tributary.sources.tables import Tables
 PARTY_KEYS = ("credited_id", "credited_name", "unit_id", "root_id")
 
 
-def _transfer_party(rules: ReportRules):
-    """Credited id, credited name and unit of a transfer row after the overrides."""
-    credited_id = credited_name = None
-    unit = F.col("unit_id")
-    for o in rules.transfer_overrides:
-        hit = (F.col("code") == o.code) & (F.col("contributor_id") == o.contributor_id)
-        credited_id = (F.when(hit, F.lit(o.credited_id).cast("bigint")) if credited_id is None
-                       else credited_id.when(hit, F.lit(o.credited_id).cast("bigint")))
-        credited_name = (F.when(hit, F.lit(o.credited_name)) if credited_name is None
-                         else credited_name.when(hit, F.lit(o.credited_name)))
-        if o.unit_id is not None:
-            unit = F.when(hit, F.lit(o.unit_id).cast("bigint")).otherwise(unit)
-    if credited_id is None:
-        credited_id, credited_name = F.lit(None), F.lit(None)
-    return credited_id.cast("bigint"), credited_name.cast("string"), unit
-
-
 def branch_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules,
                 keys: tuple[str, ...] = ()) -> DataFrame:
     """Both money branches from one pass over the eligible rows.
@@ -57,19 +40,12 @@ def branch_rows(eligible: DataFrame, rollup: DataFrame, rules: ReportRules,
     aggregation serves both branches and the eligible rows are read once.
     """
     names = measure_names(rules)
-    is_transfer = F.col("code").isin(*rules.transfer_codes)
-    t_id, t_name, t_unit = _transfer_party(rules)
     main_vals, transfer_vals = main_measure_values(rules), transfer_measure_values(rules)
-    rows = eligible.select(
+    rows = credited_rows(eligible, rules).select(
         *keys,
-        F.when(is_transfer, F.lit("transfer")).otherwise(F.lit("main")).alias("branch"),
-        F.when(is_transfer, F.col("code")).alias("code"),
-        F.when(is_transfer, t_id).otherwise(F.coalesce("attributed_id", "contributor_id"))
-        .alias("credited_id"),
-        F.when(is_transfer, t_name)
-        .when(F.col("attributed_id").isNotNull(), F.col("attributed_name"))
-        .otherwise(F.col("contributor_name")).alias("credited_name"),
-        F.when(is_transfer, t_unit).otherwise(F.col("unit_id")).alias("unit_id"),
+        F.when(F.col("is_transfer"), F.lit("transfer")).otherwise(F.lit("main")).alias("branch"),
+        F.when(F.col("is_transfer"), F.col("code")).alias("code"),
+        "credited_id", "credited_name", "unit_id",
         *[F.expr(f"CAST(CASE WHEN code IN ({', '.join(str(int(c)) for c in rules.transfer_codes)}) "
                  f"THEN {transfer_vals[n]} ELSE {main_vals[n]} END AS DECIMAL(18,2))").alias(n)
           for n in names])
@@ -169,6 +145,13 @@ class Pipeline:
         self._carry = carry
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_groups(cls, tables: Tables, rules: ReportRules, groups: DataFrame) -> Pipeline:
+        """The stages after the aggregation, on totals that are known already."""
+        pipeline = cls(tables, rules)
+        pipeline._cache["groups"] = groups
+        return pipeline
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()

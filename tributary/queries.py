@@ -17,10 +17,17 @@ from tributary.functions.labels import unit_label as label_expr
 from tributary.functions.labels import unit_type_name as type_name_expr
 from tributary.operators import attribution, eligibility, hierarchy, totals, trailing
 from tributary.operators import audits as _audits
+from tributary.operators import corrections as _corrections
 from tributary.operators import contributors as _contributors
 from tributary.operators import gifts as _gifts
 from tributary.operators import lapse as _lapse
+from tributary.operators import levels as _levels
+from tributary.operators import line_items as _line_items
+from tributary.operators import merges as _merges
+from tributary.operators import receipts as _receipts
 from tributary.operators import resolution as _resolution
+from tributary.plans import contacts as _contacts
+from tributary.plans import loads as _loads
 from tributary.plans import report
 from tributary.plans import runs as _runs
 from tributary.plans import scenarios as _scenarios
@@ -433,3 +440,63 @@ def unmapped_unit_money(spark: SparkSession, folder: str, rules: ReportRules = D
 def display_contact_gaps(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Active affiliates with money but no display contact."""
     return _audits.display_contact_gaps(_tables(spark, folder), rules)
+
+
+def itemized_federal_receipts(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Federal gifts with which their contributor's total for the year is above 200 dollars."""
+    return _receipts.itemized_federal_receipts(_tables(spark, folder), rules)
+
+
+def canceled_gift_replacements(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Every cancelled gift with the valid gift that replaced it within 14 days, if any."""
+    return _receipts.canceled_gift_replacements(_tables(spark, folder), rules)
+
+
+def report_line_items(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """The gifts behind each active affiliate's totals."""
+    return _line_items.report_line_items(_tables(spark, folder), rules)
+
+
+def single_count_report(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Money per affiliate and source with every gift counted once."""
+    return _line_items.single_count_report(_tables(spark, folder), rules)
+
+
+def unattributed_money_by_root(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Gifts that credit nobody, under the roots of their contributor's own units."""
+    return _line_items.unattributed_money_by_root(_tables(spark, folder), rules)
+
+
+def merger_correction_impact(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Units, money and members that each merger correction still concerns."""
+    return _corrections.merger_correction_impact(_tables(spark, folder), rules)
+
+
+def refreshed_root_contacts(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES,
+                            output: str | None = None) -> DataFrame:
+    """The display-contact list with a proposal for every active affiliate that lacks one, also written to ``output``."""
+    return _contacts.write_root_contacts(spark, folder, output or scratch_folder(spark, "root-contacts"), rules)
+
+
+def report_diff_between_runs(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES, store: str | None = None,
+                             loads: tuple[dt.datetime, dt.datetime] = (dt.datetime(2022, 10, 15), dt.datetime(9999, 1, 1)),
+                             ) -> DataFrame:
+    """What gifts loaded after 2022-10-15 changed per root and measure, between two stored reports."""
+    return _loads.report_diff_between_runs(spark, folder, store or scratch_folder(spark, "report-versions"), rules, loads)
+
+
+def incremental_report_refresh(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES, work: str | None = None,
+                               load_times: tuple[dt.datetime, ...] = (
+                                   dt.datetime(2022, 10, 15), dt.datetime(2023, 1, 1), dt.datetime(2025, 1, 1))) -> DataFrame:
+    """The report after each of three loads, from stored totals that each load only corrects."""
+    return _loads.incremental_report_refresh(spark, folder, work or scratch_folder(spark, "report-refresh"), rules, list(load_times))
+
+
+def membership_level_shifts(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Spans of months in which each local's membership kept its level."""
+    return _levels.membership_level_shifts(_tables(spark, folder), rules)
+
+
+def org_merge_plan(spark: SparkSession, folder: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Organisations with equal or misspelt names, and which of them to keep."""
+    return _merges.org_merge_plan(_tables(spark, folder), rules)

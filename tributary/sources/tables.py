@@ -2,8 +2,7 @@
 
 Each input is one Parquet dataset named after the table inside a folder.  The
 declared types are what every operator assumes; :func:`check_schemas` stops a
-run before any output is written when a declared column is missing or has
-another type.  Timestamps may be stored with or without time zone.
+job when a declared column of a table it uses is missing or has another type.  Timestamps may be stored with or without time zone.
 """
 
 from __future__ import annotations
@@ -67,19 +66,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 class Tables:
-    """Lazily loaded inputs of one folder; each table is read once per instance."""
+    """Lazily loaded inputs of one folder; each table is read once per instance.
+
+    A table is compared with its declared schema when it is first used, so a job fails
+    with :class:`SchemaMismatch` instead of reading a missing column as NULL.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._checked: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             reader = self.spark.read
             if name in SCHEMAS:
-                # the declared schema spares a footer-reading job per table;
-                # check() compares it with what the files really hold
+                self.check([name])
                 reader = reader.schema(SCHEMAS[name])
             self._frames[name] = reader.parquet(table_path(self.folder, name))
         return self._frames[name]
@@ -92,11 +95,14 @@ class Tables:
         """A copy in which some tables are swapped, e.g. a filtered contributions."""
         merged = {n: self[n] for n in self._frames}
         merged.update(frames)
-        return Tables(self.spark, self.folder, merged)
+        replaced = Tables(self.spark, self.folder, merged)
+        replaced._checked = set(self._checked)
+        return replaced
 
     def check(self, names=INPUT_TABLES) -> "Tables":
-        """Raise :class:`SchemaMismatch` unless every input holds its declared columns."""
-        check_schemas({n: self.stored_schema(n) for n in names})
+        """Raise :class:`SchemaMismatch` unless the named inputs hold their declared columns."""
+        check_schemas({n: self.stored_schema(n) for n in names if n not in self._checked})
+        self._checked.update(names)
         return self
 
 
