@@ -84,8 +84,10 @@ def test_near_copies_equal_brute_force(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
-def test_near_copies_beside_a_large_group(spark):
+@pytest.mark.parametrize("large", [near_copies.LARGE, 100])  # with 100, large nodes branch on
+def test_near_copies_beside_a_large_group(spark, monkeypatch, large):
     """Documents alike only one member of a large group belong to it."""
+    monkeypatch.setattr(near_copies, "LARGE", large)
     rng = random.Random(8)
     base = words(rng, 104).split()
     tails = [words(rng, 14).split() for _ in range(600)]
@@ -97,6 +99,18 @@ def test_near_copies_beside_a_large_group(spark):
     assert {r.component_id for r in near_copies.near_copy_groups(rows).collect()} == {0}
 
 
+def test_pairs_just_alike_are_found(spark):
+    """The trees reach their target recall where copies share three quarters of their shingles."""
+    rng = random.Random(10)
+    texts = []
+    for _ in range(1500):  # 36 shingles, of which 27 are in the copy's union of 36
+        text = words(rng, 40).split()
+        texts += [" ".join(text), " ".join(text[:31])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_copies.near_copy_groups(rows).where("component_id <> doc_id").count()
+    assert found >= 0.997 * 1500
+
+
 def test_different_texts_with_null_or_equal_ids_stay(spark):
     rng = random.Random(9)
     texts = [words(rng, 30) for _ in range(12)]

@@ -2,18 +2,19 @@
 
 A document is the set of its distinct five-word shingles.  Independent trees branch the
 documents by selected minwise shingles, so similar ones stay together with a known
-chance.  Likeness is first estimated from minwise values; links are confirmed on the full
-sets.  This is done twice.  The first pass finds the bulk of each group: in a large node
-all are compared with one of them, those alike leave, and the rest branch on.  The second
-looks for links between the confirmed groups, and there nobody leaves: a node is done with
-when it holds one group only, or when few are outside its largest group and were compared
-with all.  Equal sets are one from the start, and only components are returned, so a group
-of copies never becomes all its pairs.
+chance, from which the number of trees follows.  Nodes are small enough to be compared in one task,
+by estimates from minwise values, and links are confirmed on the full sets.
+
+This is done in two steps.  First only pairs that connect a node's documents are confirmed,
+about two for each document.  Most groups are found by then.  Then the documents of different
+groups in a node are compared by all their shingles.  Equal sets are one from the start,
+and only components are returned, so a group of copies never becomes all its pairs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,12 @@ from tributary.llm.tables import boxed, keep, read_table, unboxed
 SHINGLE = 5
 PERCENT = 75          # shared shingles of all shingles from which documents are linked
 VALUES = 64           # minwise values per document
-TREES = 6
-BRANCHES = 2          # children a document gets in each node, by two minwise values each
-SMALL = 24            # nodes up to this size are compared exhaustively
-PART = 1024           # members of a node's largest group that are compared in one place
-DEPTH = 10            # large nodes left at this depth are compared exhaustively too
-MAYBE, ALIKE, SURE = 0.53, 0.75, 0.86  # estimates: worth confirming, leaves a large node at first, surely linked
+RECALL = 0.9995       # chance that two documents that are just alike meet in a node
+BRANCHES = 3          # children a document gets in each node, by two minwise values each
+LARGE = 2048          # nodes up to this size are compared exhaustively
+DEPTH = 6             # nodes still larger at this depth are compared exhaustively too
+# estimates: worth confirming, surely linked, and for a set to be alike one that is surely linked to a third
+MAYBE, SURE, BESIDE = 0.53, 0.9, 0.45
 NO_ID = 2**63 - 1
 
 _rng = np.random.default_rng(7)
@@ -120,165 +121,178 @@ def _children(nodes: np.ndarray, least: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def trees_for(recall: float) -> int:
+    """Independent trees needed for a pair at the least likeness to meet in some node, branched to any depth."""
+    meet = 1.0
+    for _ in range(DEPTH):
+        meet = 1 - (1 - (PERCENT / 100) ** 2 * meet) ** BRANCHES
+    return ceil(log(1 - recall) / log(1 - meet))
+
+
 def _roots(batches):
     for batch in batches:
         least, keys = _signatures(batch["least"]), batch["key"].to_numpy()
-        for tree in range(TREES):
+        for tree in range(trees_for(RECALL)):
             nodes = _children(np.full(len(keys), tree * 1000 + 1, np.uint64), least)
             yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(np.tile(keys, BRANCHES))], ["node", "key"])
 
 
 def _branch(batches):
-    """Compare the rows of large nodes with the node's pivot; those not alike go on to child nodes."""
+    """Settle what is surely alike a large node's pivot, and branch the rest.
+
+    The former go to parts, each compared later with all that may be alike any of them.
+    """
     for batch in batches:
-        nodes, keys, pivots = (batch[c].to_numpy() for c in ("node", "key", "pivot"))
+        nodes, keys, pivots, parts = (batch[c].to_numpy() for c in ("node", "key", "pivot", "parts"))
         least = _signatures(batch["least"])
         near = (least == _signatures(batch["pivot_least"])).mean(1)
-        link = (near >= MAYBE) & (keys != pivots)
-        yield pa.RecordBatch.from_arrays([pa.nulls(int(link.sum()), pa.int64()), pa.array(keys[link]), pa.array(pivots[link])],
-                                         ["node", "key", "other"])
-        stay = (near < ALIKE) | (keys == pivots)
-        children = _children(nodes[stay].view(np.uint64), least[stay])
-        yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), pa.array(np.tile(keys[stay], BRANCHES)),
-                                          pa.nulls(len(children), pa.int64())], ["node", "key", "other"])
+        sure, beside = near >= SURE, (near >= BESIDE) & (near < SURE)
+        part = mix(keys.view(np.uint64)) % parts.astype(np.uint64)
+        every = np.repeat(np.flatnonzero(beside), parts[beside])
+        first = np.cumsum(parts[beside]) - parts[beside]
+        settled = np.concatenate([np.flatnonzero(sure), every])
+        part = np.concatenate([part[sure], (np.arange(len(every)) - np.repeat(first, parts[beside])).astype(np.uint64)])
+        ends = mix(mix(nodes[settled].view(np.uint64)) + part)
+        children = _children(nodes[~sure].view(np.uint64), least[~sure])
+        star = sure & (keys != pivots)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([ends.view(np.int64), children.view(np.int64), nodes[star]])),
+             pa.array(np.concatenate([keys[settled], np.tile(keys[~sure], BRANCHES), keys[star]])),
+             pa.array(np.concatenate([np.full(len(ends) + len(children), -1), pivots[star]]), mask=np.arange(
+                 len(ends) + len(children) + int(star.sum())) < len(ends) + len(children)),
+             pa.array(np.arange(len(ends) + len(children) + int(star.sum())) < len(ends))], ["node", "key", "other", "settled"])
+
+
+def meeting_nodes(signed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``node`` and ``key`` of sets that are to be compared with each other, and pairs found on the way.
+
+    Sets that are alike by PERCENT meet in a node with a chance of RECALL.  A node of more than
+    LARGE sets branches on.
+    """
+    rows, found, pairs = signed.mapInArrow(_roots, "node long, key long"), [], []
+    for depth in range(DEPTH + 1):
+        size = rows.groupBy("node").agg(F.count("*").alias("size"), F.min_by("key", F.xxhash64("key", "node")).alias("pivot"))
+        rows = keep(rows.join(size.where("size > 1"), "node"), "tree-nodes")
+        if depth == DEPTH:
+            found.append(rows.select("node", "key"))
+            break
+        found.append(rows.where(F.col("size") <= LARGE).select("node", "key"))
+        rest = rows.where(F.col("size") > LARGE)
+        if rest.isEmpty():
+            break
+        pivots = rest.select("node", "pivot").distinct().join(
+            signed.select(F.col("key").alias("pivot"), F.col("least").alias("pivot_least")), "pivot")
+        sent = rest.select("node", "key", F.ceil(F.col("size") / LARGE).cast("long").alias("parts")).join(signed, "key").join(
+            pivots, "node").select("node", "key", "least", "pivot", "pivot_least", "parts")
+        done = keep(sent.mapInArrow(_branch, "node long, key long, other long, settled boolean"), "tree-branches")
+        found.append(done.where("settled").select("node", "key"))
+        pairs.append(done.where("other is not null").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")))
+        rows = done.where("not settled and other is null").select("node", "key").distinct()
+    return reduce(DataFrame.union, found), reduce(DataFrame.union, pairs) if pairs else None
 
 
 def _compare(batches, pairs):
-    """``pairs`` of the rows of whole nodes; rows come sorted by node."""
+    """``pairs`` of each node's rows; rows come sorted by node."""
     waiting = []
     for batch in batches:
         nodes = batch["node"].to_numpy()
         waiting.append(batch)
-        if nodes[0] != nodes[-1]:
+        if len(nodes) and nodes[0] != nodes[-1]:
             cut = int(np.searchsorted(nodes, nodes[-1]))
             waiting[-1] = batch.slice(0, cut)
-            yield pairs(pa.Table.from_batches(waiting).combine_chunks())
+            yield _by_node(pa.Table.from_batches(waiting).combine_chunks(), pairs)
             waiting = [batch.slice(cut)]
     if waiting:
-        yield pairs(pa.Table.from_batches(waiting).combine_chunks())
-
-
-def _maybe_alike(table: pa.Table, at: np.ndarray):
-    """(estimate, row, later row) of the rows ``at`` with all that follow in their node, where worth confirming."""
-    nodes, least, step = table["node"].to_numpy(), _signatures(table["least"]), 1
-    while len(at := at[at + step < len(nodes)]) and len(at := at[nodes[at] == nodes[at + step]]):
-        near = np.concatenate([(least[part] == least[part + step]).mean(1) for part in np.array_split(at, len(at) // 20_000 + 1)])
-        hit = near >= MAYBE
-        yield near[hit], at[hit], at[hit] + step
-        step += 1
-
-
-def _pairs(table: pa.Table) -> pa.RecordBatch:
-    keys, found = table["key"].to_numpy(), []
-    for near, one, two in _maybe_alike(table, np.arange(len(table))):
-        found += zip((-near).tolist(), keys[one].tolist(), keys[two].tolist())
-    # two documents that others surely connect, in two ways that share no pair, need no pair of their own
-    forests: tuple[dict[int, int], ...] = ({}, {})
-
-    def top(parent: dict[int, int], x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = parent.get(up, up)
-            x = up
-        return x
-
-    pairs = []
-    for near, a, b in sorted(found):
-        for parent in forests:
-            one, two = top(parent, a), top(parent, b)
-            if one != two:
-                pairs.append((min(a, b), max(a, b)))
-                if -near >= SURE:
-                    parent[max(one, two)] = min(one, two)
-                break
-    a, b = zip(*pairs) if pairs else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-
-def _pairs_between(table: pa.Table) -> pa.RecordBatch:
-    """All pairs of different groups; within a node, rows outside its largest group come first."""
-    keys, groups = table["key"].to_numpy(), table["group"].to_numpy()
-    outside = np.flatnonzero(~table["inside"].to_numpy())
+        yield _by_node(pa.Table.from_batches(waiting).combine_chunks(), pairs)
+
+
+def _by_node(table: pa.Table, pairs) -> pa.RecordBatch:
+    nodes, keys, groups = (table[c].to_numpy() for c in ("node", "key", "group"))
+    raw, offsets = text_bytes(table["content"])
+    numbers, offsets = raw.view("<u4"), offsets // 4
+    cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist(), len(nodes)]
     found = [np.empty((2, 0), np.int64)]
-    for _, one, two in _maybe_alike(table, outside):
-        apart = groups[one] != groups[two]
-        found.append(np.sort([keys[one[apart]], keys[two[apart]]], axis=0))
+    for first, last in zip(cuts, cuts[1:]):
+        bounds = offsets[first:last + 1]
+        one, two = pairs(numbers[bounds[0]:bounds[-1]], bounds - bounds[0], groups[first:last])
+        found.append(np.sort([keys[first + one], keys[first + two]], axis=0))
     a, b = np.concatenate(found, axis=1)
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys that are probably alike and connect most of each group; ``signed`` has one row per key."""
-    rows = signed.mapInArrow(_roots, "node long, key long")
-    found = []
-    for depth in range(DEPTH + 1):
-        size = rows.groupBy("node").agg(F.count("*").alias("size"), F.min_by("key", F.xxhash64("key", "node")).alias("pivot"))
-        rows = keep(rows.join(size.where("size > 1"), "node"), "tree-nodes")
-        large = (F.col("size") > SMALL) & F.lit(depth < DEPTH)
-        small = rows.where(~large).select("node", "key").join(signed, "key").repartition("node").sortWithinPartitions("node")
-        found.append(small.select("node", "key", "least").mapInArrow(lambda b: _compare(b, _pairs), "a long, b long"))
-        rest = rows.where(large)
-        if rest.isEmpty():
-            break
-        pivots = rest.select("node", "pivot").distinct().join(
-            signed.select(F.col("key").alias("pivot"), F.col("least").alias("pivot_least")), "pivot")
-        sent = rest.select("node", "key").join(signed, "key").join(pivots, "node").select(
-            "node", "key", "least", "pivot", "pivot_least")
-        done = keep(sent.mapInArrow(_branch, "node long, key long, other long"), "tree-branches")
-        found.append(done.where("other is not null").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")))
-        rows = done.where("other is null").select("node", "key").distinct()
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct()
-
-
-def candidates_between(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys that are probably alike and lie in different groups; ``signed`` has the group of each key."""
-    signed = signed.select("key", "group", "least")
-    rows = signed.mapInArrow(_roots, "node long, key long").join(signed.select("key", "group"), "key")
-    found = []
-    for depth in range(DEPTH + 1):
-        held = rows.groupBy("node", "group").agg(F.count("*").alias("held"))
-        size = held.groupBy("node").agg(F.sum("held").alias("size"), F.max(F.struct("held", "group")).alias("main"))
-        size = size.where("size > main.held").select(
-            "node", F.col("main.group").alias("main"), F.ceil(F.col("main.held") / PART).alias("parts"),
-            ((F.col("size") - F.col("main.held") > SMALL) & F.lit(depth < DEPTH)).alias("large"))
-        rows = keep(rows.join(size, "node"), "group-nodes")
-        inside = F.col("group") == F.col("main")
-        part = F.when(inside, F.array(F.pmod(F.xxhash64("key"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-        small = (rows.where("not large").select("node", "key", inside.alias("inside"), F.explode(part).alias("part"))
-                 .select(F.xxhash64("node", "part").alias("node"), "key", "inside").join(signed, "key"))
-        found.append(small.repartition("node").sortWithinPartitions("node", "inside").select("node", "key", "group", "inside", "least")
-                     .mapInArrow(lambda b: _compare(b, _pairs_between), "a long, b long"))
-        rest = rows.where("large")
-        if rest.isEmpty():
-            break
-        rows = rest.select("node", "key").join(signed, "key").select("node", "key", "group", "least").mapInArrow(
-            _grow, "node long, key long, group long").distinct()
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _grow(batches):
-    """The child nodes of all rows."""
-    for batch in batches:
-        children = _children(batch["node"].to_numpy().view(np.uint64), _signatures(batch["least"]))
-        yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), *(
-            pa.array(np.tile(batch[c].to_numpy(), BRANCHES)) for c in ("key", "group"))], ["node", "key", "group"])
-
-
-def confirm(documents: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets overlap enough; ``owners`` names a document (id, mark) of each key."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(owners, "key")
+def _spanning(numbers: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect what may be alike: each row with the two likest of those before it.
 
+    Rows are taken by their likeness to any row before them, as in Prim's algorithm, so the
+    pairs are at most twice the rows, and those likely to be confirmed come first.
+    """
+    n, least = len(groups), numbers.reshape(-1, VALUES)
+    best, second = np.full(n, -1.0), np.full(n, -1.0)
+    parent, other = np.zeros(n, int), np.zeros(n, int)
+    left, at, found = np.ones(n, bool), 0, []
+    for _ in range(n):
+        left[at] = False
+        found += [(p, at) for near, p in ((best[at], parent[at]), (second[at], other[at])) if near >= MAYBE]
+        rest = np.flatnonzero(left)
+        if not len(rest):
+            break
+        near = (least[rest] == least[at]).mean(1)
+        first = near > best[rest]
+        then = ~first & (near > second[rest])
+        up = rest[first]
+        second[up], other[up], best[up], parent[up] = best[up], parent[up], near[first], at
+        second[rest[then]], other[rest[then]] = near[then], at
+        at = int(rest[np.argmax(best[rest])])
+    one, two = np.array(found, int).reshape(-1, 2).T
+    return one, two
+
+
+def _between(numbers: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between different groups by the overlap of their shingles, the best for each row and other group."""
+    names, group, held = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.argsort(held[group], kind="stable")  # rows of the largest group need no turn of their own
+    size, later = np.diff(bounds), np.ones(len(groups), bool)
+    _, shingle = np.unique(numbers, return_inverse=True)
+    own, ones, twos = np.zeros(int(shingle.max()) + 1, bool), [], []
+    for row in order[:len(order) - held.max()].tolist():
+        later[row] = False
+        mine = shingle[bounds[row]:bounds[row + 1]]
+        own[mine] = True
+        common = np.add.reduceat(own[shingle], bounds[:-1], dtype=np.int64)
+        own[mine] = False
+        share = common / (size + size[row] - common)
+        rows = np.flatnonzero(later & (group != group[row]) & (share >= PERCENT / 100 - 1e-9))
+        rows = rows[np.lexsort((-share[rows], group[rows]))]
+        rows = rows[np.unique(group[rows], return_index=True)[1]]
+        ones.append(np.full(len(rows), row))
+        twos.append(rows)
+    return np.concatenate(ones), np.concatenate(twos)
+
+
+def candidates(rows: DataFrame, pairs) -> DataFrame:
+    """``pairs`` (a, b) of the keys in each node; ``rows`` are node, key, group and content."""
+    rows = rows.select("node", "key", "group", "content").repartition("node").sortWithinPartitions("node")
+    return rows.mapInArrow(lambda batches: _compare(batches, pairs), "a long, b long").distinct()
+
+
+def shingles_of(documents: DataFrame, owners: DataFrame) -> DataFrame:
+    """``key``, ``shingles`` and, as ``content``, their upper halves of the documents (id, mark) that ``owners`` names for each key."""
     def compute(batches):
         for batch in batches:
             for first, last, hashes, cuts in _sets(batch):
+                short = (hashes >> np.uint64(32)).astype("<u4")
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"].slice(first, last - first),
-                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes.view(np.int64)))], ["key", "shingles"])
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes.view(np.int64))),
+                     pa.array([short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["key", "shingles", "content"])
+
+    return _marked(documents).join(owners, ["id", "mark"]).select("key", "text").mapInArrow(
+        compute, "key long, shingles array<long>, content binary")
+
 
-    sets = _marked(documents).join(needed, ["id", "mark"]).select("key", "text").mapInArrow(compute, "key long, shingles array<long>")
-    sets = keep(sets, "shingle-sets")
+def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets overlap enough."""
+    sets = sets.select("key", "shingles")
     both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
     common = F.size(F.array_intersect("in_a", "in_b"))
     return (both.select("a", "b", common.alias("common"), (F.size("in_a") + F.size("in_b") - common).alias("either"))
@@ -290,14 +304,22 @@ def find_groups(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     signed = keep(sign(documents), "signatures")
     owners = keep(signed.where("n_shingles > 0").groupBy("key").agg(
         F.min(F.struct("id", "mark")).alias("first"), F.any_value("least").alias("least")), "distinct-sets")
-    pairs = keep(candidates(owners.select("key", "least")), "candidate-pairs")
-    named = owners.select("key", "first.id", "first.mark")
-    links = keep(confirm(documents, named, pairs), "confirmed-links")
-    roots = connected_components(links).withColumnRenamed("node", "key")
-    known = keep(owners.join(roots, "key", "left").select("key", F.coalesce("root", "key").alias("group"), "least"), "known-groups")
-    more = keep(candidates_between(known).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-    roots = connected_components(links.union(confirm(documents, named, more))).withColumnRenamed("node", "key")
-    return signed, owners, roots
+    known = owners.select("key", "least")
+    nodes, pairs = meeting_nodes(known)
+    met = nodes.select("key").distinct().join(owners.select("key", "first.id", "first.mark"), "key")
+    sets = keep(shingles_of(documents, met), "shingle-sets")
+    likely = candidates(nodes.join(known, "key").select("node", "key", F.col("key").alias("group"), F.col("least").alias("content")), _spanning)
+    likely = keep(likely.union(pairs).distinct() if pairs else likely, "candidate-pairs")
+    roots = keep(connected_components(keep(confirm(likely, sets), "confirmed-links")).withColumnRenamed("node", "key"), "groups")
+
+    # groups that are still apart in some node are compared by all their shingles
+    grouped = nodes.join(roots, "key", "left").select("node", "key", F.coalesce("root", "key").alias("group"))
+    mixed = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    apart = grouped.join(mixed.select("node"), "node", "left_semi").join(sets, "key")
+    links = keep(confirm(candidates(apart, _between), sets), "confirmed-links")
+    if links.isEmpty():
+        return signed, owners, roots
+    return signed, owners, connected_components(links.union(roots.select("key", "root"))).withColumnRenamed("node", "key")
 
 
 def grouped_rows(documents: DataFrame) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.segments import find_words, hash_spans, mix, row_chunks, text_bytes
-from tributary.llm.tables import boxed, read_table, unboxed
+from tributary.llm.tables import boxed, keep, read_table, unboxed
 
 LABELLED_TEXTS = 8_000  # bound on the labelled texts the model is fitted on
-MARKERS = 4_000         # bound on the features the model keeps
 GRADES = 3
+ORDERS = 16             # orders of the features by whose least ones copies are told
 OPENINGS = (4, 5)       # lengths in bytes of a word's openings
 
 _OUTSIDE = np.zeros(256, bool)
@@ -60,8 +60,11 @@ def _distinct(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows[new], hashes[new]
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, size: int = LABELLED_TEXTS) -> list[tuple[int, np.ndarray]]:
-    """(toxic 0 or 1, distinct feature hashes) of up to ``size`` labelled texts, toxic ones first."""
+def labelled_sample(documents: DataFrame, labels: DataFrame, size: int = LABELLED_TEXTS) -> DataFrame:
+    """Features of up to ``size`` labelled texts, at most a quarter of them toxic, kept in the shared folder.
+
+    Columns are a row number, ``toxic`` (0 or 1), the distinct feature hashes, and the least of them by several orders.
+    """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     picked = known.where("toxic = 1").orderBy(*order).limit(size // 4).union(
@@ -74,65 +77,79 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int = LABELLE
             for first, last in row_chunks(offsets):
                 bounds = offsets[first:last + 1]
                 rows, hashes = _distinct(*text_features(raw[bounds[0]:bounds[-1]], bounds - bounds[0]))
-                cuts = np.searchsorted(rows, np.arange(last - first + 1))
+                held, begins = np.unique(rows, return_index=True)
+                least = [np.minimum.reduceat(mix(hashes + np.uint64(i)), begins) for i in range(ORDERS)] if len(held) else []
                 yield pa.RecordBatch.from_arrays(
-                    [batch["toxic"].slice(first, last - first).cast(pa.int32()),
-                     pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                    ["toxic", "features"])
-
-    found = texts.select("text", "toxic").mapInArrow(features, "toxic int, features binary").limit(2 * size).toPandas()
-    return [(t, np.frombuffer(f, np.uint64)) for t, f in found.itertuples(index=False)]
-
-
-def _without_copies(sample: list[tuple[int, np.ndarray]], hashes: int = 16) -> list[tuple[int, np.ndarray]]:
-    """The sample with one text of each group of near copies, whose words would pass for markers."""
-    sample = [x for x in sample if len(x[1])]
-    if not sample:
-        return sample
-    cuts = np.cumsum([0, *(len(f) for _, f in sample)])[:-1]
-    every = np.concatenate([f for _, f in sample])
-    least = np.stack([np.minimum.reduceat(mix(every + np.uint64(i)), cuts) for i in range(hashes)], axis=1)
-    copy = np.zeros(len(sample), bool)
-    for i in range(hashes):
+                    [batch["row"].slice(first, last - first).take(pa.array(held)),
+                     batch["toxic"].slice(first, last - first).take(pa.array(held)).cast(pa.int32()),
+                     pa.array([hashes[a:b].tobytes() for a, b in zip(begins, [*begins[1:], len(hashes)])], pa.binary()),
+                     pa.array([x.tobytes() for x in np.stack(least, axis=1)] if least else [], pa.binary())],
+                    ["row", "toxic", "features", "least"])
+
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), "text", "toxic")
+    return keep(rows.mapInArrow(features, "row long, toxic int, features binary, least binary"), "labelled-texts")
+
+
+def _copies(least: np.ndarray) -> np.ndarray:
+    """Which rows are near copies of an earlier one, whose words would pass for markers."""
+    copy = np.zeros(len(least), bool)
+    for i in range(ORDERS):
         _, first, place = np.unique(least[:, i], return_index=True, return_inverse=True)
         earlier = first[place]
-        copy |= (earlier < np.arange(len(sample))) & ((least == least[earlier]).sum(1) >= hashes / 2)
-    return [x for x, c in zip(sample, copy) if not c]
+        copy |= (earlier < np.arange(len(least))) & ((least == least[earlier]).sum(1) >= ORDERS / 2)
+    return copy
+
+
+def find_markers(sample: DataFrame, rows: set[int], toxic: int, clean: int) -> np.ndarray:
+    """Sorted hashes of the features that are much more common in toxic texts; counted where the sample lies."""
+    def count(batches):
+        for batch in batches:
+            held = [(f, t) for r, t, f in zip(*(batch[c].to_pylist() for c in ("row", "toxic", "features"))) if r in rows]
+            hashes = np.frombuffer(b"".join(f for f, _ in held), np.int64)
+            marks = np.repeat(np.array([t for _, t in held], np.int64), [len(f) // 8 for f, _ in held])
+            names, place = np.unique(hashes, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.bincount(place, marks, len(names)).astype(np.int64)),
+                                              pa.array(np.bincount(place, 1 - marks, len(names)).astype(np.int64))], ["feature", "toxic", "clean"])
+
+    found = sample.mapInArrow(count, "feature long, toxic long, clean long").groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # a text has some hundred features, and a marker is in one toxic text of a hundred
+    marks = found.where((F.col("toxic") >= max(3, toxic // 100)) & (
+        (F.col("toxic") + 0.5) / (toxic + 1) > 8 * (F.col("clean") + 0.5) / (clean + 1))).select("feature").toArrow()
+    return np.sort(marks["feature"].to_numpy().view(np.uint64))
 
 
-def fit_severity(sample: list[tuple[int, np.ndarray]], grades: int = GRADES) -> SeverityModel:
-    """Fit on texts labelled toxic or not.
+def fit_severity(sample: DataFrame, grades: int = GRADES) -> SeverityModel:
+    """Fit on a :func:`labelled_sample` of texts labelled toxic or not.
 
     Features that are much more common in toxic texts are the markers.  Labels say only
     yes or no, so toxic texts are graded 1 to ``grades`` by how many different markers
     they hold, in equal parts; others have grade 0.  Without any toxic text, nothing is toxic.
+    Only what tells copies and the markers that each text holds come to the driver.
     """
-    sample = _without_copies(sample)
-    toxic = np.array([t for t, _ in sample], bool)
     none = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(grades, 30.0))
-    if not toxic.any():
+    known = sample.select("row", "toxic", "least").toArrow().sort_by("row")
+    if not len(known):
         return none
-    owners = np.repeat(np.arange(len(sample)), [len(f) for _, f in sample])
-    hashes = np.concatenate([f for _, f in sample])
-    names, place = np.unique(hashes, return_inverse=True)
-    in_toxic = np.bincount(place, toxic[owners], minlength=len(names))
-    in_clean = np.bincount(place, minlength=len(names)) - in_toxic
-    share = (in_toxic + 0.5) / (toxic.sum() + 1), (in_clean + 0.5) / ((~toxic).sum() + 1)
-    gain = in_toxic * np.log(share[0] / share[1])
-    least = max(3, toxic.sum() // 100)
-    marks = np.flatnonzero((in_toxic >= least) & (share[0] > 8 * share[1]))
-    marks = np.sort(marks[np.argsort(-gain[marks], kind="stable")[:MARKERS]])
-    if not len(marks):
+    single = ~_copies(np.frombuffer(b"".join(known["least"].to_pylist()), np.uint64).reshape(-1, ORDERS))
+    ids, toxic = known["row"].to_numpy()[single], known["toxic"].to_numpy()[single] == 1
+    markers = find_markers(sample, set(ids.tolist()), int(toxic.sum()), int((~toxic).sum())) if toxic.any() else none.features
+    if not len(markers):
         return none
-    index = np.full(len(names), -1)
-    index[marks] = np.arange(len(marks))
-    held = index[place] >= 0
-    rows, columns = owners[held], index[place[held]]
-    count = np.bincount(rows, minlength=len(sample))
+
+    def places(batches):
+        for batch in batches:
+            hashes = [np.frombuffer(f, np.uint64) for f in batch["features"].to_pylist()]
+            held = [np.flatnonzero(np.isin(markers, h)).astype(np.int32).tobytes() for h in hashes]
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(held, pa.binary())], ["row", "held"])
+
+    held = dict(zip(*(c.to_pylist() for c in sample.mapInArrow(places, "row long, held binary").toArrow().columns)))
+    marks = [np.frombuffer(held[i], np.int32) for i in ids.tolist()]
+    count = np.array([len(m) for m in marks])
     cuts = np.quantile(count[toxic], np.arange(1, grades) / grades)
     grade = np.where(toxic, 1 + np.searchsorted(cuts, count, side="left"), 0)
-    weights, thresholds = _fit_ordinal(rows, columns, grade, len(marks), grades)
-    return SeverityModel(names[marks], weights, thresholds)
+    weights, thresholds = _fit_ordinal(np.repeat(np.arange(len(ids)), count), np.concatenate(marks), grade, len(markers), grades)
+    return SeverityModel(markers, weights, thresholds)
 
 
 def _fit_ordinal(rows: np.ndarray, columns: np.ndarray, grade: np.ndarray, width: int, grades: int,
