@@ -176,6 +176,28 @@ def test_pages(spark):
     assert found == {i: f"A <b> {i}\n\nOne two {i}\n\nThree" for i in range(5)} | {5: "", 6: "", 7: ""}
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<body class="single right-sidebar"><article class="has-sidebar"><p>One</p></article></body>', "One"),
+    ('<main class="recipe cookie"><p>One</p><div class="sidebar">Two</div></main>', "One"),
+    ('<div class="sidebar"><article><p>One</p></article></div><div class="right-sidebar">Two</div>', "One"),
+    ('<article><header><h1>Title</h1></header><p>If <math><mi>x</mi></math> <span class="ad">buy <span>now</span></span>is</p></article>', "Title\n\nIf x is"),
+    ('<article><p>One</p><div id="comments"><article class="comment"><p>First!</p></article></div></article>', "One"),
+    ('<div id="comments"><article><p>First!</p></article></div><p>One</p>', "One"),
+    ('<div><p>One <i class="ad">two</p></div><p>Three <img class="ad">four</p>', "One\n\nThree four"),
+])
+def test_what_belongs_to_an_article(page, text):
+    assert "\n\n".join(t for _, t in pages.page_blocks(page)) == text
+
+
+def test_headings_of_every_article_stay(spark):
+    """Pages of one form, made up here, share headings between texts of their own, and a notice of two lines."""
+    page = ("<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Salt {0}</p><h2>Method</h2><p>Stir {0}</p>"
+            "<section><p>Our news</p><p>Sign up today</p></section></article>")
+    rows = [(i, f"http://h/{i}", page.format(i)) for i in range(1500)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text.replace(str(r.page_id), "#") for r in found} == {"Dish #\n\nIngredients\n\nSalt #\n\nMethod\n\nStir #"}
+
+
 def test_copied_pages_keep_their_text(spark):
     """An article under many addresses of its host is no menu, with and without an article element."""
     page = "<{0}><h1>Title {1}</h1><p>Only paragraph {1}</p></{0}>"
@@ -218,6 +240,33 @@ def test_packing_holds_every_token_once(documents):
     assert place == sum(map(len, ids))
 
 
+def test_special_tokens_in_texts(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext"]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    for r in packing.tokenize(rows, packing.ranks_file()).collect():
+        assert np.frombuffer(r.ids, f"<u{r.width}").tolist() == [*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
+
+
+@pytest.mark.parametrize("mixture", [None, {"a": 0.5, "b": 0.25, "c": 0.25}])
+def test_every_window_holds_the_mixture(spark, mixture):
+    rng = random.Random(11)
+    sizes = {"a": 600, "b": 300, "c": 100}
+    rows = [(i, " x" * rng.choice([5, 400, 3000]), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    packed = packing.pack_documents(documents, mixture=mixture).collect()
+    held, total = {}, {}
+    for r in packed:
+        source = rows[r.doc_id][2]
+        total[source] = total.get(source, 0) + r.length
+        held.setdefault(r.sequence_id, {}).setdefault(source, []).append(r.length)
+    shares = mixture or {s: n / sum(total.values()) for s, n in total.items()}
+    full = int(min(total[s] / shares[s] for s in shares)) // 1024 - 2  # sequences before the first source ends
+    assert full > 100
+    assert all(abs(sum(held[i].get(s, [])) - shares[s] * 1024) <= 4 for i in range(full) for s in shares)
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -241,5 +290,6 @@ def test_other_operators_take_odd_and_empty_tables(odd_documents, empty):
     for run in (near_copies.near_copy_groups, fingerprints.document_fingerprints, sharding.document_shards,
                 pieces.encode_documents):
         assert run(odd_documents).count() == odd_documents.count() and run(empty).count() == 0
-    assert packing.pack_documents(odd_documents).agg({"doc_id": "count"}).count() == 1
+    packed = packing.pack_documents(odd_documents).agg({"length": "sum"}).first()[0]
+    assert packed == packing.tokenize(odd_documents, packing.ranks_file()).agg({"doc_tokens": "sum"}).first()[0]
     assert packing.pack_documents(empty).count() == 0

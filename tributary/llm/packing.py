@@ -1,22 +1,25 @@
 """Pack documents into fixed-length token sequences with a steady mixture of sources.
 
-Each source is a queue of documents.  Deficit round-robin gives every source a quantum of
-tokens per round in proportion to its share, and what a source could not use is carried
-on.  A document is therefore sent in the first round whose accumulated quanta cover its
-queue up to its end, ``ceil(tokens up to its end / quantum)``: this needs only running
-totals, so all partitions are scheduled at once and deficits carry across them.  The
-documents of successive rounds form one stream that is cut into sequences.
+Each source is a queue of tokens.  Deficit round-robin gives every source a quantum of tokens per
+window in proportion to its share, and the fraction of a token that it could not send is carried
+on.  So the token at place ``t`` of its queue is sent in the window ``t / quantum``: this
+needs only running totals, and all partitions are scheduled at once, with deficits carried
+across them.  Documents are cut where a quantum ends.  The windows form one stream, which
+is cut into sequences.
 """
 
 from __future__ import annotations
 
 import base64
+import itertools
+import json
 import os
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,14 +32,23 @@ END_OF_DOCUMENT = 0
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def ranks_file() -> str:
+    """The vocabulary used unless another is given."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 @lru_cache(maxsize=2)
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
-    with open(ranks_file, "rb") as lines:
+def load_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The vocabulary of a ``.tiktoken`` file, with the special tokens that the ``.json`` beside it adds."""
+    with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(vocabulary.removesuffix(".tiktoken") + ".json", encoding="utf-8") as described:
+        special = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens=special,
+                             mergeable_ranks={t: r for t, r in ranks.items() if r not in special.values()})
 
 
-def tokenize(documents: DataFrame, ranks_file: str) -> DataFrame:
+def tokenize(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of each document and its place in its source's queue.
 
     ``row`` numbers the rows; ``part`` is the partition that read the row and ``ahead``
@@ -44,7 +56,7 @@ def tokenize(documents: DataFrame, ranks_file: str) -> DataFrame:
     two bytes each if the vocabulary allows it.
     """
     def encode(batches):
-        encoding = load_encoding(ranks_file)
+        encoding = load_encoding(vocabulary)
         kind = np.dtype("<u2" if encoding.n_vocab <= 2**16 else "<u4")
         part, row, sent = TaskContext.get().partitionId(), 0, {}
         for batch in batches:
@@ -52,7 +64,7 @@ def tokenize(documents: DataFrame, ranks_file: str) -> DataFrame:
                 some = batch.slice(first, 500)
                 sources, ids, ahead, sizes = some["source"].to_pylist(), [], [], []
                 for text, source in zip(some["text"].to_pylist(), sources):
-                    found = encoding.encode_ordinary(text or "")
+                    found = encoding.encode(text or "", allowed_special="all")
                     found.append(END_OF_DOCUMENT)
                     ids.append(np.array(found, kind).tobytes())
                     sizes.append(len(found))
@@ -73,7 +85,7 @@ def tokenize(documents: DataFrame, ranks_file: str) -> DataFrame:
 
 
 def schedule(queued: DataFrame, mixture: dict[str, float] | None = None, length: int = LENGTH) -> DataFrame:
-    """``row`` and ``place``: where in the packed stream each document starts.
+    """``row`` and ``chunks``: (start, size, place) of each stretch of a document, with its place in the packed stream.
 
     ``mixture`` gives the sources' target shares; without it they are the shares of the
     corpus, which all queues then keep up to their ends.  A source missing from
@@ -89,64 +101,76 @@ def schedule(queued: DataFrame, mixture: dict[str, float] | None = None, length:
     else:
         given = F.create_map(*(F.lit(x) for pair in mixture.items() for x in pair))
         share = F.coalesce(F.try_element_at(given, F.col("source")), F.lit(0.0))
-    end = F.col("carried") + F.col("ahead") + F.col("doc_tokens")
-    late = F.floor(F.lit(total) / length * 1000) + F.ceil(end / length)
-    turn = F.when(share > 0, F.least(F.ceil(end / (share * length)), late)).otherwise(late).cast("long")
-    timed = queued.select("row", "part", "source", "doc_tokens", "ahead").join(parts, ["source", "part"]).select(
-        "row", "source", "doc_tokens", turn.alias("turn"))
-
-    # running total over the rounds: totals of equal groups of rounds first, then inside each
+    queues = queued.select("row", "part", "source", "doc_tokens", "ahead").join(parts, ["source", "part"]).select(
+        "row", "source", (F.col("carried") + F.col("ahead")).alias("first"), "doc_tokens",
+        F.when(share > 0, share * length).otherwise(float(length)).alias("quantum"), (share > 0).alias("named"))
+    # window w of a source holds its tokens from ceil(w * quantum) on, up to those of window w + 1
+    last = F.col("first") + F.col("doc_tokens")
+    windows = F.sequence(F.floor(F.col("first") / F.col("quantum")) - 1, F.floor(last / F.col("quantum")) + 1)
+    window = lambda w: F.ceil(w * F.col("quantum"))
+    start, end = F.greatest("first", window(F.col("w"))), F.least(last, window(F.col("w") + 1))
+    late = F.lit(total * 1000 // length + 1)
+    chunks = queues.withColumn("w", F.explode(windows)).where(start < end).select(
+        "row", "source", (start - F.col("first")).alias("start"), (end - start).alias("size"),
+        (F.col("w") + F.when(F.col("named"), 0).otherwise(late)).alias("turn"))
+
+    # running total over the windows: totals of equal groups of windows first, then inside each
     spark = queued.sparkSession
     groups = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     wide = max(1, -(-total // (length * groups)))
-    timed = timed.withColumn("group", F.floor(F.col("turn") / wide))
-    sums = timed.groupBy("group").agg(F.sum("doc_tokens").alias("tokens"))
-    starts = sums.select("group", (F.sum("tokens").over(Window.orderBy("group")) - F.col("tokens")).alias("start"))
-    inside = Window.partitionBy("group").orderBy("turn", "source", "row").rowsBetween(Window.unboundedPreceding, 0)
-    return timed.withColumn("upto", F.sum("doc_tokens").over(inside)).join(starts, "group").select(
-        "row", (F.col("start") + F.col("upto") - F.col("doc_tokens")).alias("place"))
+    chunks = chunks.withColumn("group", F.floor(F.col("turn") / wide))
+    sums = chunks.groupBy("group").agg(F.sum("size").alias("tokens"))
+    starts = sums.select("group", (F.sum("tokens").over(Window.orderBy("group")) - F.col("tokens")).alias("begin"))
+    inside = Window.partitionBy("group").orderBy("turn", "source", "row", "start").rowsBetween(Window.unboundedPreceding, 0)
+    placed = chunks.withColumn("upto", F.sum("size").over(inside)).join(starts, "group")
+    return placed.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+        "start", "size", (F.col("begin") + F.col("upto") - F.col("size")).alias("place")))).alias("chunks"))
 
 
 def cut_pieces(placed: DataFrame, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
-    """The pieces of each placed document, cut where a sequence of ``length`` tokens is full.
+    """The pieces of each placed document, cut also where a sequence of ``length`` tokens is full.
 
     ``with_ids`` adds the ids of each piece, for writing the sequences themselves.
     """
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
+    kinds = [pa.int64()] * 7 + [pa.list_(pa.int64())] * with_ids
+
     def cut(batches):
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
         for batch in batches:
-            out = []
-            for doc_id, tokens, ids, width, place in zip(*(batch[c].to_pylist() for c in
-                                                           ("doc_id", "doc_tokens", "ids", "width", "place"))):
-                ids = np.frombuffer(ids, f"<u{width}").astype("<u4")
-                start = 0
-                while start < tokens:
-                    sequence, offset = divmod(place + start, length)
-                    size = min(length - offset, tokens - start)
-                    piece = ids[start:start + size]
-                    out.append((doc_id, start, size, zlib.crc32(piece.tobytes()), tokens, sequence, offset,
-                                *[piece.tolist()] * with_ids))
-                    start += size
-            if out:
-                kinds = [pa.int64()] * 7 + [pa.list_(pa.int64())] * with_ids
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+            for first in range(0, len(batch), 500):
+                some, out = batch.slice(first, 500), []
+                flat = some["chunks"].flatten()
+                chunks = zip(*(flat.field(c).to_pylist() for c in ("start", "size", "place")))
+                count = pc.list_value_length(some["chunks"]).to_pylist()
+                for doc_id, tokens, ids, width, held in zip(*(some[c].to_pylist() for c in ("doc_id", "doc_tokens", "ids", "width")), count):
+                    ids = np.frombuffer(ids, f"<u{width}").astype("<u4")
+                    for start, size, place in itertools.islice(chunks, held):
+                        end = start + size
+                        while start < end:
+                            sequence, offset = divmod(place, length)
+                            size = min(length - offset, end - start)
+                            piece = ids[start:start + size]
+                            out.append((doc_id, start, size, zlib.crc32(piece), tokens, sequence, offset, *[piece.tolist()] * with_ids))
+                            start, place = start + size, place + size
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return placed.select("doc_id", "doc_tokens", "ids", "width", "place").mapInArrow(
+    return placed.select("doc_id", "doc_tokens", "ids", "width", "chunks").mapInArrow(
         cut, schema + ", ids array<long>" * with_ids)
 
 
-def pack_documents(documents: DataFrame, ranks_file: str | None = None, length: int = LENGTH,
+def pack_documents(documents: DataFrame, vocabulary: str | None = None, length: int = LENGTH,
                    mixture: dict[str, float] | None = None, with_ids: bool = False) -> DataFrame:
     """Pack all documents; each token lies in exactly one piece, and only the last sequence is short.
 
     Needs ``doc_id``, ``text`` and ``source``; other columns are ignored.  A null text is
     empty and gives only the end-of-document id; a null source is a source of its own.
-    Repeated rows are packed each.  An empty table gives no rows.  ``ranks_file``
-    defaults to byte_bpe_50k.tiktoken in the folder of environment variable TOKENIZER_DIR.
+    Repeated rows are packed each.  An empty table gives no rows.  ``vocabulary``
+    defaults to byte_bpe_50k.tiktoken in the folder of environment variable TOKENIZER_DIR;
+    the .json file of the same name lies beside it.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    queued = keep(tokenize(documents, ranks_file), "tokens")
+    queued = keep(tokenize(documents, vocabulary or ranks_file()), "tokens")
     places = schedule(queued, mixture, length)
     return cut_pieces(queued.join(places, "row"), length, with_ids)
 

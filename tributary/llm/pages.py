@@ -27,7 +27,7 @@ LEAST, LEAST_IN_ARTICLE = 0.6, 0.1  # importance from which a node's text is kep
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|iframe|object|svg|math|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|template|noscript|iframe|object|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
 _CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -39,17 +39,32 @@ _SIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related respond share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-_VOID = frozenset(["hr"])
+_SIDE_PARTS = _SIDE_WORDS | frozenset("bar bottom box container fixed floating global inner left main mobile page right site top wrapper".split())
+_READERS = frozenset("comment comments disqus respond".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_BODIES = frozenset("article main".split())
+
+
+def _beside(names: list[str]) -> int:
+    """0 unless a whole class name says that an element is beside the point; 2 if it holds readers' comments, else 1."""
+    found = 0
+    for name in names:
+        parts = {p for p in re.split("[_-]+", name) if p}
+        if parts <= _SIDE_PARTS and not parts.isdisjoint(_SIDE_WORDS):
+            found = max(found, 1 + (not parts.isdisjoint(_READERS)))
+    return found
 
 
 def page_blocks(source: str) -> list[tuple[str, str]]:
     """(style path, text) of each block of a page that no tag or class marks as beside the point.
 
-    A path ends in ``!`` if the block lies in an article or main element.
+    A path ends in ``!`` if the block lies in an article or main element.  Classes say nothing about
+    these, the body and what holds an article, unless that holds readers' comments.
     """
     found: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, beside the point, in the article
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, beside the point, in the article
     text: list[str] = []
+    muted: list = []  # tag, how often it is open, and depth of the stack, of an inline element beside the point
 
     def close_block() -> None:
         if text:
@@ -61,37 +76,60 @@ def page_blocks(source: str) -> list[tuple[str, str]]:
 
     at = 0
     for mark in _MARKUP.finditer(source):
-        if mark.start() > at:
+        if mark.start() > at and not muted:
             text.append(source[at:mark.start()])
         at = mark.end()
-        tag = (mark[3] or "").lower()
+        tag, closes = (mark[3] or "").lower(), bool(mark[2])
         if tag in ("br", "td", "th", "option"):
             text.append(" ")
-        if tag == "button":
-            tag = "div" if mark[2] else tag
+        if tag == "button" and closes:
+            tag = "div"
+        names = "".join(f" {''.join(c)}" for c in _CLASS.findall(mark[4] or "")).lower().split() if not closes else []
         if tag not in _BLOCKS and tag != "button":
+            if muted and tag == muted[0]:
+                muted[1] += -1 if closes else 1
+                if not muted[1]:
+                    muted = []
+            elif tag and not muted and tag not in _VOID and _beside(names):
+                muted = [tag, 1, len(stack)]
             continue
         close_block()
-        if mark[2]:
+        if closes:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in (tag, "button")), 0)
             if depth:
                 del stack[depth:]
+                if muted and depth < muted[2]:
+                    muted = []
             continue
         while stack[-1][0] == "p" or tag == stack[-1][0] in ("li", "tr", "dd", "dt"):
             stack.pop()
         if tag in _VOID:
             continue
-        names = sorted({w for c in _CLASS.findall(mark[4] or "") for w in re.split(r"[\s_-]+", "".join(c).lower()) if w})
         _, path, side, inside = stack[-1]
-        side = side or tag in _SIDE_TAGS or not _SIDE_WORDS.isdisjoint(names)
-        stack.append((tag, f"{path}/{tag}" + "".join("." + n for n in names if not n.isdigit()), side,
-                      inside or tag in ("article", "main")))
-    if at < len(source):
+        if tag in _BODIES and not inside and side == 1:
+            side = 0  # a class of something around the article told of the page's layout
+        if tag in _SIDE_TAGS and not (tag == "header" and inside) or muted:
+            side = 3
+        elif tag not in _BODIES and tag != "body":
+            side = max(side, _beside(names))
+        style = "".join("." + n for n in sorted({w for n in names for w in re.split("[_-]+", n) if w and not w.isdigit()}))
+        stack.append((tag, f"{path}/{tag}{style}", side, inside or tag in _BODIES))
+    if at < len(source) and not muted:
         text.append(source[at:])
     close_block()
     return found
 
 
+def kept_blocks(importance: list[float], inside: bytes) -> list[bool]:
+    """Which blocks of a page stay.  In an article a block that recurs stays too, unless one beside it also recurs.
+
+    So a heading that every article of a site has is kept, and a notice of several lines is not.
+    """
+    weak = [i < (LEAST_IN_ARTICLE if within else LEAST) for i, within in zip(importance, inside)]
+    return [not w or within and not any(weak[max(at - 1, 0):at] + weak[at + 1:at + 2])
+            for at, (w, within) in enumerate(zip(weak, inside))]
+
+
 def _hashes(texts: list[str]) -> np.ndarray:
     """64-bit hashes of texts that are not empty."""
     raw, offsets = text_bytes(pa.array(texts, pa.string()))
@@ -173,8 +211,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 styles = np.frombuffer(body[4:4 + 8 * count], np.int64).tolist()
                 low = {w["style"]: w["importance"] for w in weak or ()}
                 blocks = body[4 + 9 * count:].decode().split("\n")
-                texts.append("\n\n".join(t for t, s, inside in zip(blocks, styles, body[4 + 8 * count:4 + 9 * count])
-                                         if low.get(s, 1) >= (LEAST_IN_ARTICLE if inside else LEAST)))
+                stay = kept_blocks([low.get(s, 1) for s in styles], body[4 + 8 * count:4 + 9 * count])
+                texts.append("\n\n".join(t for t, held in zip(blocks, stay) if held))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     # a host may hold a third of all pages; its few weak styles go to each part of them
