@@ -240,6 +240,15 @@ def test_packing_holds_every_token_once(documents):
     assert place == sum(map(len, ids))
 
 
+@pytest.mark.parametrize("mixture", [None, {"s0": 0.7, "s1": 0.3}])
+def test_many_sources_are_packed_like_few(documents, monkeypatch, mixture):
+    """Also the ids of the pieces, and sources that the mixture does not name."""
+    few = sorted(packing.pack_documents(documents, mixture=mixture, length=64, with_ids=True).collect())
+    assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) and len(r.ids) == r.length for r in few)
+    monkeypatch.setattr(packing, "SOURCES", 2)
+    assert sorted(packing.pack_documents(documents, mixture=mixture, length=64, with_ids=True).collect()) == few
+
+
 def test_special_tokens_in_texts(spark):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
