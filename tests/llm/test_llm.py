@@ -168,6 +168,30 @@ def test_rare_pairs_of_near_vectors(spark):
     assert len(found) >= 2 * 99 and all(r.component_id == r.vec_id % 100 for r in found)
 
 
+def test_tight_groups_side_by_side(spark):
+    """Groups whose members' nearest neighbours are all their own, each barely linked to one other group."""
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((6_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    for i in range(20):
+        aside = x[-1 - i] - x[-1 - i] @ x[i] * x[i]
+        other = 0.94 * x[i] + (1 - 0.94 ** 2) ** 0.5 * aside / np.linalg.norm(aside)
+        for first, centre in ((1000 + 100 * i, x[i]), (1050 + 100 * i, other)):
+            x[first:first + 50] = centre + 0.0005 * rng.standard_normal((50, 64))
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = embeddings.near_vector_groups(rows).where("n_links > 0").collect()
+    assert {r.vec_id: r.component_id for r in found} == {i: i for i in range(20)} | {i: (i - 1000) // 100 for i in range(1000, 3000)}
+    assert all(r.n_links == 100 for r in found)
+
+
+def test_embeddings_without_rows_or_with_other_columns(spark):
+    schema = "vec_id long, embedding array<double>, label int, key string, root string, unit int"
+    rows = [(1, [1.0, 0.0], 0, "own", None, 1), (2, [2.0, 0.0], 0, "own", None, 1), (3, [1.0], 0, "own", None, 1)]
+    found = embeddings.near_vector_groups(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+    assert embeddings.near_vector_groups(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_pages(spark):
     body = ("<nav><a href=/>Home</a></nav><div class='cookie-notice'>We use &amp; like</div><article><h1>A &lt;b&gt; {0}</h1>"
             "<p><b>One<br> two&nbsp;{0}<p>Three</p><div id=comments><p>First!</p></div></article><script>'</p>'</script><footer>f</footer>")
