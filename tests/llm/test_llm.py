@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tributary.llm import (
     embeddings, fingerprints, near_copies, packing, pages, pieces, quality, sharding, substrings, toxicity,
@@ -139,6 +140,28 @@ def test_fingerprints(documents):
         assert by_text.setdefault(t, row.fingerprint) == row.fingerprint
 
 
+def test_estimates_are_near_the_exact_shares(spark):
+    """Likeness and containment of short, long and very unequal texts, and of fingerprints merged from parts."""
+    rng = random.Random(12)
+    pairs = []
+    for size in (20, 60, 200, 400, 1500, 6000):
+        for share in (0.1, 0.5, 0.9):
+            text = words(rng, size)
+            pairs.append((text, " ".join([*text.split()[:int(size * share)], words(rng, size // 2)])))
+        pairs.append((text, f"{text} {words(rng, 5 * size)}"))
+    column = {c: fingerprints.sketch(F.col(c)) for c in "abc"}
+    rows = spark.createDataFrame([(a, b, words(rng, 3000)) for a, b in pairs], "a string, b string, c string").select("a", "b", "c", *(
+        m.alias(n) for n, m in {"near": fingerprints.likeness(column["a"], column["b"]),
+                                "held": fingerprints.containment(column["a"], column["b"]),
+                                "in_both": fingerprints.containment(column["a"], fingerprints.merged([column["b"], column["c"]]))}.items()))
+    for r in rows.collect():
+        a, b = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (r.a.split(), r.b.split()))
+        whole = max(len(a), len(b)) <= fingerprints.WHOLE
+        most = 1e-9 if whole else 0.25
+        assert abs(r.near - len(a & b) / len(a | b)) <= most and abs(r.held - len(a & b) / len(a)) <= (most if whole or len(a) > 256 else 0.5)
+        assert len(a) <= 256 or abs(r.in_both - len(a & b) / len(a)) <= 0.25
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((300, 16))

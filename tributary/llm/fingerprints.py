@@ -18,9 +18,10 @@ from tributary.llm.tables import read_table
 
 SHINGLE = 5
 FRACTION = 1 / 8
-WHOLE = 32
+WHOLE = 256        # so that at least 32 hashes are expected of any longer text
 LIMIT = int(-2**63 + 2**64 * FRACTION)
-BLOCKS = 512
+BLOCKS = 512       # ranges of documents put in order apart, at least
+BLOCK_ROWS = 250_000
 
 
 def _bind(value: Column, use) -> Column:
@@ -75,13 +76,14 @@ def merged(parts: list[Column]) -> Column:
     return F.struct(F.lit(False).alias("whole"), F.sort_array(reduce(F.array_union, below)).alias("hashes"))
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str], blocks: int = BLOCKS) -> DataFrame:
+def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``rows`` with ``next_<column>`` of the row after it in descending ``key``; the first follows the last.
 
     Rows are dealt into ranges of the key, and each range gets a copy of the row that
     opens the one after it, so no task orders more than its range.  Null keys come last;
     rows with equal keys follow each other in the order of ``columns``.
     """
+    blocks = max(BLOCKS, rows.count() // BLOCK_ROWS)
     ranked = rows.withColumn("_at", F.coalesce(F.col(key).cast("double"), F.lit(-float(2**63))))
     cuts = ranked.approxQuantile("_at", [i / blocks for i in range(1, blocks)], 0.25 / blocks)
     if not cuts:
@@ -109,7 +111,8 @@ def document_fingerprints(documents: DataFrame) -> DataFrame:
     A lone document is its own next one.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("made", sketch(F.col("text"))), "doc_id", ["text", "made"])
+    pairs = with_next(texts, "doc_id", ["text"])  # sketches are made afterwards, so that only texts are shuffled
+    pairs = pairs.withColumns({"made": sketch(F.col("text")), "next_made": sketch(F.col("next_text"))})
     tail = F.floor(F.col("n_chars") / 3).cast("int")
     edited = pairs.withColumn("n_chars", F.char_length("text").cast("long")).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - tail).cast("int")),
