@@ -140,6 +140,15 @@ def test_fingerprints(documents):
         assert by_text.setdefault(t, row.fingerprint) == row.fingerprint
 
 
+def test_rows_without_a_key_also_follow_each_other(spark):
+    rows = spark.createDataFrame([(i if i % 3 == 0 else None, f"t{i}") for i in range(900)], "doc_id long, text string")
+    after = {r.text: r.next_text for r in fingerprints.with_next(rows, "doc_id", ["text"]).collect()}
+    order = ["t897"]
+    while (step := after[order[-1]]) != "t897":
+        order.append(step)
+    assert len(order) == 900 and order[:300] == [f"t{i}" for i in range(897, -1, -3)]
+
+
 def test_estimates_are_near_the_exact_shares(spark):
     """Likeness and containment of short, long and very unequal texts, and of fingerprints merged from parts."""
     rng = random.Random(12)

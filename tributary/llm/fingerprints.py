@@ -80,11 +80,13 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``rows`` with ``next_<column>`` of the row after it in descending ``key``; the first follows the last.
 
     Rows are dealt into ranges of the key, and each range gets a copy of the row that
-    opens the one after it, so no task orders more than its range.  Null keys come last;
+    opens the one after it, so no task orders more than its range.  Null keys come last, in
+    the order of a hash of ``columns``, so any number of them is spread over ranges too;
     rows with equal keys follow each other in the order of ``columns``.
     """
     blocks = max(BLOCKS, rows.count() // BLOCK_ROWS)
-    ranked = rows.withColumn("_at", F.coalesce(F.col(key).cast("double"), F.lit(-float(2**63))))
+    below = F.xxhash64(*columns).cast("double") - float(2**65)  # less than any long
+    ranked = rows.withColumn("_at", F.coalesce(F.col(key).cast("double"), below))
     cuts = ranked.approxQuantile("_at", [i / blocks for i in range(1, blocks)], 0.25 / blocks)
     if not cuts:
         return rows.withColumns({f"next_{c}": F.col(c) for c in columns})
@@ -96,7 +98,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     links = F.broadcast(rows.sparkSession.createDataFrame(follows, "_at double, _to double"))
     copies = (dealt.join(links, "_at").withColumn("_block", F.col("_to")).drop("_to")
               .withColumn("_copy", F.lit(True)))
-    order = Window.partitionBy("_block").orderBy("_copy", F.desc_nulls_last(key), *columns)
+    order = Window.partitionBy("_block").orderBy("_copy", F.desc_nulls_last(key), F.desc("_at"), *columns)
     both = dealt.withColumn("_copy", F.lit(False)).unionByName(copies)
     return (both.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
             .where(~F.col("_copy")).drop("_at", "_block", "_copy"))
