@@ -272,6 +272,17 @@ def test_pieces_equal_the_library(documents):
         assert row.piece_ids == library.encode(texts[row.doc_id] or "") and row.restored
 
 
+def test_pieces_of_words_longer_than_a_stretch(monkeypatch):
+    import sentencepiece
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    monkeypatch.setattr(pieces, "STRETCH", 97)
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("theinrsaé漢") for _ in range(n)) for n in (1, 96, 97, 98, 201, 3000)] + ["a" * 1000]
+    ids, cuts = pieces.encode_texts([t.encode() for t in texts], pieces.load_vocabulary(model))
+    assert [ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])] == [library.encode(t) for t in texts]
+
+
 def test_shards_are_even_and_gapless(documents, odd_documents):
     for rows in (documents, odd_documents):
         slots = {}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,17 +25,18 @@ from tributary.llm.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 BATCH_BYTES = 4_000_000
+STRETCH = 500_000  # characters whose suffixes are sorted at once
 LONG_WORD = 200  # characters from which a word is relaxed by itself
 NONE = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces sorted by their packed characters, with ids and ranks (equal scores share a rank)."""
+    """Pieces numbered from 1 by their packed characters, with ids and ranks (equal scores share a rank)."""
     alphabet: np.ndarray   # number of each code point that occurs in pieces, else 0
     packed: np.ndarray     # characters of each piece as big-endian pairs of bytes
     lengths: np.ndarray
-    ids: np.ndarray
+    ids: np.ndarray        # by number; number 0 stands for no piece
     ranks: np.ndarray
     longest: int
     byte_ids: np.ndarray
@@ -63,53 +65,57 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     order = np.argsort(packed)
     lengths = np.array([len(n) for n in names])
     ranks = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
-    return Vocabulary(alphabet, packed[order], lengths[order], np.array(normal, np.int32)[order], ranks[order], longest,
-                      byte_ids, tuple(texts))
+    ids = np.concatenate([[-1], np.array(normal)[order]]).astype(np.int32)
+    return Vocabulary(alphabet, packed[order], lengths[order], ids, np.concatenate([[NONE], ranks[order]]).astype(np.int32),
+                      longest, byte_ids, tuple(texts))
 
 
-def find_edges(letters: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Rank and id of the piece that starts at each position with each length (row, length - 1)."""
+def find_edges(letters: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Number of the piece that starts at each position with each length (row, length - 1).
+
+    Suffixes are sorted by stretches of the text, and reach as far beyond a stretch as the
+    longest piece does, so memory for sorting stays the same however long a word is.
+    """
     longest = vocabulary.longest
     padded = np.concatenate([letters, np.zeros(longest, np.uint16)])
-    at = np.flatnonzero(letters)
-    keys = np.empty((len(at), longest), ">u2")
-    for i in range(longest):
-        keys[:, i] = padded[at + i]
-    # a suffix ends where its word does
-    keys *= np.logical_and.accumulate(keys > 0, axis=1)
-    order = np.lexsort(keys.view(">u8").astype(np.uint64).T[::-1])
-    suffixes = np.ascontiguousarray(keys[order]).view(f"S{2 * longest}").ravel()
-    first = np.searchsorted(suffixes, vocabulary.packed)
     after = vocabulary.packed.view(">u2").reshape(-1, longest).copy()
     after[np.arange(longest) >= vocabulary.lengths[:, None]] = 0xFFFF
-    count = np.searchsorted(suffixes, after.view(f"S{2 * longest}").ravel()) - first
-    piece = np.repeat(np.arange(len(count)), count)
-    inner = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
-    position = at[order[first[piece] + inner]]
-    ranks = np.full((len(letters), longest), NONE, np.int32)
-    ids = np.full((len(letters), longest), -1, np.int32)
-    ranks[position, vocabulary.lengths[piece] - 1] = vocabulary.ranks[piece]
-    ids[position, vocabulary.lengths[piece] - 1] = vocabulary.ids[piece]
-    return ranks, ids
-
-
-def _rank(ranks: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    fits = length <= ranks.shape[1]
-    return np.where(fits, ranks[start, np.minimum(length, ranks.shape[1]) - 1], NONE)
-
-
-def relax(ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    after = after.view(f"S{2 * longest}").ravel()
+    edges = np.zeros((len(letters), longest), np.min_scalar_type(len(vocabulary.packed)))
+    filled = np.flatnonzero(letters)
+    for at in (filled[i:i + STRETCH] for i in range(0, len(filled), STRETCH)):
+        keys = np.empty((len(at), longest), ">u2")
+        for i in range(longest):
+            keys[:, i] = padded[at + i]
+        # a suffix ends where its word does
+        keys *= np.logical_and.accumulate(keys > 0, axis=1)
+        order = np.lexsort(keys.view(">u8").astype(np.uint64).T[::-1])
+        suffixes = np.ascontiguousarray(keys[order]).view(f"S{2 * longest}").ravel()
+        first = np.searchsorted(suffixes, vocabulary.packed)
+        count = np.searchsorted(suffixes, after) - first
+        piece = np.repeat(np.arange(len(count)), count)
+        inner = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+        edges[at[order[first[piece] + inner]], vocabulary.lengths[piece] - 1] = piece + 1
+    return edges
+
+
+def _rank(edges: np.ndarray, ranks: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    fits = length <= edges.shape[1]
+    return np.where(fits, ranks[edges[start, np.minimum(length, edges.shape[1]) - 1]], NONE)
+
+
+def relax(edges: np.ndarray, ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Length of the piece that starts at each position, 0 inside a piece; words are given by start and length."""
-    size = np.zeros(len(ranks), np.int32)
+    size = np.zeros(len(edges), np.int32)
     for start, length in zip(starts[lengths > LONG_WORD].tolist(), lengths[lengths > LONG_WORD].tolist()):
-        _relax_long(ranks, size, start, length)
+        size[start:start + length] = _relax_long(edges[start:start + length], ranks)
     starts, lengths = starts[lengths <= LONG_WORD], lengths[lengths <= LONG_WORD]
     word = np.repeat(np.arange(len(starts)), lengths)
     begin = np.arange(len(word)) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
     long = np.ones(len(word), np.int64)
     pair = np.full(len(word), NONE, np.int32)
     if len(word) > 1:
-        pair[:-1] = np.where(word[1:] == word[:-1], _rank(ranks, begin[:-1], long[:-1] + long[1:]), NONE)
+        pair[:-1] = np.where(word[1:] == word[:-1], _rank(edges, ranks, begin[:-1], long[:-1] + long[1:]), NONE)
     while len(word):
         heads = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
         counts = np.diff(np.append(heads, len(word)))
@@ -130,37 +136,40 @@ def relax(ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
         changed = np.unique(np.concatenate([changed, changed[changed > 0] - 1]))
         after = np.minimum(changed + 1, len(word) - 1)
         joined = (after > changed) & (word[after] == word[changed])
-        pair[changed] = np.where(joined, _rank(ranks, begin[changed], long[changed] + long[after]), NONE)
+        pair[changed] = np.where(joined, _rank(edges, ranks, begin[changed], long[changed] + long[after]), NONE)
     return size
 
 
-def _relax_long(ranks: np.ndarray, size: np.ndarray, start: int, length: int) -> None:
-    """The same for one word, with its edges in a queue instead of a pass over the word for each."""
-    end = start + length
-    own = dict.fromkeys(range(start, end), 1)
-    before = {p: p - 1 for p in range(start + 1, end)}
-    queue: list[tuple[int, int, int]] = []
+def _relax_long(edges: np.ndarray, ranks: np.ndarray) -> array:
+    """The same for one word, with its edges in a queue instead of a pass over the word for each.
+
+    An edge waits as one number made of rank, position and length, so the least is the next.
+    """
+    end, longest = edges.shape
+    own = array("i", [1]) * end
+    before = array("i", range(-1, end - 1))
+    pairs = ranks[edges[:-1, 1]].astype(np.int64)
+    at = np.flatnonzero(pairs != NONE)
+    queue = np.sort(pairs[at] << 44 | at << 12 | 2).tolist()
 
     def offer(at: int) -> None:
         after = at + own[at]
-        if after < end and (span := own[at] + own[after]) <= ranks.shape[1] and (rank := int(ranks[at, span - 1])) != NONE:
-            heapq.heappush(queue, (rank, at, span))
+        if after < end and (span := own[at] + own[after]) <= longest and (piece := edges[at, span - 1]):
+            heapq.heappush(queue, int(ranks[piece]) << 44 | at << 12 | span)
 
-    for at in range(start, end):
-        offer(at)
     while queue:
-        _, at, span = heapq.heappop(queue)
-        after = at + own.get(at, 0)
-        if at not in own or after >= end or own[at] + own[after] != span:
+        edge = heapq.heappop(queue)
+        at, span = edge >> 12 & 0xFFFFFFFF, edge & 0xFFF
+        after = at + own[at]
+        if not own[at] or after >= end or own[at] + own[after] != span:
             continue
-        own[at] = span
-        del own[after]
+        own[at], own[after] = span, 0
         if at + span < end:
             before[at + span] = at
         offer(at)
-        if at > start:
+        if at:
             offer(before[at])
-    size[list(own)] = list(own.values())
+    return own
 
 
 def encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -182,11 +191,11 @@ def encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray
     cuts = np.cumsum([0, *map(len, words)])
     lengths = np.diff(inside[cuts])
     begins = np.cumsum(lengths + 1) - lengths - 1
-    ranks, ids = find_edges(vocabulary.alphabet[points], vocabulary)
-    size = relax(ranks, begins, lengths)
+    edges = find_edges(vocabulary.alphabet[points], vocabulary)
+    size = relax(edges, vocabulary.ranks, begins, lengths)
 
     at = np.flatnonzero(size)
-    found = ids[at, size[at] - 1]
+    found = vocabulary.ids[edges[at, size[at] - 1]]
     lone = np.flatnonzero(found < 0)  # characters without a piece, written as their bytes
     count = np.ones(len(at), np.int64)
     count[lone] = 1 + (points[at[lone]] > 0x7F) + (points[at[lone]] > 0x7FF) + (points[at[lone]] > 0xFFFF)
