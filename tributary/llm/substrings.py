@@ -11,6 +11,7 @@ not fill a bucket.
 
 from __future__ import annotations
 
+import math
 from itertools import compress
 
 import numpy as np
@@ -24,11 +25,12 @@ from tributary.llm.tables import boxed, keep, read_table, unboxed
 
 WINDOW = 13
 BUCKET_RUNS = 10_000      # packed strings a bucket holds on average
+MOST_CELLS = 2**26        # counters for minimisers; those in use take 8 MB in each task
 SHIPPED_BYTES = 16_000_000  # text gathered before its packed strings leave for their buckets
 NO_ID = 2**63 - 1         # stands for a null id, which counts as the largest
 
-_HEADER = np.dtype([("id", "<i8"), ("mark", "<i4"), ("start", "<i4"), ("size", "<i4")])
-_SPANS = pa.schema({"id": pa.int64(), "mark": pa.int32(), "start": pa.int32(), "count": pa.int32()})
+_HEADER = np.dtype([("id", "<i8"), ("mark", "<i8"), ("start", "<i4"), ("size", "<i4")])
+_SPANS = pa.schema({"id": pa.int64(), "mark": pa.int64(), "start": pa.int32(), "count": pa.int32()})
 
 
 def minimisers(words: np.ndarray, lengths: np.ndarray, width: int = WINDOW) -> np.ndarray:
@@ -83,27 +85,28 @@ def _second(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _marked(documents: DataFrame) -> DataFrame:
-    """id and mark tell rows apart when joining: rows equal in both hold the same text."""
-    return documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-                                  "mark": F.hash("text")})
+    """id and mark tell rows apart when joining: rows equal in both hold the same text.
+
+    Few rows share an id, so a short mark does for them; any number may lack one.
+    """
+    mark = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.hash("text"))
+    return documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "mark": mark})
 
 
 def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
     """id, mark, start and count: runs of windows that also start in a document with a smaller id."""
     texts = _marked(documents).select("id", "mark", "text")
-    cells = 1 << int(np.clip(np.ceil(np.log2(max(documents.count(), 1) / 16)), 16, 22))
+    cells = min(MOST_CELLS, 1 << max(16, math.ceil(math.log2(max(documents.count(), 1) / 16))))
 
     def count_cells(batches):
-        total = np.zeros(cells, np.int64)
         for batch in batches:
             raw, offsets = text_bytes(batch["text"])
             for first, last in row_chunks(offsets):
                 bounds = offsets[first:last + 1]
                 found = runs(raw[bounds[0]:bounds[-1]], bounds - bounds[0], width)
                 if found:
-                    total += np.bincount((found[0] % np.uint64(cells)).astype(np.int64), minlength=cells)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["cell", "runs"])
+                    held, count = np.unique((found[0] % np.uint64(cells)).astype(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(count)], ["cell", "runs"])
 
     counted = texts.select("text").mapInArrow(count_cells, "cell long, runs long").groupBy("cell").agg(F.sum("runs").alias("runs"))
     counted = keep(counted, "minimiser-counts")
@@ -111,7 +114,8 @@ def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
     buckets = max(1, total // BUCKET_RUNS)
     limit = max(2 * BUCKET_RUNS, 8 * total // cells)
     common = np.zeros(cells, bool)
-    common[[r.cell for r in counted.where(F.col("runs") > limit).select("cell").collect()]] = True  # under cells / 8
+    common[counted.where(F.col("runs") > limit).select("cell").toArrow()["cell"].to_numpy()] = True  # under cells / 8
+    common = np.packbits(common, bitorder="little")
 
     def ship(batches):
         waiting, size = [], 0
@@ -125,7 +129,8 @@ def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
                 if not found:
                     continue
                 least, rows, start, count, place, words, starts, ends = found
-                alone = common[(least % np.uint64(cells)).astype(np.int64)]
+                cell = (least % np.uint64(cells)).astype(np.int64)
+                alone = (common[cell >> 3] >> (cell & 7) & 1).astype(bool)
                 if alone.any():  # runs of common minimisers become runs of one window
                     parts = np.where(alone, count, 1)
                     run = np.repeat(np.arange(len(parts)), parts)
@@ -144,7 +149,7 @@ def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
                     waiting, size = [], 0
         yield from _packed(waiting, buckets)
 
-    shipped = texts.mapInArrow(ship, "bucket long, packed binary, id long, mark int, start int, count int")
+    shipped = texts.mapInArrow(ship, "bucket long, packed binary, id long, mark long, start int, count int")
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         known = table.filter(pc.is_null(table["packed"]))
@@ -164,7 +169,7 @@ def repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFrame:
         own = header[rows[at]]
         return pa.concat_tables([known, pa.Table.from_batches([_spans(own, own["start"] + at - before[rows[at]])])])
 
-    return shipped.groupBy("bucket").applyInArrow(sort_bucket, "id long, mark int, start int, count int")
+    return shipped.groupBy("bucket").applyInArrow(sort_bucket, "id long, mark long, start int, count int")
 
 
 def _spans(windows: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
