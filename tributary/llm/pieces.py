@@ -132,8 +132,8 @@ def relax(edges: np.ndarray, ranks: np.ndarray, starts: np.ndarray, lengths: np.
         merged = np.zeros(len(word), bool)
         merged[hit] = True
         word, begin, long, pair, merged = (x[stay] for x in (word, begin, long, pair, merged))
+        merged[:-1] |= merged[1:]  # the pair before a merged one changes too
         changed = np.flatnonzero(merged)
-        changed = np.unique(np.concatenate([changed, changed[changed > 0] - 1]))
         after = np.minimum(changed + 1, len(word) - 1)
         joined = (after > changed) & (word[after] == word[changed])
         pair[changed] = np.where(joined, _rank(edges, ranks, begin[changed], long[changed] + long[after]), NONE)
