@@ -15,6 +15,7 @@ from tributary.operators.totals import Pipeline
 from tributary.operators.trailing import root_trailing_size
 from tributary.plans.report import root_totals
 from tributary.rules import DEFAULT_RULES
+from tributary.sinks.store import finished_runs
 from tributary.sources.tables import INPUT_TABLES, load_tables, table_path
 from tributary.streaming import jobs
 
@@ -84,6 +85,14 @@ def test_late_arrival_stream_counts_each_contribution_once(spark, sf001, duck_sf
     assert sorted(rows_of_spark(got.select("created_date", "lag_band", "n_contributions", "amount"))) == norm
 
 
+def test_late_arrival_stream_takes_all_arrived_files_at_once(spark, sf001):
+    work = _stream_folder(sf001, "contributions", "created_at")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    _deliver(work, "contributions", _arrivals(sf001, "contributions", "created_at", 3, repeat_last=True), 0, 4)
+    jobs.late_arrival_monitor_stream(spark, work, out, ckpt)
+    assert len(finished_runs(spark, out, [])) == 1
+
+
 def test_trailing_size_stream_equals_batch(spark, sf001):
     chunks = _arrivals(sf001, "observations", "observation_id", 3, repeat_last=False)
     work = _stream_folder(sf001, "observations", "observation_id")
