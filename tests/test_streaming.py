@@ -66,6 +66,14 @@ def test_root_totals_stream_survives_restart(spark, sf001, files_per_batch):
     assert sorted(rows_of_spark(got.select("root_id", *ROOT_MEASURES))) == sorted(rows_of_spark(want))
 
 
+def test_root_totals_stream_reads_static_inputs_once_for_all_arrived_files(spark, sf001):
+    work = _stream_folder(sf001, "contributions", "created_at")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    _deliver(work, "contributions", _arrivals(sf001, "contributions", "created_at", 3, repeat_last=True), 0, 4)
+    jobs.root_totals_stream(spark, work, out, ckpt, DEFAULT_RULES)
+    assert len(finished_runs(spark, out, [])) == 1
+
+
 def test_late_arrival_stream_counts_each_contribution_once(spark, sf001, duck_sf001):
     chunks = _arrivals(sf001, "contributions", "created_at", 3, repeat_last=True)[::-1]
     work = _stream_folder(sf001, "contributions", "created_at")
