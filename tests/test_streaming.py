@@ -111,3 +111,11 @@ def test_trailing_size_stream_equals_batch(spark, sf001):
     got = jobs.trailing_size_stream(spark, work, out, ckpt, DEFAULT_RULES)
     want = root_trailing_size(load_tables(spark, sf001), DEFAULT_RULES)
     assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(want), key=str)
+
+
+def test_trailing_size_stream_takes_all_arrived_files_at_once(spark, sf001):
+    work = _stream_folder(sf001, "observations", "observation_id")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    _deliver(work, "observations", _arrivals(sf001, "observations", "observation_id", 3, repeat_last=False), 0, 3)
+    jobs.trailing_size_stream(spark, work, out, ckpt, DEFAULT_RULES)
+    assert len(finished_runs(spark, out, [])) == 1
