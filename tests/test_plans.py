@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tributary import queries
+from tributary.operators import eligibility, line_items, totals
 
 
 def _plan(df) -> str:
@@ -41,3 +44,21 @@ def test_each_fact_input_is_read_and_shuffled_once_without_broadcasts(spark, sf0
         assert sum(table in line and "FileScan" in line for line in plan.splitlines()) == 1
     assert plan.count("Exchange hashpartitioning(contribution_id") == 3
     assert plan.count("SortMergeJoin [contribution_id") == 2
+
+
+@pytest.mark.parametrize("name", ["year_end_forecast_by_root"])
+def test_gifts_are_deduplicated_without_hash_tables_of_whole_inputs(spark, sf001, name):
+    seen = []
+    real = eligibility.eligible_rows
+
+    def kept(*args, **options):
+        seen.append(real(*args, **options))
+        return seen[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (totals, line_items):
+            patch.setattr(module, "eligible_rows", kept)
+        getattr(queries, name)(spark, sf001)
+    assert seen
+    for rows in seen:
+        assert "HashAggregate(keys=[contribution_id" not in _plan(rows)

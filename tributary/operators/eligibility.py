@@ -7,7 +7,7 @@ give four rows carrying the full amount.  Only exact repeats collapse.
 
 Plan shape.  The three fact inputs (contributions, attributions, codes) are
 each hash-partitioned once on ``contribution_id`` and de-duplicated inside
-that partitioning, so the two bridge joins need no further exchange and the
+that partitioning by the sort that the joins need anyway, so the two bridge joins need no further exchange and the
 result needs no final ``distinct`` over all columns: once every input is free
 of exact repeats, the join of them is too.  The contact and unit lookups then
 re-key the rows on the credited contact and on the contributor.  A contributor
@@ -19,7 +19,7 @@ downstream combines map-side before it shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.dates import in_period
@@ -58,6 +58,18 @@ def valid_gifts(tables: Tables, rules: ReportRules, period: Period | None = None
             .distinct())
 
 
+def distinct_by_gift(rows: DataFrame) -> DataFrame:
+    """Distinct rows, partitioned and sorted by contribution id as a join on it needs them.
+
+    A ``distinct`` would hold a partition's rows in hash tables before the join sorts them;
+    here one sort, which spills, serves both.
+    """
+    rows = rows.repartition("contribution_id")
+    others = [c for c in rows.columns if c != "contribution_id"]
+    copies = Window.partitionBy("contribution_id", *others).orderBy("contribution_id")
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = None,
                   carry: tuple[str, ...] = (), deduplicated: bool = False) -> DataFrame:
     """Eligible combinations with the credited party's name columns kept for later stages.
@@ -74,21 +86,15 @@ def eligible_rows(tables: Tables, rules: ReportRules, period: Period | None = No
                 "payment_type_id", *carry)
     )
     if not deduplicated:
-        contributions = contributions.repartition("contribution_id").distinct()
+        contributions = distinct_by_gift(contributions)
     excluded = list(rules.suppressed_codes)
-    codes = (
+    codes = distinct_by_gift(
         tables["contribution_codes"]
         .where(F.col("code").isNotNull() & ~F.col("code").isin(*excluded))
         .select("contribution_id", "code")
-        .repartition("contribution_id")
-        .distinct()
-    )
-    attributions = (
-        tables["attributions"]
-        .select("contribution_id", "attributed_id", "suppressed_at")
-        .repartition("contribution_id")
-        .distinct()
     )
+    attributions = distinct_by_gift(
+        tables["attributions"].select("contribution_id", "attributed_id", "suppressed_at"))
     contacts = tables["contacts"].select("contact_id", "contact_mode", "official_name")
     hot, buckets = rules.hot_contacts, rules.salt_buckets
     # contacts take their units along, so the rows need one lookup for both
