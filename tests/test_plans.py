@@ -50,6 +50,7 @@ def test_each_fact_input_is_read_and_shuffled_once_without_broadcasts(spark, sf0
     "year_end_forecast_by_root",
     "year_over_year_root_totals",
     "report_line_items",
+    "money_outside_report",
 ])
 def test_gifts_are_deduplicated_without_hash_tables_of_whole_inputs(spark, sf001, name):
     seen = []
