@@ -51,6 +51,7 @@ def test_each_fact_input_is_read_and_shuffled_once_without_broadcasts(spark, sf0
     "year_over_year_root_totals",
     "report_line_items",
     "money_outside_report",
+    "display_contact_gaps",
 ])
 def test_gifts_are_deduplicated_without_hash_tables_of_whole_inputs(spark, sf001, name):
     seen = []
