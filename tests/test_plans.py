@@ -53,6 +53,7 @@ def test_each_fact_input_is_read_and_shuffled_once_without_broadcasts(spark, sf0
     "money_outside_report",
     "display_contact_gaps",
     "state_totals_rollup",
+    "top_roots_by_total",
 ])
 def test_gifts_are_deduplicated_without_hash_tables_of_whole_inputs(spark, sf001, name):
     seen = []
